@@ -73,3 +73,36 @@ class Layout:
     GOLD_BUCKETS = "gold/delay_buckets_per_minute"
     GOLD_PERCENTILES = "gold/latency_percentiles_per_minute"
     GOLD_METRICS = "gold/pipeline_metrics_per_minute"
+
+
+# Files each micro-batch takes from an upstream layer.
+DEFAULT_MAX_FILES_PER_TRIGGER = 30
+
+
+def stored_schema(spark: SparkSession, path: str):
+    """The schema of a stored layer, taken from its data; a layer without data files
+    cannot define a stream, so this raises instead of guessing."""
+    try:
+        schema = spark.read.parquet(path).schema
+    except Exception as err:
+        raise RuntimeError(f"no data files in {path}; start the upstream job first") from err
+    if not schema.fields:
+        raise RuntimeError(f"no data files in {path}; start the upstream job first")
+    return schema
+
+
+def layer_stream(
+    spark: SparkSession,
+    path: str,
+    schema=None,
+    max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
+) -> DataFrame:
+    """Tail a stored layer as a stream of its new files.
+
+    With no schema, the schema is taken once from the stored layer (so the stream refuses
+    to start while the layer is empty); partition columns come from the folder names."""
+    schema = schema or stored_schema(spark, path)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
