@@ -165,11 +165,16 @@ def conservation_check(enriched: DataFrame, valid: DataFrame, quarantined: DataF
     )
 
 
-def table_diff(before: DataFrame, after: DataFrame, ignore: tuple[str, ...] = ()) -> DataFrame:
-    """Rows that differ between two versions of a table, multiset-wise, ignoring the given
-    columns (run ids, emission times): ``side`` is 'lost' (only before) or 'extra'."""
-    cols = [c for c in before.columns if c not in ignore]
-    b, a = before.select(*cols), after.select(*cols)
-    return b.exceptAll(a).withColumn("side", F.lit("lost")).unionByName(
-        a.exceptAll(b).withColumn("side", F.lit("extra"))
+def multiset_diff(left: DataFrame, right: DataFrame, ignore: tuple[str, ...] = ()) -> DataFrame:
+    """Compare two versions of a table as multisets, ignoring the given columns (run ids,
+    emission times): one row per distinct row of either side with its copies on each side.
+
+    A single aggregation over both sides: identical rows meet in one group (nulls equal,
+    NaN equal), and copies are counted map-side before the shuffle."""
+    cols = [c for c in left.columns if c not in ignore]
+    tagged = left.select(*cols, F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
+        right.select(*cols, F.lit(0).alias("_l"), F.lit(1).alias("_r"))
+    )
+    return tagged.groupBy(*cols).agg(
+        F.sum("_l").cast("long").alias("left_copies"), F.sum("_r").cast("long").alias("right_copies")
     )
