@@ -25,8 +25,9 @@ def is_blank(line: Column) -> Column:
 
 def is_json_object(line: Column) -> Column:
     """True when the line is one complete JSON object (not null, an array, a scalar,
-    junk, or an object cut short by a half-written file)."""
-    return F.json_object_keys(line).isNotNull() & F.rtrim(line).endswith("}")
+    junk, or an object cut short by a half-written file).  Uses the same JSON reader
+    options as field parsing, so a bare NaN number is accepted in both."""
+    return F.from_json(line, "map<string,string>").isNotNull() & F.rtrim(line).endswith("}")
 
 
 def _price_is_text(line: Column) -> Column:
