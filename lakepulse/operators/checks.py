@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 
 from ..schemas import SILVER_SCHEMA, sql_type_names
 
-ONE_MINUTE = F.expr("INTERVAL 1 MINUTE")
+def one_minute():
+    return F.expr("INTERVAL 1 MINUTE")
 
 
 def consecutive_pairs(times: DataFrame, column: str) -> DataFrame:
@@ -34,9 +35,9 @@ def consecutive_pairs(times: DataFrame, column: str) -> DataFrame:
 def metrics_gaps(metrics: DataFrame, min_minutes: int = 10) -> DataFrame:
     """Stretches with no metrics rows at least ``min_minutes`` long.  Repeated windows
     neither create nor hide gaps."""
-    pairs = consecutive_pairs(metrics, "window_start").where(F.col("cur") > F.col("prev") + ONE_MINUTE)
+    pairs = consecutive_pairs(metrics, "window_start").where(F.col("cur") > F.col("prev") + one_minute())
     gaps = pairs.select(
-        (F.col("prev") + ONE_MINUTE).alias("gap_start"),
+        (F.col("prev") + one_minute()).alias("gap_start"),
         F.col("cur").alias("gap_end"),
     ).withColumn("missing_minutes", F.timestamp_diff("MINUTE", F.col("gap_start"), F.col("gap_end")))
     return gaps.where(F.col("missing_minutes") >= min_minutes)
@@ -68,7 +69,7 @@ def metrics_invariants(metrics: DataFrame) -> DataFrame:
         return F.count_if(~F.coalesce(cond, F.lit(False)))
 
     row_checks = metrics.agg(
-        bad(we == ws + ONE_MINUTE).alias("window_length"),
+        bad(we == ws + one_minute()).alias("window_length"),
         bad(F.unix_micros(ws) % F.lit(60_000_000) == 0).alias("window_alignment"),
         bad(c("events_valid_count") >= 0).alias("count_non_negative"),
         bad(c("avg_processing_delay_sec").isNotNull() & c("p95_processing_delay_sec").isNotNull()).alias(
@@ -85,7 +86,7 @@ def metrics_invariants(metrics: DataFrame) -> DataFrame:
     )
     gap = (
         consecutive_pairs(metrics, "window_start")
-        .agg(F.count_if(c("cur") > c("prev") + ONE_MINUTE).alias("gap"))
+        .agg(F.count_if(c("cur") > c("prev") + one_minute()).alias("gap"))
     )
     wide = row_checks.unionByName(dup, allowMissingColumns=True).unionByName(gap, allowMissingColumns=True)
     totals = wide.agg(*[F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name) for name, _ in INVARIANT_CHECKS])

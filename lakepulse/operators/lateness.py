@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from ..functions.times import minute_window
 
-SILVER_DELAY = F.expr("INTERVAL 10 MINUTES")
-GOLD_DELAY = F.expr("INTERVAL 2 MINUTES")
+# Watermark delays of the Silver dedup and the Gold windows.
+SILVER_DELAY = "INTERVAL 10 MINUTES"
+GOLD_DELAY = "INTERVAL 2 MINUTES"
 
 
 def arrival_rounds(valid: DataFrame) -> DataFrame:
@@ -44,8 +45,8 @@ def late_arrivals(valid: DataFrame) -> DataFrame:
     rows = _with_round_cutoff(valid)
     return rows.groupBy("round_start").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("event_ts") <= F.col("m_prev2") - SILVER_DELAY).alias("late_silver"),
-        F.count_if(F.col("event_ts") <= F.col("m_prev2") - GOLD_DELAY).alias("late_gold"),
+        F.count_if(F.col("event_ts") <= F.col("m_prev2") - F.expr(SILVER_DELAY)).alias("late_silver"),
+        F.count_if(F.col("event_ts") <= F.col("m_prev2") - F.expr(GOLD_DELAY)).alias("late_gold"),
     )
 
 
@@ -55,7 +56,7 @@ def watermark_loss_per_minute(valid: DataFrame) -> DataFrame:
     rows = _with_round_cutoff(valid)
     agg = rows.groupBy(minute_window(F.col("event_ts")).alias("window")).agg(
         F.count(F.lit(1)).alias("valid_rows"),
-        F.count_if(F.col("event_ts") <= F.col("m_prev2") - GOLD_DELAY).alias("late_rows"),
+        F.count_if(F.col("event_ts") <= F.col("m_prev2") - F.expr(GOLD_DELAY)).alias("late_rows"),
     )
     return agg.select(
         F.col("window.start").alias("window_start"),
