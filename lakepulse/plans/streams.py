@@ -20,7 +20,7 @@ from ..session import use_utc
 from ..sources.landed import landed_text_stream
 from ..sources.layers import DEFAULT_MAX_FILES_PER_TRIGGER, Layout, layer_stream, stored_schema
 from ..streaming import bronze, gold, silver
-from ..streaming.sinks import REPLAY_TRIGGER, await_all, start_sink
+from ..streaming.sinks import REPLAY_TRIGGER, await_all, start_sink, state_partitions
 
 
 def read_sink(spark: SparkSession, path: str, schema: StructType, partition_column: str | None = None) -> DataFrame:
@@ -60,14 +60,16 @@ def run_silver(
     bounded: bool = True,
     max_files_per_trigger: int = DEFAULT_MAX_FILES_PER_TRIGGER,
     run_id: str | None = None,
+    partitions: int | None = None,
 ) -> tuple[DataFrame, DataFrame, list[StreamingQuery]]:
     """Run Silver and quarantine over the Bronze layer at ``bronze_path``; returns
     (silver, quarantine, queries)."""
     use_utc(spark)
     schema = stored_schema(spark, bronze_path)
     streams = [layer_stream(spark, bronze_path, schema, max_files_per_trigger) for _ in range(2)]
-    queries = silver.start_silver(streams[0], streams[1], layout, trigger or REPLAY_TRIGGER, run_id, bounded)
-    await_all(queries)
+    with state_partitions(spark, partitions):
+        queries = silver.start_silver(streams[0], streams[1], layout, trigger or REPLAY_TRIGGER, run_id, bounded)
+        await_all(queries)
     return (
         read_sink(spark, layout.output(Layout.SILVER), SILVER_SCHEMA, "event_date"),
         read_sink(spark, layout.output(Layout.QUARANTINE), QUARANTINE_SCHEMA, "ingest_date"),
@@ -82,24 +84,32 @@ def run_gold(
     tables: tuple[str, ...] = gold.GOLD_TABLES,
     trigger: dict | None = None,
     max_files_per_trigger: int = DEFAULT_MAX_FILES_PER_TRIGGER,
+    partitions: int | None = None,
 ) -> dict[str, DataFrame]:
     """Run the Gold queries over the Silver layer at ``silver_path`` (its schema taken from
     the stored layer; an empty Silver refuses to start); returns each table read back."""
     use_utc(spark)
     schema = stored_schema(spark, silver_path)
     streams = {name: layer_stream(spark, silver_path, schema, max_files_per_trigger) for name in tables}
-    queries = gold.start_gold(streams, layout, trigger or REPLAY_TRIGGER, tables)
-    await_all(queries)
+    with state_partitions(spark, partitions):
+        queries = gold.start_gold(streams, layout, trigger or REPLAY_TRIGGER, tables)
+        await_all(queries)
     sample = gold.gold_frames(spark.createDataFrame([], schema))
     return {name: read_sink(spark, layout.output(name), sample[name].schema, "window_date") for name in tables}
 
 
-def run_end_to_end(spark: SparkSession, landing_dir: str, layout: Layout, landed_as_table: bool = True) -> dict[str, DataFrame]:
+def run_end_to_end(
+    spark: SparkSession,
+    landing_dir: str,
+    layout: Layout,
+    landed_as_table: bool = True,
+    partitions: int | None = None,
+) -> dict[str, DataFrame]:
     """Landed lines -> Bronze -> Silver and quarantine -> four Gold tables, each stage a
     stream over the stored output of the one before."""
     run_bronze_ingest(spark, landing_dir, layout, landed_as_table)
-    run_silver(spark, layout.output(Layout.BRONZE), layout)
-    return run_gold(spark, layout.output(Layout.SILVER), layout)
+    run_silver(spark, layout.output(Layout.BRONZE), layout, partitions=partitions)
+    return run_gold(spark, layout.output(Layout.SILVER), layout, partitions=partitions)
 
 
 def run_dedup_stream(
@@ -108,6 +118,7 @@ def run_dedup_stream(
     layout: Layout,
     bounded: bool = True,
     max_files_per_trigger: int = 1,
+    partitions: int | None = None,
 ) -> tuple[DataFrame, StreamingQuery]:
     """Stream valid events staged as one file per arrival round through the watermarked
     dedup on ``event_id``; returns the kept (event_id, event_ts, _ingest_ts) and the query
@@ -119,6 +130,7 @@ def run_dedup_stream(
         "event_id", "event_ts", "_ingest_ts"
     )
     name = "dedup_bounded" if bounded else "dedup_unbounded"
-    q = start_sink(kept, layout, name, trigger=REPLAY_TRIGGER, query_name=name)
-    await_all([q])
+    with state_partitions(spark, partitions):
+        q = start_sink(kept, layout, name, trigger=REPLAY_TRIGGER, query_name=name)
+        await_all([q])
     return read_sink(spark, layout.output(name), kept.schema), q

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -54,3 +57,23 @@ def await_any(queries: list[StreamingQuery]) -> None:
         for q in queries:
             if q.isActive:
                 q.stop()
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Run with ``partitions`` shuffle (and so state-store) partitions.
+
+    A stateful query fixes its partition count in its checkpoint at its first start, so
+    size it for the data it will keep: small for a replay of a few rounds, large for a
+    live layer.  Keep the block open until the query has started its first batch (here:
+    until an ``availableNow`` query ends); ``None`` leaves the session setting alone."""
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
