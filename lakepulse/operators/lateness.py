@@ -64,3 +64,23 @@ def watermark_loss_per_minute(valid: DataFrame) -> DataFrame:
         "late_rows",
         F.to_date(F.col("window.start")).alias("window_date"),
     )
+
+
+def store_delay_profile(valid: DataFrame) -> DataFrame:
+    """Per store: valid rows, rows whose event time lies after their arrival (a clock
+    running ahead) and the largest such lead, exact p50 and p95 processing delay, and the
+    rows a live Gold stream would drop as late.
+
+    One aggregation by store after the round cutoff is attached; the hot flagship store is
+    reduced per task before the shuffle, and the exact percentiles keep a delay -> count map
+    per store."""
+    delay = F.col("processing_delay_sec")
+    rows = _with_round_cutoff(valid.select("store_id", "event_ts", "_ingest_ts", "processing_delay_sec"))
+    return rows.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("valid_rows"),
+        F.count_if(delay < 0).alias("ahead_rows"),
+        F.coalesce(F.max(F.when(delay < 0, -delay)), F.lit(0).cast("long")).alias("max_lead_sec"),
+        F.expr("percentile_disc(0.5) within group (order by processing_delay_sec)").cast("long").alias("p50_delay_sec"),
+        F.expr("percentile_disc(0.95) within group (order by processing_delay_sec)").cast("long").alias("p95_delay_sec"),
+        F.count_if(F.col("event_ts") <= F.col("m_prev2") - F.expr(GOLD_DELAY)).alias("late_gold_rows"),
+    )

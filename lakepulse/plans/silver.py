@@ -61,6 +61,23 @@ FROM (SELECT *, to_timestamp((epoch_us(event_ts) // 60000000) * 60) AS w FROM ma
 GROUP BY w
 """
 
+STORE_DELAY_PROFILE_SQL = f"""
+WITH {_ROUNDS_CTE.replace("SELECT v.event_ts, r.round_start", "SELECT v.store_id, v.event_ts, v._ingest_ts, r.round_start")},
+d AS (
+  SELECT store_id, event_ts, m_prev2,
+         floor(epoch_us(_ingest_ts) / 1000000) - floor(epoch_us(event_ts) / 1000000) AS delay
+  FROM marked),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY store_id ORDER BY delay) AS rn, count(*) OVER (PARTITION BY store_id) AS n
+  FROM d)
+SELECT store_id, count(*) AS valid_rows, count(*) FILTER (WHERE delay < 0) AS ahead_rows,
+       CAST(coalesce(max(CASE WHEN delay < 0 THEN -delay END), 0) AS BIGINT) AS max_lead_sec,
+       CAST(max(CASE WHEN rn = ceil(0.5 * n) THEN delay END) AS BIGINT) AS p50_delay_sec,
+       CAST(max(CASE WHEN rn = ceil(0.95 * n) THEN delay END) AS BIGINT) AS p95_delay_sec,
+       count(*) FILTER (WHERE event_ts <= m_prev2 - INTERVAL 2 MINUTE) AS late_gold_rows
+FROM r GROUP BY store_id
+"""
+
 SILVER_DATE_SLICE_SQL = """
 SELECT * FROM silver_events WHERE event_date BETWEEN DATE '2025-02-26' AND DATE '2025-02-27'
 """
@@ -167,6 +184,11 @@ def watermark_loss_per_minute(spark: SparkSession, root: str) -> DataFrame:
     return lateness.watermark_loss_per_minute(valid)
 
 
+def store_delay_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per store: clock lead, exact delay percentiles and rows lost to the Gold watermark."""
+    return lateness.store_delay_profile(quality.valid_events(_enriched(spark, root)))
+
+
 def silver_date_slice(spark: SparkSession, root: str, start_date=None, end_date=None) -> DataFrame:
     """Silver rows of an inclusive event-date range (default 2025-02-26 to 2025-02-27)."""
     start = start_date or DEFAULT_SLICE[0]

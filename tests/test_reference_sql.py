@@ -40,6 +40,7 @@ CASES = [
     ("late_arrivals", silver.late_arrivals, silver.LATE_ARRIVALS_SQL),
     ("watermark_loss_per_minute", silver.watermark_loss_per_minute, silver.WATERMARK_LOSS_PER_MINUTE_SQL),
     ("silver_date_slice", silver.silver_date_slice, silver.SILVER_DATE_SLICE_SQL),
+    ("store_delay_profile", silver.store_delay_profile, silver.STORE_DELAY_PROFILE_SQL),
 ]
 
 # Jobs whose output order is part of their meaning (charts and reports read top down).
