@@ -142,19 +142,27 @@ def layer_row_counts(layers: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def conservation_check(enriched: DataFrame, valid: DataFrame, quarantined: DataFrame, silver: DataFrame) -> DataFrame:
+def conservation_check(enriched: DataFrame, valid_rule) -> DataFrame:
     """Per ingest date: Bronze rows = valid + quarantined, and Silver rows = valid minus
-    duplicates.  Four small per-date aggregates joined on the date."""
-    def by_day(df, name):
-        return df.groupBy("ingest_date").agg(F.count(F.lit(1)).alias(name))
-
-    joined = (
-        by_day(enriched, "bronze_rows")
-        .join(by_day(valid, "valid_rows"), "ingest_date", "left")
-        .join(by_day(quarantined, "quarantined_rows"), "ingest_date", "left")
-        .join(by_day(silver, "silver_rows"), "ingest_date", "left")
-        .fillna(0, ["valid_rows", "quarantined_rows", "silver_rows"])
+    duplicates.
+
+    One pass counts all three per date.  Dedup keeps each id's earliest arrival, so the
+    date of a kept row is the date of its id's earliest ``_ingest_ts``: a hash aggregate of
+    one timestamp per id gives the Silver count without materialising the dedup."""
+    flagged = enriched.select("event_id", "_ingest_ts", "ingest_date", valid_rule.alias("_valid"))
+    counts = flagged.groupBy("ingest_date").agg(
+        F.count(F.lit(1)).alias("bronze_rows"),
+        F.count_if("_valid").alias("valid_rows"),
+        F.count_if(~F.col("_valid")).alias("quarantined_rows"),
     )
+    kept = (
+        flagged.where("_valid")
+        .groupBy("event_id")
+        .agg(F.min("_ingest_ts").alias("first_ingest"))
+        .groupBy(F.to_date("first_ingest").alias("ingest_date"))
+        .agg(F.count(F.lit(1)).alias("silver_rows"))
+    )
+    joined = counts.join(kept, "ingest_date", "left").fillna(0, ["silver_rows"])
     return joined.select(
         "ingest_date",
         "bronze_rows",

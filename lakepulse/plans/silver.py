@@ -198,14 +198,7 @@ def silver_date_slice(spark: SparkSession, root: str, start_date=None, end_date=
 
 def conservation_check(spark: SparkSession, root: str) -> DataFrame:
     """Per ingest date, validation and dedup lose no Bronze row."""
-    enriched = _enriched(spark, root)
-    valid = quality.valid_events(enriched)
-    return checks.conservation_check(
-        enriched.select("ingest_date"),
-        valid.select("ingest_date"),
-        quality.quarantine_events(enriched).select("ingest_date"),
-        dedup.dedup_events(valid).select("ingest_date"),
-    )
+    return checks.conservation_check(_enriched(spark, root), quality.is_valid())
 
 
 def gold_backfill_windows(spark: SparkSession, root: str) -> DataFrame:

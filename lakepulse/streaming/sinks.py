@@ -15,6 +15,24 @@ LAYER_TRIGGER = {"processingTime": "60 seconds"}
 REPLAY_TRIGGER = {"availableNow": True}
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def check_pair(spark: SparkSession, layout: Layout, name: str) -> None:
+    """Refuse half a pair: an output written by a stream without its checkpoint (a new
+    checkpoint would silently skip or repeat batches) or a checkpoint without its output."""
+    has_log = _exists(spark, f"{layout.output(name)}/_spark_metadata")
+    has_checkpoint = _exists(spark, f"{layout.checkpoint(name)}/offsets")
+    if has_log != has_checkpoint:
+        raise RuntimeError(
+            f"{name}: output and checkpoint must be kept or reset together "
+            f"(output log present: {has_log}, checkpoint present: {has_checkpoint})"
+        )
+
+
 def start_sink(
     df: DataFrame,
     layout: Layout,
@@ -23,7 +41,9 @@ def start_sink(
     trigger: dict | None = None,
     query_name: str | None = None,
 ) -> StreamingQuery:
-    """Append ``df`` to ``layout.output(name)`` with checkpoint ``layout.checkpoint(name)``."""
+    """Append ``df`` to ``layout.output(name)`` with checkpoint ``layout.checkpoint(name)``,
+    after checking that the two exist together or not at all."""
+    check_pair(df.sparkSession, layout, name)
     writer = (
         df.writeStream.format("parquet")
         .outputMode("append")

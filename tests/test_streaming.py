@@ -117,3 +117,14 @@ def test_silver_stream_splits_and_dedups(spark, scratch):
     assert sorted(r.event_id for r in silver.collect()) == ["", "x"]
     assert [list(r.reject_reasons) for r in bad.collect()] == [["channel_invalid"]]
     assert silver.where(F.col("event_id") == "x").first().processing_delay_sec in (3, 9)
+
+
+def test_sink_refuses_half_a_pair(spark, scripted, scratch):
+    import shutil
+
+    layout = Layout(f"{scratch}/out")
+    S.run_dedup_stream(spark, scripted, layout, bounded=True)
+    # Drop the checkpoint this test created; the output alone must not be appended to.
+    shutil.rmtree(layout.checkpoint("dedup_bounded"))
+    with pytest.raises(RuntimeError, match="kept or reset together"):
+        S.run_dedup_stream(spark, scripted, layout, bounded=True)
