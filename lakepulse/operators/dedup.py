@@ -1,5 +1,5 @@
 """Deduplication of events: batch (keep the earliest arrival) and streaming (state bounded
-by an event-time watermark, or unbounded as the original job ran it)."""
+by an event-time watermark, or unbounded, remembering every id)."""
 
 from __future__ import annotations
 
@@ -72,8 +72,8 @@ def dedup_stream(
 
     ``bounded=True`` keeps each key's state only until the watermark passes its event time
     plus the delay (``dropDuplicatesWithinWatermark``), so state stays proportional to the
-    watermark span.  ``bounded=False`` remembers every key forever, as the original job
-    did; its state grows without limit."""
+    watermark span.  ``bounded=False`` remembers every key forever (``dropDuplicates``
+    on a key without the event time); its state grows without limit."""
     marked = stream.withWatermark("event_ts", watermark)
     if bounded:
         return marked.dropDuplicatesWithinWatermark([key])

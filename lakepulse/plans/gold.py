@@ -9,7 +9,7 @@ from ..session import fresh_dir
 from ..sources.layers import Layout, write_partitioned
 from .tables import BRONZE, LANDED, METRICS, SILVER, Tables, write_and_read
 
-# Reference SQL (DuckDB) for each job, over views named as the stored tables.  Windows are
+# Expected-result SQL (DuckDB) for each job, over views named as the stored tables.  Windows are
 # epoch-aligned minutes; percentiles are the exact discrete ones at rank ceil(q * n).
 _MINUTE = "to_timestamp((epoch_us(event_ts) // 60000000) * 60)"
 _DATE_OF = "CAST(timezone('UTC', {0}) AS DATE)"

@@ -8,7 +8,7 @@ from ..operators import checks, health
 from ..operators import serving as Q
 from .tables import Tables
 
-# Reference SQL (DuckDB) over the view minute_metrics.
+# Expected-result SQL (DuckDB) over the view minute_metrics.
 _NEWEST_FIRST = "ORDER BY window_start DESC, computed_at DESC"
 _FRESH = """CASE WHEN latest_event_ts_seen IS NULL THEN NULL ELSE greatest(0,
     CAST(trunc((epoch_us({as_of}) - epoch_us(latest_event_ts_seen)) / 1000000) AS BIGINT)) END"""

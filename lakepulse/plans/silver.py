@@ -12,7 +12,7 @@ from ..operators import backfill, checks, dedup, enrich, lateness, quality, serv
 from ..schemas import SILVER_COLUMNS
 from .tables import Tables, write_and_read
 
-# Reference SQL (DuckDB).  The valid rows of Bronze by the nine rules; NaN passes price > 0.
+# Expected-result SQL (DuckDB).  The valid rows of Bronze by the nine rules; NaN passes price > 0.
 VALID_BRONZE_CTE = """
 valid AS (
   SELECT * FROM bronze_events

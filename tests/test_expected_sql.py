@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same tables."""
+"""Each job against its expected-result SQL, run by DuckDB over the same tables."""
 
 import pytest
 
@@ -49,7 +49,7 @@ ORDERED = {"metrics_trend", "delay_trend", "trend_series"}
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, folder, name, job, sql):
+def test_job_matches_expected_sql(spark, data_dir, folder, name, job, sql):
     root = f"{data_dir}/{folder}"
     got = rows_of(job(spark, root).collect())
     want = rows_of(duck_for(root).sql(sql).fetchall())
