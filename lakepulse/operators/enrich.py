@@ -49,9 +49,10 @@ def enrich_events(
         stamps["_ingest_ts"] = ingest_ts
     if source_file is not None:
         stamps["_source_file"] = source_file
-    df = bronze.select(*BRONZE_COLUMNS)
+    df = bronze
     if stamps:
         df = df.withColumns(stamps)
+    df = df.select(*BRONZE_COLUMNS)
     delay = whole_seconds_between(F.col("event_ts"), F.col("_ingest_ts"))
     return df.withColumns(
         {

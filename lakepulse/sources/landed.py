@@ -85,3 +85,11 @@ def landed_text_stream(spark: SparkSession, landing_dir: str, max_files_per_trig
     return reader.load(landing_dir).select(
         F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line")
     )
+
+
+def read_landed_text(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Batch read of the JSON-lines files in ``landing_dir``, one row per line with its
+    ``source_file``, for replays and audits of the landing folder."""
+    return spark.read.format("text").load(landing_dir).select(
+        F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line")
+    )

@@ -128,3 +128,37 @@ def test_sink_refuses_half_a_pair(spark, scripted, scratch):
     shutil.rmtree(layout.checkpoint("dedup_bounded"))
     with pytest.raises(RuntimeError, match="kept or reset together"):
         S.run_dedup_stream(spark, scripted, layout, bounded=True)
+
+
+def test_restamped_silver_uses_the_silver_batch_time(spark, scratch):
+    from lakepulse.schemas import BRONZE_SCHEMA
+    from lakepulse.sources.layers import layer_stream
+    from lakepulse.streaming import silver as silver_stream
+    from lakepulse.streaming.sinks import REPLAY_TRIGGER, await_all
+
+    source = f"{scratch}/bronze"
+    rows = [("x", _ts("10:00:00"), 101, "S", 1, 2.0, "web", _ts("10:00:03"), "f1")]
+    spark.createDataFrame(rows, BRONZE_SCHEMA).coalesce(1).write.parquet(source)
+    layout = Layout(f"{scratch}/out")
+    b = [layer_stream(spark, source) for _ in range(2)]
+    await_all(silver_stream.start_silver(b[0], b[1], layout, REPLAY_TRIGGER, restamp=True))
+    row = spark.read.parquet(layout.output(Layout.SILVER)).first()
+    assert row._ingest_ts > _ts("10:00:03") and row._source_file.startswith("file:")
+    assert row.processing_delay_sec > 3
+
+
+def test_landed_text_files_read_by_file(spark, scratch):
+    from lakepulse.sources.landed import landed_text_stream, read_landed_text
+    from lakepulse.streaming.bronze import bronze_events
+
+    folder = f"{scratch}/landing"
+    import os
+
+    os.makedirs(folder)
+    with open(f"{folder}/events_1.json", "w") as fh:
+        # made-up gateway output for the test: two records, a blank line, a cut-off tail
+        fh.write('{"event_id": "a", "qty": 1}\n\n{"event_id": "b", "qty": 2}\n{"event_id": "c", "qt')
+    rows = bronze_events(read_landed_text(spark, folder)).collect()
+    assert sorted((r.event_id or "-") for r in rows) == ["-", "a", "b"]
+    assert all(r._source_file.endswith("events_1.json") for r in rows)
+    assert landed_text_stream(spark, folder).isStreaming
