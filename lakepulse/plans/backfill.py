@@ -36,7 +36,7 @@ def append_missing_events(spark: SparkSession, silver_path: str, bronze: DataFra
     stored = spark.read.parquet(silver_path).select(*SILVER_COLUMNS)
     deduped = dedup.dedup_events(quality.valid_events(enrich.enrich_events(bronze)))
     added = backfill.missing_rows(stored, deduped)
-    write_partitioned(added, silver_path, "event_date", mode="append", salt_buckets=8)
+    write_partitioned(added, silver_path, "event_date", mode="append")
     return added
 
 

@@ -136,9 +136,9 @@ def rebuild_layers(spark: SparkSession, bronze: DataFrame, layout: Layout, run_i
     paths = {name: layout.output(name) for name in (
         Layout.SILVER, Layout.QUARANTINE, Layout.GOLD_EVENTS, Layout.GOLD_BUCKETS,
         Layout.GOLD_PERCENTILES, Layout.GOLD_METRICS)}
-    write_partitioned(silver, paths[Layout.SILVER], "event_date", mode="errorifexists", salt_buckets=8)
+    write_partitioned(silver, paths[Layout.SILVER], "event_date", mode="errorifexists")
     write_partitioned(
-        quality.quarantine_events(enriched), paths[Layout.QUARANTINE], "ingest_date", mode="errorifexists", salt_buckets=8
+        quality.quarantine_events(enriched), paths[Layout.QUARANTINE], "ingest_date", mode="errorifexists"
     )
     stored = spark.read.parquet(paths[Layout.SILVER])
     gold = {

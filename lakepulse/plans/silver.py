@@ -102,9 +102,9 @@ def valid_events(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_events(spark: SparkSession, root: str) -> DataFrame:
     """Enriched Bronze rows failing a rule, with reasons, written partitioned by
-    ``ingest_date`` (a hot day is spread over several writer tasks)."""
+    ``ingest_date`` (adaptive execution spreads a hot day over several writer tasks)."""
     bad = quality.quarantine_events(_enriched(spark, root))
-    return write_and_read(spark, bad, "quarantine", "ingest_date", salt_buckets=8)
+    return write_and_read(spark, bad, "quarantine", "ingest_date")
 
 
 def quarantine_reason_counts(spark: SparkSession, root: str) -> DataFrame:

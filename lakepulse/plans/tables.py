@@ -42,11 +42,11 @@ class Tables:
         return self.read(METRICS)
 
 
-def write_and_read(spark: SparkSession, df: DataFrame, name: str, partition_column: str, salt_buckets: int = 0) -> DataFrame:
+def write_and_read(spark: SparkSession, df: DataFrame, name: str, partition_column: str) -> DataFrame:
     """Write ``df`` partitioned into a fresh folder below the shared root and return a read
     of the written table (schema pinned, so an empty result still reads)."""
     path = fresh_dir(spark, name)
-    write_partitioned(df, path, partition_column, mode="errorifexists", salt_buckets=salt_buckets)
+    write_partitioned(df, path, partition_column, mode="errorifexists")
     schema = df.schema
     ordered = [f for f in schema.fields if f.name != partition_column] + [schema[partition_column]]
     return spark.read.schema(StructType(ordered)).parquet(path).select(*df.columns)

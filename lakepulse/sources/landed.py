@@ -39,16 +39,18 @@ def parse_fields(line: Column) -> list[Column]:
 
     Spark's JSON reader applies the declared types: ``store_id`` and ``qty`` take only JSON
     integers within 32-bit range, a non-string value in a text field is kept as its JSON
-    text, unknown fields are ignored.  ``price`` takes JSON numbers only, so a quoted
-    'NaN' is rejected like any other quoted price."""
+    text, unknown fields are ignored, and a line that does not parse gives seven nulls.
+    Text after a closing brace is not a complete object either, so the line must end with
+    one.  ``price`` takes JSON numbers only, so a quoted 'NaN' is rejected like any other
+    quoted price.  One JSON parse per line."""
     parsed = F.from_json(line, RAW_SCHEMA)
-    complete = is_json_object(line)
+    closed = F.rtrim(line).endswith("}")
     out = []
     for name in RAW_FIELDS:
         value = parsed.getField(name)
         if name == "price":
             value = F.when(~_price_is_text(line), value)
-        out.append(F.when(complete, value).alias(name))
+        out.append(F.when(closed, value).alias(name))
     return out
 
 

@@ -30,19 +30,16 @@ def write_partitioned(
     path: str,
     partition_column: str,
     mode: str = "append",
-    salt_buckets: int = 0,
     rows_per_file: int = DEFAULT_ROWS_PER_FILE,
 ) -> None:
     """Write ``df`` under ``path`` partitioned by ``partition_column``.
 
-    Rows are first clustered by the partition value so each task writes few files; with
-    ``salt_buckets`` > 0 a hot partition value is spread over that many tasks instead of
-    one (use it for large layers such as Silver; small Gold tables need none)."""
-    keys = [F.col(partition_column)]
-    if salt_buckets > 0:
-        keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets)))
+    Rows are clustered by the partition value with a ``rebalance`` hint: adaptive execution
+    then splits a hot value (a day holding a third of the data) into partitions of the
+    advisory size and merges small ones, so each task writes few files and no task writes
+    a whole hot day.  ``maxRecordsPerFile`` bounds file size."""
     (
-        df.repartition(*keys)
+        df.hint("rebalance", partition_column)
         .write.mode(mode)
         .option("maxRecordsPerFile", rows_per_file)
         .partitionBy(partition_column)

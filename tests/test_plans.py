@@ -15,7 +15,7 @@ def plan(df) -> str:
 @pytest.fixture(scope="module")
 def partitioned_silver(spark, sf01, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("silver") / "events")
-    write_partitioned(Tables(spark, sf01).silver(), path, "event_date", mode="errorifexists", salt_buckets=4)
+    write_partitioned(Tables(spark, sf01).silver(), path, "event_date", mode="errorifexists")
     return path
 
 
