@@ -61,6 +61,37 @@ FROM (SELECT *, to_timestamp((epoch_us(event_ts) // 60000000) * 60) AS w FROM ma
 GROUP BY w
 """
 
+_REASONS = """list_filter([
+    CASE WHEN event_id IS NULL THEN 'event_id_null' END,
+    CASE WHEN event_ts IS NULL THEN 'event_ts_null' END,
+    CASE WHEN store_id IS NULL THEN 'store_id_null' END,
+    CASE WHEN sku IS NULL THEN 'sku_null' END,
+    CASE WHEN qty IS NULL THEN 'qty_null' END,
+    CASE WHEN price IS NULL THEN 'price_null' END,
+    CASE WHEN qty <= 0 THEN 'qty_not_positive' END,
+    CASE WHEN price <= 0 THEN 'price_not_positive' END,
+    CASE WHEN channel IS NULL OR channel NOT IN ('web', 'mobile', 'store') THEN 'channel_invalid' END
+  ], lambda x: x IS NOT NULL)"""
+
+QUARANTINE_REASON_COUNTS_SQL = f"""
+WITH b AS (SELECT CAST(timezone('UTC', _ingest_ts) AS DATE) AS ingest_date, {_REASONS} AS reasons FROM bronze_events),
+day AS (SELECT ingest_date, count(*) AS n FROM b GROUP BY ingest_date),
+r AS (SELECT ingest_date, unnest(reasons) AS reason FROM b)
+SELECT r.ingest_date, reason, count(*) AS "rows", count(*) / any_value(day.n) AS share
+FROM r JOIN day USING (ingest_date) GROUP BY r.ingest_date, reason
+"""
+
+CONSERVATION_CHECK_SQL = f"""
+WITH {VALID_BRONZE_CTE},
+b AS (SELECT CAST(timezone('UTC', _ingest_ts) AS DATE) AS d, count(*) AS n FROM bronze_events GROUP BY 1),
+v AS (SELECT CAST(timezone('UTC', _ingest_ts) AS DATE) AS d, count(*) AS n FROM valid GROUP BY 1),
+s AS (SELECT CAST(timezone('UTC', first_ingest) AS DATE) AS d, count(*) AS n
+      FROM (SELECT event_id, min(_ingest_ts) AS first_ingest FROM valid GROUP BY event_id) f GROUP BY 1)
+SELECT b.d AS ingest_date, b.n AS bronze_rows, coalesce(v.n, 0) AS valid_rows, b.n - coalesce(v.n, 0) AS quarantined_rows,
+       coalesce(s.n, 0) AS silver_rows, coalesce(v.n, 0) - coalesce(s.n, 0) AS duplicates, true AS balanced
+FROM b LEFT JOIN v USING (d) LEFT JOIN s USING (d)
+"""
+
 STORE_DELAY_PROFILE_SQL = f"""
 WITH {_ROUNDS_CTE.replace("SELECT v.event_ts, r.round_start", "SELECT v.store_id, v.event_ts, v._ingest_ts, r.round_start")},
 d AS (

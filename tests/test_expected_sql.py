@@ -36,6 +36,10 @@ CASES = [
     ("metrics_preview", serving.metrics_preview, serving.METRICS_PREVIEW_SQL),
     ("trend_series", serving.trend_series, serving.TREND_SERIES_SQL),
     ("landed_file_audit", landing.landed_file_audit, landing.LANDED_FILE_AUDIT_SQL),
+    ("event_ts_form_report", landing.event_ts_form_report, landing.EVENT_TS_FORM_REPORT_SQL),
+    ("unknown_field_report", landing.unknown_field_report, landing.UNKNOWN_FIELD_REPORT_SQL),
+    ("quarantine_reason_counts", silver.quarantine_reason_counts, silver.QUARANTINE_REASON_COUNTS_SQL),
+    ("conservation_check", silver.conservation_check, silver.CONSERVATION_CHECK_SQL),
     ("duplicate_report", silver.duplicate_report, silver.DUPLICATE_REPORT_SQL),
     ("late_arrivals", silver.late_arrivals, silver.LATE_ARRIVALS_SQL),
     ("watermark_loss_per_minute", silver.watermark_loss_per_minute, silver.WATERMARK_LOSS_PER_MINUTE_SQL),
