@@ -92,6 +92,32 @@ SELECT b.d AS ingest_date, b.n AS bronze_rows, coalesce(v.n, 0) AS valid_rows, b
 FROM b LEFT JOIN v USING (d) LEFT JOIN s USING (d)
 """
 
+# Spark's text of a double: shortest decimal form with a fraction, 'd.dddE7' from 10 million
+# up, 'NaN'; and of a UTC timestamp: 'YYYY-MM-DD HH:MM:SS' plus the fraction without
+# trailing zeros.
+_PRICE_TEXT = """CASE WHEN CAST(price AS VARCHAR) IN ('nan', '-nan') THEN 'NaN'
+  WHEN abs(price) >= 10000000 THEN (
+    WITH_DIGITS)
+  ELSE CAST(price AS VARCHAR) END"""
+_DIGITS = "rtrim(replace(CAST(price AS VARCHAR), '.', ''), '0')"
+_INT_LEN = "length(split_part(CAST(price AS VARCHAR), '.', 1))"
+_PRICE_TEXT = _PRICE_TEXT.replace(
+    "WITH_DIGITS",
+    f"left({_DIGITS}, 1) || '.' || CASE WHEN length({_DIGITS}) > 1 THEN substr({_DIGITS}, 2) ELSE '0' END"
+    f" || 'E' || CAST({_INT_LEN} - 1 AS VARCHAR)",
+)
+_TS_TEXT = """strftime(timezone('UTC', event_ts), '%Y-%m-%d %H:%M:%S') ||
+  CASE WHEN epoch_us(event_ts) % 1000000 <> 0
+       THEN '.' || rtrim(lpad(CAST(epoch_us(event_ts) % 1000000 AS VARCHAR), 6, '0'), '0') ELSE '' END"""
+
+CONTENT_FINGERPRINT_SQL = f"""
+WITH {VALID_BRONZE_CTE}
+SELECT event_id, _ingest_ts, _source_file,
+       sha256(concat_ws('||', CAST(store_id AS VARCHAR), sku, channel, {_TS_TEXT}, {_PRICE_TEXT},
+                        CAST(qty AS VARCHAR))) AS dedup_comp_key
+FROM valid
+"""
+
 STORE_DELAY_PROFILE_SQL = f"""
 WITH {_ROUNDS_CTE.replace("SELECT v.event_ts, r.round_start", "SELECT v.store_id, v.event_ts, v._ingest_ts, r.round_start")},
 d AS (

@@ -40,6 +40,7 @@ CASES = [
     ("unknown_field_report", landing.unknown_field_report, landing.UNKNOWN_FIELD_REPORT_SQL),
     ("quarantine_reason_counts", silver.quarantine_reason_counts, silver.QUARANTINE_REASON_COUNTS_SQL),
     ("conservation_check", silver.conservation_check, silver.CONSERVATION_CHECK_SQL),
+    ("content_fingerprint", silver.content_fingerprint, silver.CONTENT_FINGERPRINT_SQL),
     ("duplicate_report", silver.duplicate_report, silver.DUPLICATE_REPORT_SQL),
     ("late_arrivals", silver.late_arrivals, silver.LATE_ARRIVALS_SQL),
     ("watermark_loss_per_minute", silver.watermark_loss_per_minute, silver.WATERMARK_LOSS_PER_MINUTE_SQL),
@@ -61,6 +62,14 @@ def test_job_matches_expected_sql(spark, data_dir, folder, name, job, sql):
     assert as_multiset(got) == as_multiset(want)
 
 
+def test_fingerprint_texts_at_large_prices(spark, data_dir):
+    """sf0.1 holds valid prices of 10 million and more, written as '1.2345E7'."""
+    root = f"{data_dir}/sf0.1"
+    got = rows_of(silver.content_fingerprint(spark, root).collect())
+    want = rows_of(duck_for(root).sql(silver.CONTENT_FINGERPRINT_SQL).fetchall())
+    assert as_multiset(got) == as_multiset(want)
+
+
 @pytest.mark.parametrize("name", sorted(ORDERED))
 def test_ordered_reports_keep_their_order(spark, sf01, name):
     job, sql = {c[0]: (c[1], c[2]) for c in CASES}[name]

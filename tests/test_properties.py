@@ -118,3 +118,19 @@ def test_landed_audit_law(spark, sf01):
     audit = landing.landed_file_audit(spark, sf01)
     bad = audit.where(F.col("lines") != F.col("blank_lines") + F.col("malformed_lines") + F.col("records"))
     assert bad.count() == 0
+
+
+def test_enrichment_reproduces_stored_silver_columns(spark, sf01):
+    from lakepulse.functions.fingerprint import content_fingerprint
+    from lakepulse.functions.times import whole_seconds_between
+
+    s = Tables(spark, sf01).silver()
+    mismatches = s.where(
+        (content_fingerprint() != F.col("dedup_comp_key"))
+        | (whole_seconds_between(F.col("event_ts"), F.col("_ingest_ts")) != F.col("processing_delay_sec"))
+        | (enrich.delay_bucket(F.col("processing_delay_sec")) != F.col("delay_bucket"))
+        | (F.to_date("event_ts") != F.col("event_date"))
+        | (F.hour("event_ts") != F.col("event_hour"))
+        | (F.to_date("_ingest_ts") != F.col("ingest_date"))
+    )
+    assert mismatches.count() == 0
