@@ -20,7 +20,14 @@ from ..session import use_utc
 from ..sources.landed import landed_text_stream
 from ..sources.layers import DEFAULT_MAX_FILES_PER_TRIGGER, Layout, layer_stream, stored_schema
 from ..streaming import bronze, gold, silver
-from ..streaming.sinks import REPLAY_TRIGGER, await_all, start_sink, state_partitions
+from ..streaming.sinks import (
+    BRONZE_TRIGGER,
+    LAYER_TRIGGER,
+    REPLAY_TRIGGER,
+    await_all,
+    start_sink,
+    state_partitions,
+)
 
 
 def read_sink(spark: SparkSession, path: str, schema: StructType, partition_column: str | None = None) -> DataFrame:
@@ -134,3 +141,26 @@ def run_dedup_stream(
         q = start_sink(kept, layout, name, trigger=REPLAY_TRIGGER, query_name=name)
         await_all([q])
     return read_sink(spark, layout.output(name), kept.schema), q
+
+
+def start_layers(
+    spark: SparkSession,
+    lines: DataFrame,
+    layout: Layout,
+    bronze_trigger: dict | None = None,
+    layer_trigger: dict | None = None,
+    max_files_per_trigger: int = DEFAULT_MAX_FILES_PER_TRIGGER,
+) -> list[StreamingQuery]:
+    """Start every layer at once for a live deployment: one Bronze, two Silver and four
+    Gold queries, each with its own checkpoint under ``layout``.  Downstream layers use the
+    declared schemas, so they can start before their upstream has written anything.  Wait
+    with ``await_any``: the job ends when any of its queries ends."""
+    use_utc(spark)
+    queries = [bronze.start_bronze_ingest(lines, layout, bronze_trigger or BRONZE_TRIGGER)]
+    b = layout.output(Layout.BRONZE)
+    bronze_streams = [layer_stream(spark, b, BRONZE_SCHEMA, max_files_per_trigger) for _ in range(2)]
+    queries += silver.start_silver(bronze_streams[0], bronze_streams[1], layout, layer_trigger or LAYER_TRIGGER)
+    s = layout.output(Layout.SILVER)
+    silver_streams = {t: layer_stream(spark, s, SILVER_SCHEMA, max_files_per_trigger) for t in gold.GOLD_TABLES}
+    queries += gold.start_gold(silver_streams, layout, layer_trigger or LAYER_TRIGGER)
+    return queries

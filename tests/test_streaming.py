@@ -162,3 +162,18 @@ def test_landed_text_files_read_by_file(spark, scratch):
     assert sorted((r.event_id or "-") for r in rows) == ["-", "a", "b"]
     assert all(r._source_file.endswith("events_1.json") for r in rows)
     assert landed_text_stream(spark, folder).isStreaming
+
+
+def test_all_layers_start_together_and_stop(spark, scratch):
+    landing = f"{scratch}/landing"
+    schema = "source_file string, line_no int, arrived_at timestamp, line string"
+    spark.createDataFrame([("f1", 1, dt.datetime(2025, 3, 5), '{"event_id": "1"}')], schema).write.parquet(landing)
+    layout = Layout(f"{scratch}/live")
+    queries = S.start_layers(spark, S.landed_table_stream(spark, landing), layout, {"processingTime": "1 second"}, {"processingTime": "1 second"})
+    try:
+        assert len(queries) == 7 and all(q.isActive for q in queries)
+        queries[0].processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    assert spark.read.parquet(layout.output(Layout.BRONZE)).count() == 1
