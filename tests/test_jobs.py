@@ -84,3 +84,24 @@ def test_freshness_with_a_fixed_clock(spark, sf01):
     as_of = dt.datetime(2030, 1, 1)
     rows = serving_jobs.freshness_status(spark, sf01, as_of=as_of)
     assert rows.where(F.col("freshness_status") != "Critical").where(F.col("freshness_gap_sec").isNotNull()).count() == 0
+
+
+def test_backfill_is_idempotent_and_never_rewrites(spark, sf01, scratch):
+    from lakepulse.plans.backfill import append_missing_events
+    from lakepulse.schemas import SILVER_COLUMNS
+    from lakepulse.sources.layers import write_partitioned
+
+    path = f"{scratch}/silver"
+    t = Tables(spark, sf01)
+    write_partitioned(t.silver(), path, "event_date", mode="errorifexists")
+    import glob
+
+    before_files = set(glob.glob(f"{path}/**/*.parquet", recursive=True))
+    append_missing_events(spark, path, t.bronze())
+    once = spark.read.parquet(path).count()
+    append_missing_events(spark, path, t.bronze())
+    twice = spark.read.parquet(path).select(*SILVER_COLUMNS)
+    assert twice.count() == once
+    after_files = set(glob.glob(f"{path}/**/*.parquet", recursive=True))
+    assert before_files <= after_files
+    assert t.silver().select(*SILVER_COLUMNS).exceptAll(twice).count() == 0
