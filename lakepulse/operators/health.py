@@ -98,14 +98,21 @@ def kpi_snapshot(metrics: DataFrame, as_of=None) -> DataFrame:
     empty.  ``as_of`` defaults to the greatest ``computed_at`` in the table."""
     clock = serving._as_timestamp(as_of) if as_of is not None else serving.default_as_of(metrics, "computed_at")
     newest = metrics.orderBy(*serving.newest_first()).limit(1)
-    gap = freshness_gap(F.col("latest_event_ts_seen"), clock)
-    return newest.select(
+    # The gap is computed once (the clock may be a scalar subquery) and then classified.
+    with_gap = newest.select(
+        "window_start",
+        "events_valid_count",
+        "avg_processing_delay_sec",
+        "p95_processing_delay_sec",
+        freshness_gap(F.col("latest_event_ts_seen"), clock).alias("freshness_gap_sec"),
+    )
+    return with_gap.select(
         "window_start",
         F.coalesce(F.col("events_valid_count"), F.lit(0).cast("long")).alias("events_per_min"),
         F.coalesce(F.col("avg_processing_delay_sec"), F.lit(0.0)).alias("avg_delay_sec"),
         F.coalesce(F.col("p95_processing_delay_sec").cast("double"), F.lit(0.0)).alias("p95_delay_sec"),
-        gap.alias("freshness_gap_sec"),
-        S.freshness_status(gap).alias("freshness_status"),
+        "freshness_gap_sec",
+        S.freshness_status(F.col("freshness_gap_sec")).alias("freshness_status"),
         S.latency_status(F.col("p95_processing_delay_sec")).alias("latency_status"),
     )
 

@@ -39,8 +39,15 @@ def _as_timestamp(value) -> Column:
 
 
 def default_as_of(metrics: DataFrame, column: str = "window_end") -> Column:
-    """The greatest ``column`` in the table, as a scalar subquery planned with the query."""
-    return metrics.select(F.max(column)).scalar()
+    """The greatest ``column`` in the table, as a literal.
+
+    It is one distributed aggregate returning a single value, resolved when the query is
+    built, so the look-back predicate is a plain literal comparison: it is pushed into the
+    Parquet scan (row-group skipping) and, with ``prune_partitions``, prunes date
+    partitions, which a scalar subquery could not.  An empty table gives null, so the
+    look-back keeps nothing."""
+    value = metrics.agg(F.max(column)).first()[0]
+    return F.lit(value).cast("timestamp")
 
 
 def lookback_filter(
