@@ -18,13 +18,16 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Outputs of jobs that must write a table (and stream checkpoints) go below it, so they
-    survive the loss of any executor.  Only when the setting is absent, as in local test
-    sessions, a scratch folder is created and registered as the checkpoint dir.
+    survive the loss of any executor.  Only a local-mode session without the setting (as in
+    tests) gets a scratch folder, registered as its checkpoint dir; on a cluster a missing
+    setting is an error, since a machine-local folder would not survive a lost node.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder (for example on HDFS or S3)")
         root = tempfile.mkdtemp(prefix="lakepulse-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
