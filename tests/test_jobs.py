@@ -105,3 +105,13 @@ def test_backfill_is_idempotent_and_never_rewrites(spark, sf01, scratch):
     after_files = set(glob.glob(f"{path}/**/*.parquet", recursive=True))
     assert before_files <= after_files
     assert t.silver().select(*SILVER_COLUMNS).exceptAll(twice).count() == 0
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf01, capsys):
+    from lakepulse.__main__ import main
+    from lakepulse.plans.catalog import BATCH_JOBS
+
+    assert main(["list"]) == 0
+    assert set(capsys.readouterr().out.split()) == set(BATCH_JOBS)
+    assert main(["run", "layer_row_counts", sf01, "--show", "4"]) == 0
+    assert "bronze_events" in capsys.readouterr().out
