@@ -49,7 +49,10 @@ def parse_fields(line: Column) -> list[Column]:
     for name in RAW_FIELDS:
         value = parsed.getField(name)
         if name == "price":
-            value = F.when(~_price_is_text(line), value)
+            # Spark's reader accepts a quoted number only for the special values ('NaN',
+            # 'Infinity'); only those need the check that the value was written as text.
+            special = F.isnan(value) | (F.abs(value) == float("inf"))
+            value = F.when(~(special & _price_is_text(line)), value)
         out.append(F.when(closed, value).alias(name))
     return out
 
