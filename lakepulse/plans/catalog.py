@@ -24,6 +24,7 @@ BATCH_JOBS: dict[str, Job] = {
     "valid_events": silver.valid_events,
     "quarantine_events": silver.quarantine_events,
     "quarantine_reason_counts": silver.quarantine_reason_counts,
+    "quarantine_trend_per_minute": silver.quarantine_trend_per_minute,
     "content_fingerprint": silver.content_fingerprint,
     "dedup_events": silver.dedup_events,
     "dedup_by_content": silver.dedup_by_content,

@@ -81,6 +81,15 @@ SELECT r.ingest_date, reason, count(*) AS "rows", count(*) / any_value(day.n) AS
 FROM r JOIN day USING (ingest_date) GROUP BY r.ingest_date, reason
 """
 
+QUARANTINE_TREND_PER_MINUTE_SQL = f"""
+WITH b AS (SELECT to_timestamp((epoch_us(_ingest_ts) // 60000000) * 60) AS w, {_REASONS} AS reasons FROM bronze_events),
+tot AS (SELECT w, count(*) AS n FROM b GROUP BY w),
+r AS (SELECT w, unnest(reasons) AS reason FROM b)
+SELECT r.w AS window_start, r.w + INTERVAL 1 MINUTE AS window_end, reason, count(*) AS "rows",
+       count(*) / any_value(tot.n) AS share, CAST(timezone('UTC', r.w) AS DATE) AS window_date
+FROM r JOIN tot USING (w) GROUP BY r.w, reason
+"""
+
 CONSERVATION_CHECK_SQL = f"""
 WITH {VALID_BRONZE_CTE},
 b AS (SELECT CAST(timezone('UTC', _ingest_ts) AS DATE) AS d, count(*) AS n FROM bronze_events GROUP BY 1),
@@ -164,22 +173,38 @@ def quarantine_events(spark: SparkSession, root: str) -> DataFrame:
     return write_and_read(spark, bad, "quarantine", "ingest_date")
 
 
-def quarantine_reason_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantined rows per ingest date and reason, with their share of the day's Bronze.
+def _reason_counts(enriched: DataFrame, bucket) -> DataFrame:
+    """Quarantined rows per (bucket, reason) with their share of the bucket's Bronze rows.
 
-    One pass over Bronze: each row emits one null-reason row (it counts toward the day's
-    total) plus one row per failed rule; all are aggregated per (date, reason) before the
-    shuffle, and the day total is read back with a window over those few rows."""
-    enriched = _enriched(spark, root)
+    One pass over Bronze: each row emits one null-reason row (it counts toward the bucket's
+    total) plus one row per failed rule; all are aggregated per (bucket, reason) before the
+    shuffle, and the total is read back with a window over those few rows per bucket."""
     reasons = F.when(~quality.is_valid(), quality.reject_reasons()).otherwise(F.array().cast("array<string>"))
     tagged = F.concat(F.array(F.lit(None).cast("string")), reasons)
-    per_row = enriched.select("ingest_date", F.explode(tagged).alias("reason"))
-    counts = per_row.groupBy("ingest_date", "reason").agg(F.count(F.lit(1)).alias("rows"))
-    day_total = F.max(F.when(F.col("reason").isNull(), F.col("rows"))).over(Window.partitionBy("ingest_date"))
-    return (
-        counts.withColumn("share", F.col("rows") / day_total)
-        .where(F.col("reason").isNotNull())
-        .select("ingest_date", "reason", "rows", "share")
+    per_row = enriched.select(bucket.alias("bucket"), F.explode(tagged).alias("reason"))
+    counts = per_row.groupBy("bucket", "reason").agg(F.count(F.lit(1)).alias("rows"))
+    total = F.max(F.when(F.col("reason").isNull(), F.col("rows"))).over(Window.partitionBy("bucket"))
+    return counts.withColumn("share", F.col("rows") / total).where(F.col("reason").isNotNull())
+
+
+def quarantine_reason_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined rows per ingest date and reason, with their share of the day's Bronze."""
+    counts = _reason_counts(_enriched(spark, root), F.col("ingest_date"))
+    return counts.select(F.col("bucket").alias("ingest_date"), "reason", "rows", "share")
+
+
+def quarantine_trend_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined rows per one-minute window of arrival and reason, with their share of the
+    Bronze rows that arrived in that minute: the data-quality series beside the Gold
+    throughput table."""
+    counts = _reason_counts(_enriched(spark, root), F.date_trunc("minute", F.col("_ingest_ts")))
+    return counts.select(
+        F.col("bucket").alias("window_start"),
+        (F.col("bucket") + F.expr("INTERVAL 1 MINUTE")).alias("window_end"),
+        "reason",
+        "rows",
+        "share",
+        F.to_date("bucket").alias("window_date"),
     )
 
 

@@ -39,6 +39,7 @@ CASES = [
     ("event_ts_form_report", landing.event_ts_form_report, landing.EVENT_TS_FORM_REPORT_SQL),
     ("unknown_field_report", landing.unknown_field_report, landing.UNKNOWN_FIELD_REPORT_SQL),
     ("quarantine_reason_counts", silver.quarantine_reason_counts, silver.QUARANTINE_REASON_COUNTS_SQL),
+    ("quarantine_trend_per_minute", silver.quarantine_trend_per_minute, silver.QUARANTINE_TREND_PER_MINUTE_SQL),
     ("conservation_check", silver.conservation_check, silver.CONSERVATION_CHECK_SQL),
     ("content_fingerprint", silver.content_fingerprint, silver.CONTENT_FINGERPRINT_SQL),
     ("duplicate_report", silver.duplicate_report, silver.DUPLICATE_REPORT_SQL),
