@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import status as S
@@ -124,3 +124,44 @@ def dashboard_refresh(metrics: DataFrame, days: float = serving.DEFAULT_LOOKBACK
         trend=serving.metrics_trend(metrics, days),
         recent=serving.recent_metrics(metrics, days),
     )
+
+
+def alert_incidents(metrics: DataFrame, as_of=None) -> DataFrame:
+    """Runs of consecutive alerting minutes merged into incidents.
+
+    A minute alerts when its freshness or latency status is Warning or Critical (as in
+    :func:`health_alerts`; a window written twice alerts if either copy does).  Each
+    maximal run of consecutive one-minute windows is one incident: its start, end, length in
+    minutes, level ('error' if any minute is Critical) and peak p95 delay.
+
+    Islands are found without a global sort: minutes are numbered within each UTC day in
+    parallel, and each day's numbering is offset by the count of alerting minutes on earlier
+    days (a running sum over one row per day).  Minute number minus that global rank is then
+    constant along a run, also across midnight, and names the incident."""
+    fresh = S.freshness_status(freshness_gap(F.col("latest_event_ts_seen"), _as_of_column(as_of)))
+    lat = S.latency_status(F.col("p95_processing_delay_sec"))
+    flagged = metrics.select("window_start", "p95_processing_delay_sec", fresh.alias("_f"), lat.alias("_l")).where(
+        S.is_alerting(F.col("_f")) | S.is_alerting(F.col("_l"))
+    )
+    critical = (F.col("_f") == S.CRITICAL) | (F.col("_l") == S.CRITICAL)
+    minutes = flagged.groupBy("window_start").agg(
+        F.max(F.when(critical, 1).otherwise(0)).alias("_error"),
+        F.max("p95_processing_delay_sec").alias("_p95"),
+    )
+    minutes = minutes.withColumn("_day", F.to_date("window_start"))
+    per_day = minutes.groupBy("_day").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = per_day.select(
+        "_day",
+        (F.sum("_n").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
+    ).fillna(0, ["_before"])
+    ranked = minutes.withColumn("_rank", F.row_number().over(Window.partitionBy("_day").orderBy("window_start")))
+    keyed = ranked.join(offsets, "_day").withColumn(
+        "_island", (F.unix_seconds("window_start") / 60).cast("long") - (F.col("_before") + F.col("_rank"))
+    )
+    return keyed.groupBy("_island").agg(
+        F.min("window_start").alias("incident_start"),
+        (F.max("window_start") + F.expr("INTERVAL 1 MINUTE")).alias("incident_end"),
+        F.count(F.lit(1)).alias("minutes"),
+        F.when(F.max("_error") == 1, F.lit("error")).otherwise(F.lit("warning")).alias("level"),
+        F.max("_p95").alias("max_p95_delay_sec"),
+    ).drop("_island")

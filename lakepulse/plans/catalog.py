@@ -50,6 +50,7 @@ BATCH_JOBS: dict[str, Job] = {
     "freshness_status": serving.freshness_status,
     "latency_status": serving.latency_status,
     "health_alerts": serving.health_alerts,
+    "alert_incidents": serving.alert_incidents,
     "metrics_invariants": serving.metrics_invariants,
     "metrics_gaps": serving.metrics_gaps,
     "metrics_duplicate_windows": serving.metrics_duplicate_windows,

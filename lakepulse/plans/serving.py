@@ -145,6 +145,23 @@ UNION ALL SELECT 'p95_below_mean', 'report', p95_below_mean FROM r
 """
 
 
+ALERT_INCIDENTS_SQL = f"""
+WITH a AS (
+  SELECT window_start, p95_processing_delay_sec AS p95, fs, ls
+  FROM (SELECT *, {_FRESH_STATUS.format(g='g')} AS fs, {_LAT_STATUS} AS ls
+        FROM (SELECT *, {_FRESH.format(as_of='window_end')} AS g FROM minute_metrics) x) y
+  WHERE fs IN ('Warning', 'Critical') OR ls IN ('Warning', 'Critical')),
+m AS (
+  SELECT window_start, max(CASE WHEN fs = 'Critical' OR ls = 'Critical' THEN 1 ELSE 0 END) AS err, max(p95) AS p95
+  FROM a GROUP BY window_start),
+k AS (SELECT *, epoch(window_start) // 60 - row_number() OVER (ORDER BY window_start) AS island FROM m)
+SELECT min(window_start) AS incident_start, max(window_start) + INTERVAL 1 MINUTE AS incident_end,
+       count(*) AS minutes, CASE WHEN max(err) = 1 THEN 'error' ELSE 'warning' END AS level,
+       max(p95) AS max_p95_delay_sec
+FROM k GROUP BY island
+"""
+
+
 def _metrics(spark: SparkSession, root: str) -> DataFrame:
     return Tables(spark, root).metrics()
 
@@ -154,6 +171,11 @@ def freshness_gap(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return health.with_freshness_gap(_metrics(spark, root), as_of)
 
 
+def alert_incidents(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Consecutive alerting minutes merged into incidents with length, level and peak p95."""
+    return health.alert_incidents(_metrics(spark, root), as_of)
+
+
 def kpi_defaults(spark: SparkSession, root: str) -> DataFrame:
     return health.kpi_defaults(_metrics(spark, root))
 

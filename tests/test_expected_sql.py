@@ -24,6 +24,7 @@ CASES = [
     ("freshness_status", serving.freshness_status, serving.FRESHNESS_STATUS_SQL),
     ("latency_status", serving.latency_status, serving.LATENCY_STATUS_SQL),
     ("health_alerts", serving.health_alerts, serving.HEALTH_ALERTS_SQL),
+    ("alert_incidents", serving.alert_incidents, serving.ALERT_INCIDENTS_SQL),
     ("metrics_invariants", serving.metrics_invariants, serving.METRICS_INVARIANTS_SQL),
     ("metrics_gaps", serving.metrics_gaps, serving.METRICS_GAPS_SQL),
     ("metrics_duplicate_windows", serving.metrics_duplicate_windows, serving.METRICS_DUPLICATE_WINDOWS_SQL),

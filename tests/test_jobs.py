@@ -115,3 +115,26 @@ def test_command_line_lists_and_runs_jobs(spark, sf01, capsys):
     assert set(capsys.readouterr().out.split()) == set(BATCH_JOBS)
     assert main(["run", "layer_row_counts", sf01, "--show", "4"]) == 0
     assert "bronze_events" in capsys.readouterr().out
+
+
+def test_incidents_merge_across_midnight(spark):
+    from lakepulse.operators import health
+    from lakepulse.schemas import METRICS_SCHEMA
+
+    def row(ts, p95, copies=1):
+        end = ts + dt.timedelta(minutes=1)
+        return [(ts, end, 5, 10.0, p95, ts, end, ts.date())] * copies
+
+    day = dt.datetime(2025, 1, 1, 23, 58)
+    # Made-up metrics: 23:58-00:01 slow (one copy critical), 00:02 healthy, 00:03 slow again.
+    rows = (
+        row(day, 400) + row(day + dt.timedelta(minutes=1), 950, copies=2) + row(day + dt.timedelta(minutes=2), 400)
+        + row(day + dt.timedelta(minutes=3), 300) + row(day + dt.timedelta(minutes=4), 10)
+        + row(day + dt.timedelta(minutes=5), 500)
+    )
+    metrics = spark.createDataFrame(rows, METRICS_SCHEMA)
+    got = sorted(
+        (r.incident_start.strftime("%d %H:%M"), r.minutes, r.level, r.max_p95_delay_sec)
+        for r in health.alert_incidents(metrics).collect()
+    )
+    assert got == [("01 23:58", 4, "error", 950), ("02 00:03", 1, "warning", 500)]
