@@ -123,7 +123,8 @@ def test_incidents_merge_across_midnight(spark):
 
     def row(ts, p95, copies=1):
         end = ts + dt.timedelta(minutes=1)
-        return [(ts, end, 5, 10.0, p95, ts, end, ts.date())] * copies
+        latest = end - dt.timedelta(seconds=1)
+        return [(ts, end, 5, 10.0, p95, latest, end, ts.date())] * copies
 
     day = dt.datetime(2025, 1, 1, 23, 58)
     # Made-up metrics: 23:58-00:01 slow (one copy critical), 00:02 healthy, 00:03 slow again.
