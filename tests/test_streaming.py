@@ -6,6 +6,8 @@ Batches (ids and event times on 2024-01-01; all rows made up for the test):
   2: c 10:01:00               old but accepted: the late-row cutoff trails by one batch
   3: d 10:02:00, a 11:00:30   d is late; a returns after its bounded state expired
   4: e 12:00:00               closes earlier windows; its own stays open
+
+Every row and landed line in this module is made up for the tests.
 """
 
 import datetime as dt
