@@ -67,14 +67,33 @@ def dedup_stream(
     key: str = "event_id",
     watermark: str = SILVER_DEDUP_WATERMARK,
     bounded: bool = True,
+    presplit_buckets: int = 0,
 ) -> DataFrame:
     """Streaming dedup on ``key`` under an event-time watermark on ``event_ts``.
 
     ``bounded=True`` keeps each key's state only until the watermark passes its event time
     plus the delay (``dropDuplicatesWithinWatermark``), so state stays proportional to the
     watermark span.  ``bounded=False`` remembers every key forever (``dropDuplicates``
-    on a key without the event time); its state grows without limit."""
+    on a key without the event time); its state grows without limit.
+
+    A streaming dedup has no partial step: every row of a key goes to one task per
+    micro-batch.  When one key can carry a large share of a batch (an empty or constant id
+    sent by a misconfigured gateway), set ``presplit_buckets``: rows first pass a dedup on
+    (key, row-hash bucket), which spreads the key over that many tasks and collapses exact
+    repeats, so at most one row per bucket reaches the dedup on the key.  This costs a
+    second shuffle and state store.  It is exact for ``bounded=False``; with bounded state
+    the first stage may still remember a bucket after the key's own entry expired, so a
+    copy arriving more than the watermark delay after the kept row can be dropped where the
+    single-stage dedup would keep it again."""
     marked = stream.withWatermark("event_ts", watermark)
+    if presplit_buckets > 0:
+        # First drop repeats within (key, hash of the whole row modulo the buckets): a hot
+        # key is spread over that many tasks, exact repeats collapse there, and at most one
+        # row per bucket of a key reaches the final dedup on the key alone.
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in stream.columns]), F.lit(presplit_buckets))
+        salted = marked.withColumn("_bucket", salt)
+        first = salted.dropDuplicatesWithinWatermark([key, "_bucket"]) if bounded else salted.dropDuplicates([key, "_bucket"])
+        marked = first.drop("_bucket")
     if bounded:
         return marked.dropDuplicatesWithinWatermark([key])
     return marked.dropDuplicates([key])

@@ -126,6 +126,7 @@ def run_dedup_stream(
     bounded: bool = True,
     max_files_per_trigger: int = 1,
     partitions: int | None = None,
+    presplit_buckets: int = 0,
 ) -> tuple[DataFrame, StreamingQuery]:
     """Stream valid events staged as one file per arrival round through the watermarked
     dedup on ``event_id``; returns the kept (event_id, event_ts, _ingest_ts) and the query
@@ -133,7 +134,7 @@ def run_dedup_stream(
     use_utc(spark)
     schema = stored_schema(spark, valid_path)
     stream = layer_stream(spark, valid_path, schema, max_files_per_trigger)
-    kept = dedup.dedup_stream(stream, "event_id", dedup.SILVER_DEDUP_WATERMARK, bounded).select(
+    kept = dedup.dedup_stream(stream, "event_id", dedup.SILVER_DEDUP_WATERMARK, bounded, presplit_buckets).select(
         "event_id", "event_ts", "_ingest_ts"
     )
     name = "dedup_bounded" if bounded else "dedup_unbounded"

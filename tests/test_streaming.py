@@ -179,3 +179,23 @@ def test_all_layers_start_together_and_stop(spark, scratch):
         for q in queries:
             q.stop()
     assert spark.read.parquet(layout.output(Layout.BRONZE)).count() == 1
+
+
+@pytest.mark.parametrize("bounded", [False, True])
+def test_presplit_dedup_on_the_script(spark, scripted, scratch, bounded):
+    plain, _ = S.run_dedup_stream(spark, scripted, Layout(f"{scratch}/plain"), bounded=bounded)
+    split, _ = S.run_dedup_stream(spark, scripted, Layout(f"{scratch}/split"), bounded=bounded, presplit_buckets=4)
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, split.collect()))
+
+
+def test_presplit_spreads_a_hot_key(spark, scratch):
+    folder = f"{scratch}/hot"
+    rows = [("", _ts("10:00:00") + dt.timedelta(seconds=i % 50), _ts("10:01:00"), 0, "lt_5s") for i in range(2000)]
+    spark.createDataFrame(
+        rows, "event_id string, event_ts timestamp, _ingest_ts timestamp, processing_delay_sec long, delay_bucket string"
+    ).repartition(8).write.parquet(folder)
+    kept, q = S.run_dedup_stream(spark, folder, Layout(f"{scratch}/out"), bounded=True, presplit_buckets=8)
+    assert kept.count() == 1
+    ops = q.recentProgress[0]["stateOperators"]
+    # The first stage keeps at most one row per bucket: the final stage sees at most 8.
+    assert len(ops) == 2 and min(o["numRowsUpdated"] for o in ops) <= 8
