@@ -11,8 +11,9 @@ from ..schemas import SILVER_COLUMNS
 
 def missing_rows(silver: DataFrame, deduped: DataFrame) -> DataFrame:
     """Deduplicated events whose ``event_id`` (compared exactly) Silver lacks: an anti join
-    on the id, so only the new ids are shuffled on and written."""
-    ids = silver.select("event_id").where(F.col("event_id").isNotNull())
+    on the id.  Silver's ids are made distinct first (an aggregate that collapses a hot id
+    within each task), and the join reuses that partitioning by ``event_id``."""
+    ids = silver.select("event_id").where(F.col("event_id").isNotNull()).distinct()
     return deduped.join(ids, "event_id", "left_anti").select(*SILVER_COLUMNS)
 
 
