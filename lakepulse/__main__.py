@@ -1,8 +1,8 @@
 """Command line: run a batch job over a folder of stored tables, or the live layer streams.
 
-    python -m lakepulse list
-    python -m lakepulse run JOB TABLES_FOLDER [--show N | --out PATH]
-    python -m lakepulse live LANDING_DIR LAYOUT_ROOT
+    python -m lakepulse [--ui] list
+    python -m lakepulse [--ui] run JOB TABLES_FOLDER [--show N | --out PATH]
+    python -m lakepulse [--ui] live LANDING_DIR LAYOUT_ROOT
 
 Session settings (master, shuffle partitions, spark.checkpoint.dir, ...) come from
 ``spark-submit`` or the environment, as for any Spark application.
@@ -27,6 +27,7 @@ def main(argv: list[str] | None = None) -> int:
     live = sub.add_parser("live", help="run every layer stream until one ends")
     live.add_argument("landing")
     live.add_argument("root")
+    parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = parser.parse_args(argv)
 
     from .plans.catalog import BATCH_JOBS
@@ -37,7 +38,11 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"lakepulse-{args.command}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"lakepulse-{args.command}")
+        .config("spark.ui.enabled", "true" if args.ui else "false")
+        .getOrCreate()
+    )
     if args.command == "run":
         if args.job not in BATCH_JOBS:
             parser.error(f"unknown job {args.job!r}; see 'lakepulse list'")
