@@ -118,11 +118,13 @@ def kpi_snapshot(metrics: DataFrame, as_of=None) -> DataFrame:
 
 
 def dashboard_refresh(metrics: DataFrame, days: float = serving.DEFAULT_LOOKBACK_DAYS, as_of=None) -> DashboardRefresh:
-    """One refresh: the KPI snapshot, the trend and the recent rows, all from one table."""
+    """One refresh: the KPI snapshot, the trend and the recent rows, all from one table.
+    The look-back anchor (the greatest ``window_end``) is resolved once for both lists."""
+    anchor = serving.default_as_of(metrics)
     return DashboardRefresh(
         kpi=kpi_snapshot(metrics, as_of),
-        trend=serving.metrics_trend(metrics, days),
-        recent=serving.recent_metrics(metrics, days),
+        trend=serving.metrics_trend(metrics, days, anchor),
+        recent=serving.recent_metrics(metrics, days, anchor),
     )
 
 
