@@ -235,23 +235,22 @@ def dedup_id_or_content(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     """Event ids delivered more than once: copies, distinct payloads, files, arrival spread.
 
-    Exact (id, payload, file) repeats are collapsed map-side first, so a hot id shuffles
-    one row per distinct delivery."""
+    Most ids arrive once, so repeated ids are found first from the id column alone (a
+    count per id, reduced within each task, so a hot id costs one partial row per task).
+    Only the rows of those ids carry their payloads into the distinct counts."""
     bronze = Tables(spark, root).bronze().where(F.col("event_id").isNotNull())
+    repeated = bronze.groupBy("event_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
     payload = F.struct("event_ts", "store_id", "sku", "qty", "price", "channel")
-    per_delivery = bronze.groupBy("event_id", payload.alias("payload"), "_source_file").agg(
+    rows = bronze.join(repeated.select("event_id"), "event_id", "left_semi")
+    per_delivery = rows.groupBy("event_id", payload.alias("payload"), "_source_file").agg(
         F.count(F.lit(1)).alias("n"), F.min("_ingest_ts").alias("lo"), F.max("_ingest_ts").alias("hi")
     )
-    return (
-        per_delivery.groupBy("event_id")
-        .agg(
-            F.sum("n").cast("long").alias("copies"),
-            F.count_distinct("payload").alias("payloads"),
-            F.count_distinct("_source_file").alias("files"),
-            F.min("lo").alias("first_ingest"),
-            F.max("hi").alias("last_ingest"),
-        )
-        .where(F.col("copies") >= 2)
+    return per_delivery.groupBy("event_id").agg(
+        F.sum("n").cast("long").alias("copies"),
+        F.count_distinct("payload").alias("payloads"),
+        F.count_distinct("_source_file").alias("files"),
+        F.min("lo").alias("first_ingest"),
+        F.max("hi").alias("last_ingest"),
     )
 
 
