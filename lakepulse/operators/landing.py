@@ -62,8 +62,8 @@ def event_ts_form(line: Column) -> Column:
     """The form of a line's event time: not_json, null, not_text, iso_offset, iso_z,
     space_no_offset or unparseable."""
     value = F.from_json(line, "event_ts variant").getField("event_ts")
-    text = F.from_json(line, "event_ts string").getField("event_ts")
     kind = F.schema_of_variant(value)
+    text = F.when(kind == "STRING", F.variant_get(value, "$", "string"))
     shape = event_ts_shape(text)
     return (
         F.when(is_blank(line) | ~is_json_object(line), F.lit("not_json"))
