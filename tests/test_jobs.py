@@ -139,3 +139,23 @@ def test_incidents_merge_across_midnight(spark):
         for r in health.alert_incidents(metrics).collect()
     )
     assert got == [("01 23:58", 4, "error", 950), ("02 00:03", 1, "warning", 500)]
+
+
+def test_gaps_across_midnight_and_repeated_windows(spark):
+    from lakepulse.operators import checks
+    from lakepulse.schemas import METRICS_SCHEMA
+
+    def row(ts):
+        end = ts + dt.timedelta(minutes=1)
+        return (ts, end, 1, 1.0, 1, ts, end, ts.date())
+
+    t = dt.datetime(2025, 1, 1, 23, 50)
+    # Made-up windows: 23:50, 23:51 (twice), then 00:30 and 00:31 the next day, then 03:00.
+    starts = [t, t + dt.timedelta(minutes=1), t + dt.timedelta(minutes=1), t + dt.timedelta(minutes=40),
+              t + dt.timedelta(minutes=41), t + dt.timedelta(hours=3, minutes=10)]
+    metrics = spark.createDataFrame([row(s) for s in starts], METRICS_SCHEMA)
+    gaps = sorted((g.gap_start.strftime("%d %H:%M"), g.gap_end.strftime("%d %H:%M"), g.missing_minutes)
+                  for g in checks.metrics_gaps(metrics, min_minutes=1).collect())
+    assert gaps == [("01 23:52", "02 00:30", 38), ("02 00:32", "02 03:00", 148)]
+    inv = {r.check: r.violations for r in checks.metrics_invariants(metrics).collect()}
+    assert inv["gap"] == 2 and inv["duplicate_window"] == 2 and inv["window_length"] == 0
