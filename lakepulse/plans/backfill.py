@@ -19,6 +19,16 @@ GOLD_BUILDERS = {
 }
 
 
+def refuse_stream_sink(spark: SparkSession, path: str) -> None:
+    """A folder written by a streaming sink is read through its commit log; files a batch
+    job adds there are invisible to readers.  Backfill such layers through their stream
+    (or into a batch-managed layout) instead."""
+    jvm = spark.sparkContext._jvm
+    log = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_spark_metadata")
+    if log.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(log):
+        raise RuntimeError(f"{path} is a streaming sink; batch writes there would be invisible to its readers")
+
+
 def build_gold(spark: SparkSession, layout: Layout) -> None:
     """Compute the four Gold tables in batch from the layout's Silver."""
     silver = spark.read.parquet(layout.output(Layout.SILVER))
@@ -33,6 +43,7 @@ def append_missing_events(spark: SparkSession, silver_path: str, bronze: DataFra
     ``event_date``, so only dates receiving rows change.  A rerun finds every id present
     and adds nothing.  Returns the rows that were added (as read back)."""
     use_utc(spark)
+    refuse_stream_sink(spark, silver_path)
     stored = spark.read.parquet(silver_path).select(*SILVER_COLUMNS)
     deduped = dedup.dedup_events(quality.valid_events(enrich.enrich_events(bronze)))
     added = backfill.missing_rows(stored, deduped)
@@ -46,6 +57,8 @@ def rebuild_gold_dates(spark: SparkSession, layout: Layout, changed: DataFrame)
     Silver is narrowed to those dates with a semi join on its partition column (so only
     their partitions are scanned), and each Gold table is written with dynamic partition
     overwrite, which replaces exactly the dates present in the new rows."""
+    for name in GOLD_BUILDERS:
+        refuse_stream_sink(spark, layout.output(name))
     dates = changed.select(F.col("window_date").alias("event_date")).distinct()
     silver = spark.read.parquet(layout.output(Layout.SILVER)).join(dates, "event_date", "left_semi")
     for name, build in GOLD_BUILDERS.items():

@@ -159,3 +159,17 @@ def test_gaps_across_midnight_and_repeated_windows(spark):
     assert gaps == [("01 23:52", "02 00:30", 38), ("02 00:32", "02 03:00", 148)]
     inv = {r.check: r.violations for r in checks.metrics_invariants(metrics).collect()}
     assert inv["gap"] == 2 and inv["duplicate_window"] == 2 and inv["window_length"] == 0
+
+
+def test_backfill_refuses_a_streaming_sink(spark, scratch):
+    import pytest
+
+    from lakepulse.plans.backfill import append_missing_events
+
+    path = f"{scratch}/sink"
+    spark.createDataFrame([(1,)], "x int").write.parquet(path)
+    import os
+
+    os.makedirs(f"{path}/_spark_metadata")
+    with pytest.raises(RuntimeError, match="streaming sink"):
+        append_missing_events(spark, path, spark.createDataFrame([], "x int"))
