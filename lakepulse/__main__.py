@@ -2,6 +2,7 @@
 
     python -m lakepulse [--ui] list
     python -m lakepulse [--ui] run JOB TABLES_FOLDER [--show N | --out PATH]
+    python -m lakepulse [--ui] run JOB LAYOUT_ROOT --layout [--landing DIR] [...]
     python -m lakepulse [--ui] live LANDING_DIR LAYOUT_ROOT
 
 Session settings (master, shuffle partitions, spark.checkpoint.dir, ...) come from
@@ -20,7 +21,9 @@ def main(argv: list[str] | None = None) -> int:
     sub.add_parser("list", help="list the batch jobs")
     run = sub.add_parser("run", help="run one batch job")
     run.add_argument("job")
-    run.add_argument("tables")
+    run.add_argument("tables", help="folder of <table>.parquet files, or a layout root with --layout")
+    run.add_argument("--layout", action="store_true", help="read the layers of a live deployment's layout")
+    run.add_argument("--landing", help="landing folder of that layout, for the landed-line reports")
     target = run.add_mutually_exclusive_group()
     target.add_argument("--show", type=int, default=20, help="print this many rows")
     target.add_argument("--out", help="write the result as Parquet to this path")
@@ -46,7 +49,12 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "run":
         if args.job not in BATCH_JOBS:
             parser.error(f"unknown job {args.job!r}; see 'lakepulse list'")
-        df = BATCH_JOBS[args.job](spark, args.tables)
+        source = args.tables
+        if args.layout:
+            from .sources.layers import Layout
+
+            source = Layout(args.tables, landing=args.landing)
+        df = BATCH_JOBS[args.job](spark, source)
         if args.out:
             df.write.mode("errorifexists").parquet(args.out)
         else:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import checks, dedup, enrich, quality, windows
 from ..session import fresh_dir
 from ..sources.layers import Layout, write_partitioned
-from .tables import BRONZE, LANDED, METRICS, SILVER, Tables, write_and_read
+from .tables import BRONZE, LANDED, METRICS, SILVER, TableSource, Tables, write_and_read
 
 # Expected-result SQL (DuckDB) for each job, over views named as the stored tables.  Windows are
 # epoch-aligned minutes; percentiles are the exact discrete ones at rank ceil(q * n).
@@ -74,19 +74,19 @@ UNION ALL SELECT 'minute_metrics', count(*) FROM minute_metrics
 """
 
 
-def events_per_minute(spark: SparkSession, root: str) -> DataFrame:
+def events_per_minute(spark: SparkSession, root: TableSource) -> DataFrame:
     """Silver rows per one-minute window, written partitioned by ``window_date``."""
     gold = windows.events_per_minute(Tables(spark, root).silver().select("event_ts"))
     return write_and_read(spark, gold, "gold-events-per-minute", "window_date")
 
 
-def delay_buckets_per_minute(spark: SparkSession, root: str) -> DataFrame:
+def delay_buckets_per_minute(spark: SparkSession, root: TableSource) -> DataFrame:
     """Silver rows per one-minute window and stored delay bucket, partitioned by date."""
     gold = windows.delay_buckets_per_minute(Tables(spark, root).silver().select("event_ts", "delay_bucket"))
     return write_and_read(spark, gold, "gold-delay-buckets", "window_date")
 
 
-def latency_percentiles_per_minute(spark: SparkSession, root: str) -> DataFrame:
+def latency_percentiles_per_minute(spark: SparkSession, root: TableSource) -> DataFrame:
     """Approximate p50/p90/p99 delay per window from one sketch, partitioned by date."""
     gold = windows.latency_percentiles_per_minute(
         Tables(spark, root).silver().select("event_ts", "processing_delay_sec")
@@ -94,14 +94,14 @@ def latency_percentiles_per_minute(spark: SparkSession, root: str) -> DataFrame:
     return write_and_read(spark, gold, "gold-latency-percentiles", "window_date")
 
 
-def exact_delay_percentiles_per_minute(spark: SparkSession, root: str) -> DataFrame:
+def exact_delay_percentiles_per_minute(spark: SparkSession, root: TableSource) -> DataFrame:
     """Exact discrete delay percentiles per window, the yardstick for the approximate ones."""
     return windows.exact_delay_percentiles_per_minute(
         Tables(spark, root).silver().select("event_ts", "processing_delay_sec")
     )
 
 
-def delay_metrics_per_minute(spark: SparkSession, root: str) -> DataFrame:
+def delay_metrics_per_minute(spark: SparkSession, root: TableSource) -> DataFrame:
     """Gold pipeline metrics per window in batch, partitioned by date."""
     gold = windows.pipeline_metrics_per_minute(
         Tables(spark, root).silver().select("event_ts", "processing_delay_sec")
@@ -109,17 +109,17 @@ def delay_metrics_per_minute(spark: SparkSession, root: str) -> DataFrame:
     return write_and_read(spark, gold, "gold-pipeline-metrics", "window_date")
 
 
-def daily_event_counts(spark: SparkSession, root: str) -> DataFrame:
+def daily_event_counts(spark: SparkSession, root: TableSource) -> DataFrame:
     """Silver rows per event date."""
     return windows.daily_event_counts(Tables(spark, root).silver().select("event_date"))
 
 
-def delay_bucket_daily_share(spark: SparkSession, root: str) -> DataFrame:
+def delay_bucket_daily_share(spark: SparkSession, root: TableSource) -> DataFrame:
     """Silver rows per event date and bucket, with the bucket's share of the day."""
     return windows.delay_bucket_daily_share(Tables(spark, root).silver().select("event_date", "delay_bucket"))
 
 
-def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
+def layer_row_counts(spark: SparkSession, root: TableSource) -> DataFrame:
     """Row counts of the four stored layers."""
     t = Tables(spark, root)
     return checks.layer_row_counts({name: t.read(name) for name in (LANDED, BRONZE, SILVER, METRICS)})
@@ -152,7 +152,7 @@ def rebuild_layers(spark: SparkSession, bronze: DataFrame, layout: Layout, run_i
     return paths
 
 
-def cold_replay(spark: SparkSession, root: str) -> DataFrame:
+def cold_replay(spark: SparkSession, root: TableSource) -> DataFrame:
     """Rebuild every layer from Bronze under a new root and return the rebuilt metrics."""
     layout = Layout(fresh_dir(spark, "replay"))
     paths = rebuild_layers(spark, Tables(spark, root).bronze(), layout)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import landing
-from .tables import Tables
+from .tables import TableSource, Tables
 
 LANDED_FILE_AUDIT_SQL = """
 WITH l AS (
@@ -58,17 +58,17 @@ GROUP BY field
 """
 
 
-def raw_parse_keep_corrupt(spark: SparkSession, root: str) -> DataFrame:
+def raw_parse_keep_corrupt(spark: SparkSession, root: TableSource) -> DataFrame:
     return landing.raw_parse_keep_corrupt(Tables(spark, root).landed())
 
 
-def unknown_field_report(spark: SparkSession, root: str) -> DataFrame:
+def unknown_field_report(spark: SparkSession, root: TableSource) -> DataFrame:
     return landing.unknown_field_report(Tables(spark, root).landed())
 
 
-def event_ts_form_report(spark: SparkSession, root: str) -> DataFrame:
+def event_ts_form_report(spark: SparkSession, root: TableSource) -> DataFrame:
     return landing.event_ts_form_report(Tables(spark, root).landed())
 
 
-def landed_file_audit(spark: SparkSession, root: str) -> DataFrame:
+def landed_file_audit(spark: SparkSession, root: TableSource) -> DataFrame:
     return landing.landed_file_audit(Tables(spark, root).landed())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import checks, dedup, enrich, quality, windows
 from ..schemas import METRICS_COLUMNS, SILVER_COLUMNS
-from .tables import Tables
+from .tables import TableSource, Tables
 
 # Columns that legitimately differ between runs: run ids and emission times.
 SILVER_IGNORED = ("_run_id",)
@@ -35,7 +35,7 @@ def layer_equivalence(layer: str, live: DataFrame, replay: DataFrame, ignore: tu
     )
 
 
-def replay_equivalence(spark: SparkSession, root: str) -> DataFrame:
+def replay_equivalence(spark: SparkSession, root: TableSource) -> DataFrame:
     """Compare Silver replayed from Bronze with the stored Silver (ignoring run ids), and
     Gold metrics recomputed from the stored Silver with the stored metrics (ignoring
     emission times)."""

@@ -12,7 +12,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import BRONZE, METRICS, SILVER, Tables
+from .tables import BRONZE, METRICS, SILVER, TableSource, Tables
 
 REPORT_LAYERS = (METRICS, SILVER, BRONZE)
 SAVED_REPORTS = ("pipeline_health_recent", "delay_trend_all", "events_volume_recent")
@@ -23,19 +23,19 @@ def saved_report_sql(name: str) -> str:
     return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()
 
 
-def register_layers(spark: SparkSession, root: str, layers: tuple[str, ...] = REPORT_LAYERS) -> None:
+def register_layers(spark: SparkSession, root: TableSource, layers: tuple[str, ...] = REPORT_LAYERS) -> None:
     t = Tables(spark, root)
     for name in layers:
         t.read(name).createOrReplaceTempView(name)
 
 
-def run_report(spark: SparkSession, root: str, sql: str, args: dict | None = None) -> DataFrame:
+def run_report(spark: SparkSession, root: TableSource, sql: str, args: dict | None = None) -> DataFrame:
     """Run one report (SQL text) with the stored layers registered by name."""
     register_layers(spark, root)
     return spark.sql(sql, args=args or None)
 
 
-def saved_sql_reports(spark: SparkSession, root: str) -> DataFrame:
+def saved_sql_reports(spark: SparkSession, root: TableSource) -> DataFrame:
     """Run every saved report; one summary row per report with the rows it returned."""
     register_layers(spark, root)
     parts = [

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import checks, health
 from ..operators import serving as Q
-from .tables import Tables
+from .tables import TableSource, Tables
 
 # Expected-result SQL (DuckDB) over the view minute_metrics.
 _NEWEST_FIRST = "ORDER BY window_start DESC, computed_at DESC"
@@ -162,90 +162,90 @@ FROM k GROUP BY island
 """
 
 
-def _metrics(spark: SparkSession, root: str) -> DataFrame:
+def _metrics(spark: SparkSession, root: TableSource) -> DataFrame:
     return Tables(spark, root).metrics()
 
 
-def freshness_gap(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def freshness_gap(spark: SparkSession, root: TableSource, as_of=None) -> DataFrame:
     """Seconds since each row's latest event (as_of defaults to the row's window_end)."""
     return health.with_freshness_gap(_metrics(spark, root), as_of)
 
 
-def alert_incidents(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def alert_incidents(spark: SparkSession, root: TableSource, as_of=None) -> DataFrame:
     """Consecutive alerting minutes merged into incidents with length, level and peak p95."""
     return health.alert_incidents(_metrics(spark, root), as_of)
 
 
-def kpi_defaults(spark: SparkSession, root: str) -> DataFrame:
+def kpi_defaults(spark: SparkSession, root: TableSource) -> DataFrame:
     return health.kpi_defaults(_metrics(spark, root))
 
 
-def freshness_status(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def freshness_status(spark: SparkSession, root: TableSource, as_of=None) -> DataFrame:
     return health.freshness_status(_metrics(spark, root), as_of)
 
 
-def latency_status(spark: SparkSession, root: str) -> DataFrame:
+def latency_status(spark: SparkSession, root: TableSource) -> DataFrame:
     return health.latency_status(_metrics(spark, root))
 
 
-def health_alerts(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def health_alerts(spark: SparkSession, root: TableSource, as_of=None) -> DataFrame:
     return health.health_alerts(_metrics(spark, root), as_of)
 
 
-def dashboard_snapshot(spark: SparkSession, root: str, as_of=None, days: float = Q.DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+def dashboard_snapshot(spark: SparkSession, root: TableSource, as_of=None, days: float = Q.DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """One dashboard refresh; returns the KPI card row (trend and recent rows are planned
     from the same table in the same refresh, see :func:`dashboard_refresh`)."""
     return health.dashboard_refresh(_metrics(spark, root), days, as_of).kpi
 
 
-def dashboard_refresh(spark: SparkSession, root: str, as_of=None, days: float = Q.DEFAULT_LOOKBACK_DAYS):
+def dashboard_refresh(spark: SparkSession, root: TableSource, as_of=None, days: float = Q.DEFAULT_LOOKBACK_DAYS):
     return health.dashboard_refresh(_metrics(spark, root), days, as_of)
 
 
-def latest_kpi(spark: SparkSession, root: str) -> DataFrame:
+def latest_kpi(spark: SparkSession, root: TableSource) -> DataFrame:
     return Q.latest_kpi(_metrics(spark, root))
 
 
-def metrics_trend(spark: SparkSession, root: str, days: float = Q.DEFAULT_LOOKBACK_DAYS, as_of=None) -> DataFrame:
+def metrics_trend(spark: SparkSession, root: TableSource, days: float = Q.DEFAULT_LOOKBACK_DAYS, as_of=None) -> DataFrame:
     return Q.metrics_trend(_metrics(spark, root), days, as_of)
 
 
-def recent_metrics(spark: SparkSession, root: str, days: float = Q.DEFAULT_LOOKBACK_DAYS, as_of=None) -> DataFrame:
+def recent_metrics(spark: SparkSession, root: TableSource, days: float = Q.DEFAULT_LOOKBACK_DAYS, as_of=None) -> DataFrame:
     return Q.recent_metrics(_metrics(spark, root), days, as_of)
 
 
-def recent_health(spark: SparkSession, root: str) -> DataFrame:
+def recent_health(spark: SparkSession, root: TableSource) -> DataFrame:
     return Q.recent_health(_metrics(spark, root))
 
 
-def delay_trend(spark: SparkSession, root: str) -> DataFrame:
+def delay_trend(spark: SparkSession, root: TableSource) -> DataFrame:
     return Q.delay_trend(_metrics(spark, root))
 
 
-def events_volume(spark: SparkSession, root: str) -> DataFrame:
+def events_volume(spark: SparkSession, root: TableSource) -> DataFrame:
     return Q.events_volume(_metrics(spark, root))
 
 
-def metrics_preview(spark: SparkSession, root: str) -> DataFrame:
+def metrics_preview(spark: SparkSession, root: TableSource) -> DataFrame:
     return Q.metrics_preview(_metrics(spark, root))
 
 
-def trend_series(spark: SparkSession, root: str, days: float = Q.DEFAULT_LOOKBACK_DAYS, as_of=None) -> DataFrame:
+def trend_series(spark: SparkSession, root: TableSource, days: float = Q.DEFAULT_LOOKBACK_DAYS, as_of=None) -> DataFrame:
     return Q.trend_series(_metrics(spark, root), days, as_of)
 
 
-def metrics_invariants(spark: SparkSession, root: str) -> DataFrame:
+def metrics_invariants(spark: SparkSession, root: TableSource) -> DataFrame:
     return checks.metrics_invariants(_metrics(spark, root))
 
 
-def metrics_gaps(spark: SparkSession, root: str, min_minutes: int = 10) -> DataFrame:
+def metrics_gaps(spark: SparkSession, root: TableSource, min_minutes: int = 10) -> DataFrame:
     return checks.metrics_gaps(_metrics(spark, root), min_minutes)
 
 
-def metrics_duplicate_windows(spark: SparkSession, root: str) -> DataFrame:
+def metrics_duplicate_windows(spark: SparkSession, root: TableSource) -> DataFrame:
     return checks.metrics_duplicate_windows(_metrics(spark, root))
 
 
-def silver_schema_check(spark: SparkSession, root: str) -> DataFrame:
+def silver_schema_check(spark: SparkSession, root: TableSource) -> DataFrame:
     """The stored Silver schema against the 17-column layout (reads metadata only)."""
     return checks.silver_schema_check(spark, Tables(spark, root).silver().schema)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..operators import backfill, checks, dedup, enrich, lateness, quality, serving
 from ..schemas import SILVER_COLUMNS
-from .tables import Tables, write_and_read
+from .tables import TableSource, Tables, write_and_read
 
 # Expected-result SQL (DuckDB).  The valid rows of Bronze by the nine rules; NaN passes price > 0.
 VALID_BRONZE_CTE = """
@@ -152,21 +152,21 @@ SELECT * FROM silver_events WHERE event_date BETWEEN DATE '2025-02-26' AND DATE
 DEFAULT_SLICE = (dt.date(2025, 2, 26), dt.date(2025, 2, 27))
 
 
-def _enriched(spark: SparkSession, root: str) -> DataFrame:
+def _enriched(spark: SparkSession, root: TableSource) -> DataFrame:
     return enrich.enrich_events(Tables(spark, root).bronze())
 
 
-def enrich_events(spark: SparkSession, root: str) -> DataFrame:
+def enrich_events(spark: SparkSession, root: TableSource) -> DataFrame:
     """Every Bronze row with Silver's derived columns, Bronze stamps kept."""
     return _enriched(spark, root)
 
 
-def valid_events(spark: SparkSession, root: str) -> DataFrame:
+def valid_events(spark: SparkSession, root: TableSource) -> DataFrame:
     """Enriched Bronze rows passing all nine rules, not deduplicated."""
     return quality.valid_events(_enriched(spark, root))
 
 
-def quarantine_events(spark: SparkSession, root: str) -> DataFrame:
+def quarantine_events(spark: SparkSession, root: TableSource) -> DataFrame:
     """Enriched Bronze rows failing a rule, with reasons, written partitioned by
     ``ingest_date`` (adaptive execution spreads a hot day over several writer tasks)."""
     bad = quality.quarantine_events(_enriched(spark, root))
@@ -187,13 +187,13 @@ def _reason_counts(enriched: DataFrame, bucket) -> DataFrame:
     return counts.withColumn("share", F.col("rows") / total).where(F.col("reason").isNotNull())
 
 
-def quarantine_reason_counts(spark: SparkSession, root: str) -> DataFrame:
+def quarantine_reason_counts(spark: SparkSession, root: TableSource) -> DataFrame:
     """Quarantined rows per ingest date and reason, with their share of the day's Bronze."""
     counts = _reason_counts(_enriched(spark, root), F.col("ingest_date"))
     return counts.select(F.col("bucket").alias("ingest_date"), "reason", "rows", "share")
 
 
-def quarantine_trend_per_minute(spark: SparkSession, root: str) -> DataFrame:
+def quarantine_trend_per_minute(spark: SparkSession, root: TableSource) -> DataFrame:
     """Quarantined rows per one-minute window of arrival and reason, with their share of the
     Bronze rows that arrived in that minute: the data-quality series beside the Gold
     throughput table."""
@@ -208,23 +208,23 @@ def quarantine_trend_per_minute(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def content_fingerprint(spark: SparkSession, root: str) -> DataFrame:
+def content_fingerprint(spark: SparkSession, root: TableSource) -> DataFrame:
     """The content fingerprint of every valid event."""
     valid = quality.valid_events(_enriched(spark, root))
     return dedup.with_fingerprint(valid).select("event_id", "_ingest_ts", "_source_file", "dedup_comp_key")
 
 
-def dedup_events(spark: SparkSession, root: str) -> DataFrame:
+def dedup_events(spark: SparkSession, root: TableSource) -> DataFrame:
     """One valid row per event id, the earliest arrival: the replay-safe Silver."""
     return dedup.dedup_events(quality.valid_events(_enriched(spark, root)))
 
 
-def dedup_by_content(spark: SparkSession, root: str) -> DataFrame:
+def dedup_by_content(spark: SparkSession, root: TableSource) -> DataFrame:
     """One valid row per content fingerprint, ignoring ids."""
     return dedup.dedup_by_content(quality.valid_events(_enriched(spark, root)))
 
 
-def dedup_id_or_content(spark: SparkSession, root: str) -> DataFrame:
+def dedup_id_or_content(spark: SparkSession, root: TableSource) -> DataFrame:
     """Composite-key dedup: the id, or the fingerprint for rows without one.  The id rule
     is dropped from validation so id-less rows reach the fallback."""
     enriched = _enriched(spark, root)
@@ -232,7 +232,7 @@ def dedup_id_or_content(spark: SparkSession, root: str) -> DataFrame:
     return dedup.dedup_id_or_content(candidates)
 
 
-def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
+def duplicate_report(spark: SparkSession, root: TableSource) -> DataFrame:
     """Event ids delivered more than once: copies, distinct payloads, files, arrival spread.
 
     Most ids arrive once, so repeated ids are found first from the id column alone (a
@@ -254,35 +254,35 @@ def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+def late_arrivals(spark: SparkSession, root: TableSource) -> DataFrame:
     """Per hourly arrival round: valid rows and those each watermark would drop."""
     return lateness.late_arrivals(quality.valid_events(_enriched(spark, root)).select("event_ts", "_ingest_ts"))
 
 
-def watermark_loss_per_minute(spark: SparkSession, root: str) -> DataFrame:
+def watermark_loss_per_minute(spark: SparkSession, root: TableSource) -> DataFrame:
     """Per minute: valid rows and those a live Gold stream would lose to its watermark."""
     valid = quality.valid_events(_enriched(spark, root)).select("event_ts", "_ingest_ts")
     return lateness.watermark_loss_per_minute(valid)
 
 
-def store_delay_profile(spark: SparkSession, root: str) -> DataFrame:
+def store_delay_profile(spark: SparkSession, root: TableSource) -> DataFrame:
     """Per store: clock lead, exact delay percentiles and rows lost to the Gold watermark."""
     return lateness.store_delay_profile(quality.valid_events(_enriched(spark, root)))
 
 
-def silver_date_slice(spark: SparkSession, root: str, start_date=None, end_date=None) -> DataFrame:
+def silver_date_slice(spark: SparkSession, root: TableSource, start_date=None, end_date=None) -> DataFrame:
     """Silver rows of an inclusive event-date range (default 2025-02-26 to 2025-02-27)."""
     start = start_date or DEFAULT_SLICE[0]
     end = end_date or DEFAULT_SLICE[1]
     return serving.date_range_filter(Tables(spark, root).silver(), start, end)
 
 
-def conservation_check(spark: SparkSession, root: str) -> DataFrame:
+def conservation_check(spark: SparkSession, root: TableSource) -> DataFrame:
     """Per ingest date, validation and dedup lose no Bronze row."""
     return checks.conservation_check(_enriched(spark, root), quality.is_valid())
 
 
-def gold_backfill_windows(spark: SparkSession, root: str) -> DataFrame:
+def gold_backfill_windows(spark: SparkSession, root: TableSource) -> DataFrame:
     """Windows whose Gold counts change when missing Bronze events are merged into Silver."""
     t = Tables(spark, root)
     deduped = dedup.dedup_events(quality.valid_events(enrich.enrich_events(t.bronze())))

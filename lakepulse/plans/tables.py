@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ..session import fresh_dir, use_utc
-from ..sources.layers import read_table, write_partitioned
+from ..sources.landed import read_landed_lines
+from ..sources.layers import Layout, read_layer, read_table, write_partitioned
 
 LANDED = "landed_lines"
 BRONZE = "bronze_events"
@@ -16,21 +17,38 @@ SILVER = "silver_events"
 METRICS = "minute_metrics"
 
 
+# What a job reads: a folder of ``<name>.parquet`` tables, or a deployment's Layout.
+TableSource = str | Layout
+
+# Where each table lives in a deployment's Layout.
+LAYOUT_OUTPUTS = {BRONZE: Layout.BRONZE, SILVER: Layout.SILVER, METRICS: Layout.GOLD_METRICS}
+
+
 @dataclass
 class Tables:
-    """The stored layers below ``root``; every access pins the session to UTC."""
+    """The stored layers of a folder of tables (``<root>/<name>.parquet``) or of a live
+    deployment's :class:`Layout` (its sink outputs, and its landing folder for the landed
+    lines).  Every access pins the session to UTC."""
 
     spark: SparkSession
-    root: str
+    root: str | Layout
 
     def __post_init__(self):
         use_utc(self.spark)
 
     def read(self, name: str) -> DataFrame:
+        if isinstance(self.root, Layout):
+            if name == LANDED:
+                return self.landed()
+            return read_layer(self.spark, self.root.output(LAYOUT_OUTPUTS[name]))
         return read_table(self.spark, self.root, name)
 
     def landed(self) -> DataFrame:
-        return self.read(LANDED)
+        if isinstance(self.root, Layout):
+            if not self.root.landing:
+                raise ValueError("this layout names no landing folder")
+            return read_landed_lines(self.spark, self.root.landing)
+        return read_table(self.spark, self.root, LANDED)
 
     def bronze(self) -> DataFrame:
         return self.read(BRONZE)

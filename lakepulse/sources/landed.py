@@ -7,7 +7,7 @@ holding a value of the wrong JSON type gives null for that field only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.times import parse_event_time
@@ -98,3 +98,22 @@ def read_landed_text(spark: SparkSession, landing_dir: str) -> DataFrame:
     return spark.read.format("text").load(landing_dir).select(
         F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line")
     )
+
+
+def read_landed_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The landing folder as a table of lines: ``source_file``, ``line_no`` (1-based, in file
+    order), ``arrived_at`` (the file's modification time) and ``line``.
+
+    Spark reads each file split in order, and splits of one file in increasing partition
+    order, so a per-file row number over ``monotonically_increasing_id`` is the line's
+    position.  The ordering window runs per file; a file is bounded by what one writer wrote."""
+    raw = spark.read.format("text").load(landing_dir).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("_pos"),
+    )
+    order = Window.partitionBy("source_file").orderBy("_pos")
+    return raw.select(
+        "source_file", F.row_number().over(order).cast("int").alias("line_no"), "arrived_at", "line"
+    )

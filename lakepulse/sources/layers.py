@@ -54,6 +54,8 @@ class Layout:
     checkpoint over an old output silently skips batches)."""
 
     root: str
+    # Folder of landed JSON-lines files feeding Bronze, when the layout has one.
+    landing: str | None = None
 
     def output(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/data/{name}"

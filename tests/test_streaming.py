@@ -199,3 +199,33 @@ def test_presplit_spreads_a_hot_key(spark, scratch):
     ops = q.recentProgress[0]["stateOperators"]
     # The first stage keeps at most one row per bucket: the final stage sees at most 8.
     assert len(ops) == 2 and min(o["numRowsUpdated"] for o in ops) <= 8
+
+
+def test_batch_jobs_run_on_a_live_layout(spark, scratch):
+    import os
+
+    from lakepulse.plans import gold, landing, serving, silver
+    from lakepulse.plans.tables import Tables
+
+    folder = f"{scratch}/landing"
+    os.makedirs(folder)
+    lines = [
+        '{"event_id": "%d", "event_ts": "2025-03-05T10:%02d:05Z", "store_id": 101, "sku": "S", "qty": 1, '
+        '"price": 2.5, "channel": "web"}' % (i, i % 60)
+        for i in range(120)
+    ]
+    # Made-up gateway files: the second repeats one event and ends with a cut-off line.
+    with open(f"{folder}/events_1.json", "w") as fh:
+        fh.write("\n".join(lines[:100]) + "\n")
+    with open(f"{folder}/events_2.json", "w") as fh:
+        fh.write("\n".join(lines[100:] + [lines[0], '{"event_id": "x", "ev']) + "\n")
+    layout = Layout(f"{scratch}/live", landing=folder)
+    S.run_end_to_end(spark, folder, layout, landed_as_table=False)
+    counts = {r.layer: r.rows for r in gold.layer_row_counts(spark, layout).collect()}
+    assert counts == {"landed_lines": 122, "bronze_events": 122, "silver_events": 120, "minute_metrics": 57}
+    audit = {r.source_file.rsplit("/", 1)[-1]: r for r in landing.landed_file_audit(spark, layout).collect()}
+    assert audit["events_2.json"].truncated_tail and audit["events_2.json"].records == 21
+    assert not audit["events_1.json"].truncated_tail and audit["events_1.json"].lines == 100
+    assert Tables(spark, layout).landed().where("line_no = 100").count() == 1
+    assert silver.duplicate_report(spark, layout).first().copies == 2
+    assert serving.latest_kpi(spark, layout).count() == 1
