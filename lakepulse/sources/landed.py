@@ -104,16 +104,27 @@ def read_landed_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The landing folder as a table of lines: ``source_file``, ``line_no`` (1-based, in file
     order), ``arrived_at`` (the file's modification time) and ``line``.
 
-    Spark reads each file split in order, and splits of one file in increasing partition
-    order, so a per-file row number over ``monotonically_increasing_id`` is the line's
-    position.  The ordering window runs per file; a file is bounded by what one writer wrote."""
+    Lines are numbered without sorting them.  Each split of a file is read in order by one
+    task, so its rows carry consecutive ``monotonically_increasing_id`` values; a line's
+    number is the count of rows in the file's earlier splits plus its offset in its own
+    split.  Only the per-split counts (one row per split) are ordered, so a huge file is
+    numbered by many tasks."""
     raw = spark.read.format("text").load(landing_dir).select(
         F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("_split"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("value").alias("line"),
         F.monotonically_increasing_id().alias("_pos"),
     )
-    order = Window.partitionBy("source_file").orderBy("_pos")
-    return raw.select(
-        "source_file", F.row_number().over(order).cast("int").alias("line_no"), "arrived_at", "line"
+    splits = raw.groupBy("source_file", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    earlier = Window.partitionBy("source_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "source_file", "_split", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    )
+    numbered = raw.join(offsets, ["source_file", "_split"])
+    return numbered.select(
+        "source_file",
+        (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int").alias("line_no"),
+        "arrived_at",
+        "line",
     )

@@ -229,3 +229,23 @@ def test_batch_jobs_run_on_a_live_layout(spark, scratch):
     assert Tables(spark, layout).landed().where("line_no = 100").count() == 1
     assert silver.duplicate_report(spark, layout).first().copies == 2
     assert serving.latest_kpi(spark, layout).count() == 1
+
+
+def test_line_numbers_follow_file_order_across_splits(spark, scratch):
+    import os
+
+    from lakepulse.sources.landed import read_landed_lines
+
+    folder = f"{scratch}/landing"
+    os.makedirs(folder)
+    # Made-up file of 20,000 numbered lines, read in several splits.
+    with open(f"{folder}/big.json", "w") as fh:
+        fh.write("\n".join('{"event_id": "%d"}' % i for i in range(1, 20001)) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        rows = read_landed_lines(spark, folder).select("line_no", "line").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == 20000
+    assert all(r.line == '{"event_id": "%d"}' % r.line_no for r in rows)
