@@ -173,3 +173,22 @@ def test_backfill_refuses_a_streaming_sink(spark, scratch):
     os.makedirs(f"{path}/_spark_metadata")
     with pytest.raises(RuntimeError, match="streaming sink"):
         append_missing_events(spark, path, spark.createDataFrame([], "x int"))
+
+
+def test_silver_schema_check(spark, sf01):
+    from pyspark.sql import types as T
+
+    from lakepulse.operators import checks
+
+    rows = serving_jobs.silver_schema_check(spark, sf01).collect()
+    assert len(rows) == 17 and all(r.ok for r in rows)
+    stored = Tables(spark, sf01).silver().schema
+    drifted = T.StructType(
+        [f if f.name != "qty" else T.StructField("qty", T.LongType()) for f in stored.fields if f.name != "sku"]
+        + [T.StructField("promo_code", T.StringType())]
+    )
+    got = {r.column_name: (r.expected_type, r.actual_type, r.ok) for r in checks.silver_schema_check(spark, drifted).collect()}
+    assert got["sku"] == ("string", None, False)
+    assert got["qty"] == ("int", "bigint", False)
+    assert got["promo_code"] == (None, "string", False)
+    assert sum(1 for v in got.values() if v[2]) == 15
