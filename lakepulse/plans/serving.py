@@ -145,6 +145,16 @@ UNION ALL SELECT 'p95_below_mean', 'report', p95_below_mean FROM r
 """
 
 
+DASHBOARD_SNAPSHOT_SQL = f"""
+WITH newest AS (SELECT * FROM minute_metrics {_NEWEST_FIRST} LIMIT 1),
+g AS (SELECT *, {_FRESH.format(as_of='(SELECT max(computed_at) FROM minute_metrics)')} AS gap FROM newest)
+SELECT window_start, coalesce(events_valid_count, 0) AS events_per_min,
+       coalesce(avg_processing_delay_sec, 0.0) AS avg_delay_sec,
+       coalesce(CAST(p95_processing_delay_sec AS DOUBLE), 0.0) AS p95_delay_sec,
+       gap AS freshness_gap_sec, {_FRESH_STATUS.format(g='gap')} AS freshness_status, {_LAT_STATUS} AS latency_status
+FROM g
+"""
+
 ALERT_INCIDENTS_SQL = f"""
 WITH a AS (
   SELECT window_start, p95_processing_delay_sec AS p95, fs, ls
