@@ -155,6 +155,23 @@ SELECT window_start, coalesce(events_valid_count, 0) AS events_per_min,
 FROM g
 """
 
+SILVER_SCHEMA_CHECK_SQL = """
+WITH expected(column_name, expected_type, pos) AS (VALUES
+  ('event_id', 'string', 1), ('event_ts', 'timestamp', 2), ('store_id', 'int', 3), ('sku', 'string', 4),
+  ('qty', 'int', 5), ('price', 'double', 6), ('channel', 'string', 7), ('_ingest_ts', 'timestamp', 8),
+  ('_source_file', 'string', 9), ('_run_id', 'string', 10), ('_pipeline_version', 'string', 11),
+  ('event_date', 'date', 12), ('ingest_date', 'date', 13), ('event_hour', 'int', 14),
+  ('processing_delay_sec', 'bigint', 15), ('delay_bucket', 'string', 16), ('dedup_comp_key', 'string', 17)),
+actual AS (
+  SELECT column_name, CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+    WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double' WHEN 'DATE' THEN 'date' WHEN 'BIGINT' THEN 'bigint'
+    ELSE lower(column_type) END AS actual_type
+  FROM (DESCRIBE silver_events))
+SELECT coalesce(e.column_name, a.column_name) AS column_name, e.expected_type, a.actual_type,
+       coalesce(e.expected_type = a.actual_type, false) AS ok
+FROM expected e FULL OUTER JOIN actual a ON e.column_name = a.column_name
+"""
+
 ALERT_INCIDENTS_SQL = f"""
 WITH a AS (
   SELECT window_start, p95_processing_delay_sec AS p95, fs, ls

@@ -30,6 +30,7 @@ CASES = [
     ("metrics_duplicate_windows", serving.metrics_duplicate_windows, serving.METRICS_DUPLICATE_WINDOWS_SQL),
     ("latest_kpi", serving.latest_kpi, serving.LATEST_KPI_SQL),
     ("dashboard_snapshot", serving.dashboard_snapshot, serving.DASHBOARD_SNAPSHOT_SQL),
+    ("silver_schema_check", serving.silver_schema_check, serving.SILVER_SCHEMA_CHECK_SQL),
     ("metrics_trend", serving.metrics_trend, serving.METRICS_TREND_SQL),
     ("recent_metrics", serving.recent_metrics, serving.RECENT_METRICS_SQL),
     ("recent_health", serving.recent_health, serving.RECENT_HEALTH_SQL),
