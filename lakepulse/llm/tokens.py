@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from .textdata import slices
 
 END_ID = 1
-CACHED_WORDS = 200_000
+CACHED_WORDS = 400_000
 ROW_GROUP_BYTES = 16 << 20
 PAGE_ROWS = 2_000
 FILE_SCHEMA = "doc_id long, shard int, offset long, n_tokens long, tokens array<int>"
@@ -32,7 +33,8 @@ class WordTokenizer:
     """Encodes texts word by word, each distinct word once.
 
     This suits tokenizers that drop white space and split at it, so that a word's ids do not
-    depend on its neighbours.  The memory of words is emptied when it holds ``CACHED_WORDS``.
+    depend on its neighbours.  New words are encoded together and told apart by their offsets.  Once it
+    holds ``CACHED_WORDS``, the memory keeps only words that more than one batch has used.
     """
 
     def __init__(self, path: str):
@@ -40,7 +42,32 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[str, np.ndarray] = {}
+        self.words: dict[str, int] = {}
+        self.begins, self.sizes, self.used = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.int32)
+
+    def forget(self) -> None:
+        """Drops the words that a single batch has used."""
+        kept = np.flatnonzero(self.used > 1)
+        if len(kept) > CACHED_WORDS // 2:
+            kept = kept[:0]
+        names = list(self.words)
+        sizes = self.sizes[kept]
+        begins = np.cumsum(sizes) - sizes
+        self.ids = self.ids[np.repeat(self.begins[kept] - begins, sizes) + np.arange(sizes.sum())]
+        self.words = {names[k]: i for i, k in enumerate(kept.tolist())}
+        self.begins, self.sizes, self.used = begins, sizes, np.ones(len(kept), np.int64)
+
+    def learn(self, words: list[str]) -> None:
+        """Adds the ids of words not seen before."""
+        code = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        begins = np.cumsum([0, *map(len, words)])[:-1] + np.arange(len(words))
+        owner = np.searchsorted(begins, np.fromiter((o[0] for o in code.offsets), np.int64, len(code)), "right") - 1
+        sizes, found = np.bincount(owner, minlength=len(words)), np.array(code.ids, np.int32)
+        self.words.update(zip(words, range(len(self.words), len(self.words) + len(words))))
+        self.begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(sizes) - sizes])
+        self.sizes, self.ids = np.concatenate([self.sizes, sizes]), np.concatenate([self.ids, found])
+        self.used = np.concatenate([self.used, np.zeros(len(words), np.int64)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and the number of ids of each text."""
@@ -48,22 +75,25 @@ class WordTokenizer:
         words = split.flatten().dictionary_encode()
         names = words.dictionary.to_pylist()
         if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        new = [w for w in names if w not in self.words]
-        for word, code in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.words[word] = np.array(code.ids, np.int32)
-        codes = [self.words[w] for w in names]
-        sizes = np.array([len(c) for c in codes] + [0], np.int64)
-        table = np.concatenate([*codes, np.zeros(0, np.int32)])
-        begins = np.concatenate([[0], np.cumsum(sizes)])[:-1]
-        index = words.indices.to_numpy()
-        lengths = sizes[index]
+            self.forget()
+        if new := [w for w in names if w not in self.words]:
+            self.learn(new)
+        known = np.fromiter(map(self.words.__getitem__, names), np.int64, len(names))
+        self.used[known] += 1
+        index = known[words.indices.to_numpy()]
+        lengths = self.sizes[index]
         ends = np.cumsum(lengths)
-        ids = table[np.repeat(begins[index] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
+        ids = self.ids[np.repeat(self.begins[index] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
         upto = np.concatenate([[0], ends])[np.cumsum(pc.list_value_length(split).to_numpy())]
         return ids, np.diff(upto, prepend=0)
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per Python worker, kept for its next tasks."""
+    return WordTokenizer(path)
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID, codec: str = "zstd") -> None:
     """Encodes every text and writes the ids below ``path`` in ascending order of ``doc_id``.
 
@@ -74,7 +104,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(n, "doc_id", F.xxhash64("text"))
 
     def encode(batches):
-        words, shard, offset = WordTokenizer(tokenizer), TaskContext.get().partitionId(), 0
+        words, shard, offset = word_tokenizer(tokenizer), TaskContext.get().partitionId(), 0
         for part in slices(batches):
             ids, lengths = words.encode(part["text"])
             ends = np.cumsum(lengths)
