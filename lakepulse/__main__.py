@@ -3,7 +3,8 @@
     python -m lakepulse [--ui] list
     python -m lakepulse [--ui] run JOB TABLES_FOLDER [--show N | --out PATH]
     python -m lakepulse [--ui] run JOB LAYOUT_ROOT --layout [--landing DIR] [...]
-    python -m lakepulse [--ui] live LANDING_DIR LAYOUT_ROOT
+    python -m lakepulse [--ui] sql FILE TABLES_FOLDER [--layout] [--show N]
+    python -m lakepulse [--ui] live LANDING_DIR LAYOUT_ROOT [--every SECONDS] [--files N]
 
 Session settings (master, shuffle partitions, spark.checkpoint.dir, ...) come from
 ``spark-submit`` or the environment, as for any Spark application.
@@ -27,9 +28,16 @@ def main(argv: list[str] | None = None) -> int:
     target = run.add_mutually_exclusive_group()
     target.add_argument("--show", type=int, default=20, help="print this many rows")
     target.add_argument("--out", help="write the result as Parquet to this path")
+    sql = sub.add_parser("sql", help="show the rows of a SQL file over the stored tables")
+    sql.add_argument("file")
+    sql.add_argument("tables", help="as for run")
+    sql.add_argument("--layout", action="store_true", help="as for run")
+    sql.add_argument("--show", type=int, default=100, help="print this many rows")
     live = sub.add_parser("live", help="run every layer stream until one ends")
     live.add_argument("landing")
     live.add_argument("root")
+    live.add_argument("--every", type=int, help="seconds between micro-batches of every layer")
+    live.add_argument("--files", type=int, default=30, help="files that a micro-batch takes from the layer before")
     parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = parser.parse_args(argv)
 
@@ -61,12 +69,25 @@ def main(argv: list[str] | None = None) -> int:
             df.show(args.show, truncate=False)
         return 0
 
+    if args.command == "sql":
+        from .plans.reports import run_sql_file
+        from .sources.layers import Layout
+
+        try:
+            run_sql_file(spark, Layout(args.tables) if args.layout else args.tables, args.file).show(args.show, truncate=False)
+        except FileNotFoundError as missing:
+            print(missing, file=sys.stderr)
+            return 1
+        return 0
+
     from .plans.streams import start_layers
     from .sources.landed import landed_text_stream
     from .sources.layers import Layout
     from .streaming.sinks import await_any
 
-    await_any(start_layers(spark, landed_text_stream(spark, args.landing), Layout(args.root)))
+    trigger = {"processingTime": f"{args.every} seconds"} if args.every else None
+    lines = landed_text_stream(spark, args.landing)
+    await_any(start_layers(spark, lines, Layout(args.root), trigger, trigger, args.files))
     return 0
 
 

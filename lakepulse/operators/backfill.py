@@ -25,12 +25,7 @@ def merged_silver(silver: DataFrame, deduped: DataFrame) -> DataFrame:
 def changed_windows(before: DataFrame, after: DataFrame) -> DataFrame:
     """One-minute windows whose row count differs between two versions of Silver, with
     both counts and the window date whose Gold partitions need a rebuild."""
-
-    def per_minute(df, name):
-        agg = df.groupBy(minute_window(F.col("event_ts")).alias("window")).agg(F.count(F.lit(1)).alias(name))
-        return agg.select(F.col("window.start").alias("window_start"), name)
-
-    joined = per_minute(before, "old_count").join(per_minute(after, "new_count"), "window_start", "full_outer")
+    joined = _per_minute(before, "old_count").join(_per_minute(after, "new_count"), "window_start", "full_outer")
     return (
         joined.fillna(0, ["old_count", "new_count"])
         .where(F.col("old_count") != F.col("new_count"))
@@ -40,19 +35,20 @@ def changed_windows(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def backfill_windows(silver: DataFrame, deduped: DataFrame) -> DataFrame:
     """Windows whose Gold counts change when the missing events are merged into Silver.
+    Agrees with :func:`changed_windows` on (Silver, merged Silver)."""
+    return windows_with(silver, missing_rows(silver, deduped))
+
 
-    The merge only inserts, so the changed windows are exactly those of the added rows:
-    their counts are joined to the stored per-window counts instead of recounting the
-    merged table.  Agrees with :func:`changed_windows` on (Silver, merged Silver)."""
+def _per_minute(df: DataFrame, name: str) -> DataFrame:
+    agg = df.groupBy(minute_window(F.col("event_ts")).alias("window")).agg(F.count(F.lit(1)).alias(name))
+    return agg.select(F.col("window.start").alias("window_start"), name)
 
-    def per_minute(df, name):
-        agg = df.groupBy(minute_window(F.col("event_ts")).alias("window")).agg(F.count(F.lit(1)).alias(name))
-        return agg.select(F.col("window.start").alias("window_start"), name)
 
-    added = per_minute(missing_rows(silver, deduped), "added")
-    old = per_minute(silver, "old_count")
+def windows_with(silver: DataFrame, added: DataFrame) -> DataFrame:
+    """The windows of rows about to be added to Silver, with old and new counts: the stored
+    counts are joined instead of recounting the merged table."""
     return (
-        added.join(old, "window_start", "left")
+        _per_minute(added, "added").join(_per_minute(silver, "old_count"), "window_start", "left")
         .fillna(0, ["old_count"])
         .select(
             "window_start",
@@ -61,3 +57,10 @@ def backfill_windows(silver: DataFrame, deduped: DataFrame) -> DataFrame:
             F.to_date("window_start").alias("window_date"),
         )
     )
+
+
+def stale_dates(silver: DataFrame, gold_events: DataFrame) -> DataFrame:
+    """Window dates on which a Gold events table does not count what Silver holds."""
+    counted = gold_events.groupBy("window_start").agg(F.sum("events_count").alias("counted"))
+    both = _per_minute(silver, "stored").join(counted, "window_start", "full_outer")
+    return both.where(~F.col("stored").eqNullSafe(F.col("counted"))).select(F.to_date("window_start").alias("window_date")).distinct()

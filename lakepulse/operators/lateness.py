@@ -35,7 +35,9 @@ def arrival_rounds(valid: DataFrame) -> DataFrame:
 
 
 def _with_round_cutoff(valid: DataFrame) -> DataFrame:
-    rounds = arrival_rounds(valid).select("round_start", "m_prev2")
+    """Attaches each row's cutoff.  There is one round per hour of arrival (under 9,000 a year,
+    whatever the number of events), so the rounds are broadcast and no event is shuffled."""
+    rounds = F.broadcast(arrival_rounds(valid).select("round_start", "m_prev2"))
     return valid.withColumn("round_start", F.date_trunc("hour", F.col("_ingest_ts"))).join(rounds, "round_start")
 
 

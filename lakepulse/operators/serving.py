@@ -46,8 +46,9 @@ def default_as_of(metrics: DataFrame, column: str = "window_end") -> Column:
     Parquet scan (row-group skipping) and, with ``prune_partitions``, prunes date
     partitions, which a scalar subquery could not.  An empty table gives null, so the
     look-back keeps nothing."""
-    value = metrics.agg(F.max(column)).first()[0]
-    return F.lit(value).cast("timestamp")
+    # As microseconds: a datetime would pass through the driver's own time zone.
+    value = metrics.agg(F.unix_micros(F.max(column))).first()[0]
+    return F.timestamp_micros(F.lit(value).cast("long"))
 
 
 def lookback_filter(

@@ -10,12 +10,14 @@ from ..operators import backfill, dedup, enrich, quality, windows
 from ..schemas import SILVER_COLUMNS
 from ..session import use_utc
 from ..sources.layers import Layout, write_partitioned
+from .tables import write_and_read
 
+# The events table comes last: its counts tell whether the dates of a run were all rebuilt.
 GOLD_BUILDERS = {
-    Layout.GOLD_EVENTS: windows.events_per_minute,
     Layout.GOLD_BUCKETS: windows.delay_buckets_per_minute,
     Layout.GOLD_PERCENTILES: windows.latency_percentiles_per_minute,
     Layout.GOLD_METRICS: windows.pipeline_metrics_per_minute,
+    Layout.GOLD_EVENTS: windows.events_per_minute,
 }
 
 
@@ -36,17 +38,23 @@ def build_gold(spark: SparkSession, layout: Layout) -> None:
         write_partitioned(build(silver), layout.output(name), "window_date", mode="errorifexists")
 
 
+def _missing_events(spark: SparkSession, silver_path: str, bronze: DataFrame) -> DataFrame:
+    """The deduplicated Bronze events whose id the stored Silver lacks, written once below the
+    shared root so that the steps of a backfill agree on them."""
+    stored = spark.read.parquet(silver_path).select(*SILVER_COLUMNS)
+    deduped = dedup.dedup_events(quality.valid_events(enrich.enrich_events(bronze)))
+    return write_and_read(spark, backfill.missing_rows(stored, deduped), "backfill-events", "event_date")
+
+
 def append_missing_events(spark: SparkSession, silver_path: str, bronze: DataFrame) -> DataFrame:
     """Insert into the stored Silver the deduplicated Bronze events whose id it lacks.
 
     Existing files are never rewritten: the new rows are appended, partitioned by their own
     ``event_date``, so only dates receiving rows change.  A rerun finds every id present
-    and adds nothing.  Returns the rows that were added (as read back)."""
+    and adds nothing.  Returns the rows that were added."""
     use_utc(spark)
     refuse_stream_sink(spark, silver_path)
-    stored = spark.read.parquet(silver_path).select(*SILVER_COLUMNS)
-    deduped = dedup.dedup_events(quality.valid_events(enrich.enrich_events(bronze)))
-    added = backfill.missing_rows(stored, deduped)
+    added = _missing_events(spark, silver_path, bronze)
     write_partitioned(added, silver_path, "event_date", mode="append")
     return added
 
@@ -73,16 +81,22 @@ def rebuild_gold_dates(spark: SparkSession, layout: Layout, changed: DataFrame)
 
 
 def backfill_layers(spark: SparkSession, layout: Layout, bronze: DataFrame) -> DataFrame:
-    """Merge missing Bronze events into the layout's Silver, rebuild the changed Gold
-    dates, and return the changed windows with their old and new counts."""
+    """Merge missing Bronze events into the layout's Silver, rebuild the Gold dates that no
+    longer match it, and return the windows this run changed with their old and new counts.
+
+    The dates to rebuild come from comparing Gold with Silver, so a run that stopped after the
+    append is completed by the next one, and a run with nothing to add changes nothing."""
     use_utc(spark)
     silver_path = layout.output(Layout.SILVER)
-    stored = spark.read.parquet(silver_path).select(*SILVER_COLUMNS)
-    deduped = dedup.dedup_events(quality.valid_events(enrich.enrich_events(bronze)))
-    changed_path = f"{layout.root.rstrip('/')}/reports/backfill_windows"
-    # The change list is computed before the append and stored, so it describes this run.
-    backfill.backfill_windows(stored, deduped).write.mode("errorifexists").parquet(changed_path)
-    changed = spark.read.parquet(changed_path)
-    append_missing_events(spark, silver_path, bronze)
-    rebuild_gold_dates(spark, layout, changed)
+    refuse_stream_sink(spark, silver_path)
+    added = _missing_events(spark, silver_path, bronze)
+    stored = spark.read.parquet(silver_path).select("event_ts")
+    changed = write_and_read(spark, backfill.windows_with(stored, added), "backfill-windows", "window_date")
+    write_partitioned(added, silver_path, "event_date", mode="append")
+    gold = spark.read.parquet(layout.output(Layout.GOLD_EVENTS))
+    # Written down first: the rebuild replaces files that this comparison reads.
+    stale = backfill.stale_dates(spark.read.parquet(silver_path), gold).withColumn("day", F.col("window_date"))
+    stale = write_and_read(spark, stale, "backfill-dates", "day")
+    if not stale.isEmpty():
+        rebuild_gold_dates(spark, layout, stale)
     return changed

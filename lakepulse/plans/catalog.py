@@ -61,4 +61,5 @@ BATCH_JOBS: dict[str, Job] = {
     "landed_file_audit": landing.landed_file_audit,
     "replay_equivalence": replay.replay_equivalence,
     "saved_sql_reports": reports.saved_sql_reports,
+    "gold_coverage": reports.run_sql_file,
 }

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import checks, dedup, enrich, quality, windows
+from ..schemas import METRICS_SCHEMA
 from ..session import fresh_dir
 from ..sources.layers import Layout, write_partitioned
-from .tables import BRONZE, LANDED, METRICS, SILVER, TableSource, Tables, write_and_read
+from .tables import BRONZE, LANDED, METRICS, SILVER, TableSource, Tables, read_written, write_and_read
 
 # Expected-result SQL (DuckDB) for each job, over views named as the stored tables.  Windows are
 # epoch-aligned minutes; percentiles are the exact discrete ones at rank ceil(q * n).
@@ -140,7 +141,7 @@ def rebuild_layers(spark: SparkSession, bronze: DataFrame, layout: Layout, run_i
     write_partitioned(
         quality.quarantine_events(enriched), paths[Layout.QUARANTINE], "ingest_date", mode="errorifexists"
     )
-    stored = spark.read.parquet(paths[Layout.SILVER])
+    stored = read_written(spark, paths[Layout.SILVER], silver.schema, "event_date")
     gold = {
         Layout.GOLD_EVENTS: windows.events_per_minute(stored),
         Layout.GOLD_BUCKETS: windows.delay_buckets_per_minute(stored),
@@ -156,4 +157,4 @@ def cold_replay(spark: SparkSession, root: TableSource) -> DataFrame:
     """Rebuild every layer from Bronze under a new root and return the rebuilt metrics."""
     layout = Layout(fresh_dir(spark, "replay"))
     paths = rebuild_layers(spark, Tables(spark, root).bronze(), layout)
-    return spark.read.parquet(paths[Layout.GOLD_METRICS]).select(*windows.METRICS_COLUMNS)
+    return read_written(spark, paths[Layout.GOLD_METRICS], METRICS_SCHEMA, "window_date")

@@ -235,13 +235,10 @@ def dedup_id_or_content(spark: SparkSession, root: TableSource) -> DataFrame:
 def duplicate_report(spark: SparkSession, root: TableSource) -> DataFrame:
     """Event ids delivered more than once: copies, distinct payloads, files, arrival spread.
 
-    Most ids arrive once, so repeated ids are found first from the id column alone (a
-    count per id, reduced within each task, so a hot id costs one partial row per task).
-    Only the rows of those ids carry their payloads into the distinct counts."""
-    bronze = Tables(spark, root).bronze().where(F.col("event_id").isNotNull())
-    repeated = bronze.groupBy("event_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    Equal payloads of one file are counted within each task first, so a hot id sends one row per
+    payload and file, never its events."""
+    rows = Tables(spark, root).bronze().where(F.col("event_id").isNotNull())
     payload = F.struct("event_ts", "store_id", "sku", "qty", "price", "channel")
-    rows = bronze.join(repeated.select("event_id"), "event_id", "left_semi")
     per_delivery = rows.groupBy("event_id", payload.alias("payload"), "_source_file").agg(
         F.count(F.lit(1)).alias("n"), F.min("_ingest_ts").alias("lo"), F.max("_ingest_ts").alias("hi")
     )
@@ -251,7 +248,7 @@ def duplicate_report(spark: SparkSession, root: TableSource) -> DataFrame:
         F.count_distinct("_source_file").alias("files"),
         F.min("lo").alias("first_ingest"),
         F.max("hi").alias("last_ingest"),
-    )
+    ).where("copies >= 2")
 
 
 def late_arrivals(spark: SparkSession, root: TableSource) -> DataFrame:

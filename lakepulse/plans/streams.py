@@ -20,6 +20,7 @@ from ..session import use_utc
 from ..sources.landed import landed_text_stream
 from ..sources.layers import DEFAULT_MAX_FILES_PER_TRIGGER, Layout, layer_stream, stored_schema
 from ..streaming import bronze, gold, silver
+from ..streaming.progress import ProgressLog, observed
 from ..streaming.sinks import (
     BRONZE_TRIGGER,
     LAYER_TRIGGER,
@@ -127,10 +128,10 @@ def run_dedup_stream(
     max_files_per_trigger: int = 1,
     partitions: int | None = None,
     presplit_buckets: int = 0,
-) -> tuple[DataFrame, StreamingQuery]:
-    """Stream valid events staged as one file per arrival round through the watermarked
-    dedup on ``event_id``; returns the kept (event_id, event_ts, _ingest_ts) and the query
-    (its progress counts the rows dropped as late)."""
+) -> tuple[DataFrame, ProgressLog]:
+    """Stream valid events staged in arrival rounds of ``max_files_per_trigger`` files through
+    the watermarked dedup on ``event_id``; returns the kept (event_id, event_ts, _ingest_ts) and
+    the progress of every micro-batch."""
     use_utc(spark)
     schema = stored_schema(spark, valid_path)
     stream = layer_stream(spark, valid_path, schema, max_files_per_trigger)
@@ -139,9 +140,9 @@ def run_dedup_stream(
     )
     name = "dedup_bounded" if bounded else "dedup_unbounded"
     with state_partitions(spark, partitions):
-        q = start_sink(kept, layout, name, trigger=REPLAY_TRIGGER, query_name=name)
-        await_all([q])
-    return read_sink(spark, layout.output(name), kept.schema), q
+        log = ProgressLog([start_sink(observed(kept), layout, name, trigger=REPLAY_TRIGGER, query_name=name)])
+        log.follow()
+    return read_sink(spark, layout.output(name), kept.schema), log
 
 
 def start_layers(

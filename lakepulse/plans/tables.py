@@ -15,13 +15,20 @@ LANDED = "landed_lines"
 BRONZE = "bronze_events"
 SILVER = "silver_events"
 METRICS = "minute_metrics"
+# The same three layers over one stretch of days, as running jobs wrote them from each other.
+LIVE_BRONZE = "live_bronze_events"
+LIVE_SILVER = "live_silver_events"
+LIVE_METRICS = "live_minute_metrics"
 
 
 # What a job reads: a folder of ``<name>.parquet`` tables, or a deployment's Layout.
 TableSource = str | Layout
 
 # Where each table lives in a deployment's Layout.
-LAYOUT_OUTPUTS = {BRONZE: Layout.BRONZE, SILVER: Layout.SILVER, METRICS: Layout.GOLD_METRICS}
+LAYOUT_OUTPUTS = {
+    BRONZE: Layout.BRONZE, SILVER: Layout.SILVER, METRICS: Layout.GOLD_METRICS,
+    LIVE_BRONZE: Layout.BRONZE, LIVE_SILVER: Layout.SILVER, LIVE_METRICS: Layout.GOLD_METRICS,
+}
 
 
 @dataclass
@@ -65,6 +72,10 @@ def write_and_read(spark: SparkSession, df: DataFrame, name: str, partition_colu
     of the written table (schema pinned, so an empty result still reads)."""
     path = fresh_dir(spark, name)
     write_partitioned(df, path, partition_column, mode="errorifexists")
-    schema = df.schema
+    return read_written(spark, path, df.schema, partition_column)
+
+
+def read_written(spark: SparkSession, path: str, schema: StructType, partition_column: str) -> DataFrame:
+    """Reads a partitioned table under a given schema, so one without any row still reads."""
     ordered = [f for f in schema.fields if f.name != partition_column] + [schema[partition_column]]
-    return spark.read.schema(StructType(ordered)).parquet(path).select(*df.columns)
+    return spark.read.schema(StructType(ordered)).parquet(path).select(*schema.fieldNames())

@@ -16,6 +16,8 @@ from ..schemas import RAW_FIELDS, RAW_SCHEMA
 # Every declared field read as its raw JSON text (or null when absent or JSON null).
 _RAW_TEXT_SCHEMA = ", ".join(f"{name} string" for name in RAW_FIELDS)
 _INT_FIELDS = ("store_id", "qty")
+_JSON_OPTIONS = {"allowSingleQuotes": "false"}
+_LINE_END = "~end of line~"
 
 
 def is_blank(line: Column) -> Column:
@@ -24,14 +26,21 @@ def is_blank(line: Column) -> Column:
 
 
 def is_json_object(line: Column) -> Column:
-    """True when the line is one complete JSON object (not null, an array, a scalar,
-    junk, or an object cut short by a half-written file).  Uses the same JSON reader
-    options as field parsing, so a bare NaN number is accepted in both."""
-    return F.from_json(line, "map<string,string>").isNotNull() & F.rtrim(line).endswith("}")
+    """True when the whole line is one JSON object: not null, an array, a scalar, junk, two
+    objects, an object with text after it, or one cut short by a half-written file.
+
+    Spark's reader stops after the first value, so the line is read as the first of two items
+    of an array: only a complete value leaves the second item in its place."""
+    items = F.from_json(F.concat(F.lit("["), line, F.lit(f',"{_LINE_END}"]')), "array<string>", _JSON_OPTIONS)
+    return F.coalesce(
+        (F.size(items) == 2) & (F.get(items, 1) == _LINE_END) & line.rlike(r"^\s*\{"), F.lit(False)
+    )
 
 
-def _price_is_text(line: Column) -> Column:
-    return line.rlike(r'"price"\s*:\s*"')
+def _price_is_text(line: Column, price: Column) -> Column:
+    """A quoted 'NaN' or 'Infinity', which Spark's reader takes for the number."""
+    special = F.isnan(price) | (F.abs(price) == float("inf"))
+    return F.coalesce(special, F.lit(False)) & line.rlike(r'"price"\s*:\s*"')
 
 
 def parse_fields(line: Column) -> list[Column]:
@@ -40,20 +49,16 @@ def parse_fields(line: Column) -> list[Column]:
     Spark's JSON reader applies the declared types: ``store_id`` and ``qty`` take only JSON
     integers within 32-bit range, a non-string value in a text field is kept as its JSON
     text, unknown fields are ignored, and a line that does not parse gives seven nulls.
-    Text after a closing brace is not a complete object either, so the line must end with
-    one.  ``price`` takes JSON numbers only, so a quoted 'NaN' is rejected like any other
-    quoted price.  One JSON parse per line."""
-    parsed = F.from_json(line, RAW_SCHEMA)
-    closed = F.rtrim(line).endswith("}")
+    ``price`` takes JSON numbers only, so a quoted 'NaN' is rejected like any other quoted
+    price."""
+    parsed = F.from_json(line, RAW_SCHEMA, _JSON_OPTIONS)
+    whole = is_json_object(line)
     out = []
     for name in RAW_FIELDS:
         value = parsed.getField(name)
         if name == "price":
-            # Spark's reader accepts a quoted number only for the special values ('NaN',
-            # 'Infinity'); only those need the check that the value was written as text.
-            special = F.isnan(value) | (F.abs(value) == float("inf"))
-            value = F.when(~(special & _price_is_text(line)), value)
-        out.append(F.when(closed, value).alias(name))
+            value = F.when(~_price_is_text(line, value), value)
+        out.append(F.when(whole, value).alias(name))
     return out
 
 
@@ -72,10 +77,10 @@ def corrupt_text(line: Column) -> Column:
     A line is corrupt when it is not one complete JSON object, when ``store_id``, ``qty`` or
     ``price`` is present with a value of the wrong JSON type, or when ``event_ts`` is
     present but does not parse.  Absent fields, JSON nulls and unknown fields are clean."""
-    raw = F.from_json(line, _RAW_TEXT_SCHEMA)
-    typed = F.from_json(line, RAW_SCHEMA)
+    raw = F.from_json(line, _RAW_TEXT_SCHEMA, _JSON_OPTIONS)
+    typed = F.from_json(line, RAW_SCHEMA, _JSON_OPTIONS)
     bad_int = [raw.getField(n).isNotNull() & typed.getField(n).isNull() for n in _INT_FIELDS]
-    bad_price = raw.getField("price").isNotNull() & (typed.getField("price").isNull() | _price_is_text(line))
+    bad_price = raw.getField("price").isNotNull() & (typed.getField("price").isNull() | _price_is_text(line, typed.getField("price")))
     bad_ts = raw.getField("event_ts").isNotNull() & parse_event_time(raw.getField("event_ts")).isNull()
     any_bad = bad_int[0] | bad_int[1] | bad_price | bad_ts
     return F.when(~is_json_object(line) | any_bad, line)

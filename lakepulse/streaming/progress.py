@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 PROGRESS_SCHEMA = (
@@ -12,33 +13,60 @@ PROGRESS_SCHEMA = (
 )
 
 
-def progress_rows(query: StreamingQuery) -> list[tuple]:
-    """One tuple per retained micro-batch of a query (one small record each)."""
-    out = []
-    for p in query.recentProgress:
-        ops = p.get("stateOperators") or []
-        sink = p.get("sink") or {}
-        durations = p.get("durationMs") or {}
-        out.append(
-            (
-                p.get("name") or str(p.get("id")),
-                int(p["batchId"]),
-                p.get("timestamp"),
-                int(p.get("numInputRows") or 0),
-                int(sink.get("numOutputRows", -1)) if sink.get("numOutputRows") is not None else None,
-                sum(int(o.get("numRowsTotal") or 0) for o in ops),
-                sum(int(o.get("numRowsUpdated") or 0) for o in ops),
-                sum(int(o.get("numRowsDroppedByWatermark") or 0) for o in ops),
-                (p.get("eventTime") or {}).get("watermark"),
-                durations.get("triggerExecution"),
-                durations.get("addBatch"),
-            )
-        )
-    return out
+# Name under which a stream observes the rows it hands to its sink.
+WRITTEN = "written"
+
+
+def observed(df: DataFrame) -> DataFrame:
+    """Counts the rows of each micro-batch; file sinks do not report them."""
+    return df.observe(WRITTEN, F.count(F.lit(1)).alias("rows"))
+
+
+class ProgressLog:
+    """Gathers the progress of running queries.
+
+    Spark keeps only a query's latest updates, so a long run must be read while it lasts: call
+    :meth:`read` more often than that many batches pass, or wait with :meth:`follow`."""
+
+    def __init__(self, queries: list[StreamingQuery]):
+        self.queries = queries
+        self.batches: dict[tuple[str, int], tuple] = {}
+
+    def read(self) -> None:
+        for query in self.queries:
+            for p in query.recentProgress:
+                # A batch without data repeats the number of the next one; the fuller one stays.
+                key, row = (str(p["runId"]), int(p["batchId"])), _row(p)
+                if key not in self.batches or (row[3], row[7]) >= (self.batches[key][3], self.batches[key][7]):
+                    self.batches[key] = row
+
+    def follow(self, every_seconds: float = 0.2) -> None:
+        """Reads until every query has ended, re-raising a failure."""
+        for query in self.queries:
+            while not query.awaitTermination(every_seconds):
+                self.read()
+        self.read()
+
+    def frame(self, spark: SparkSession) -> DataFrame:
+        """Rows read and written, state rows, rows dropped as late, watermark and durations of
+        every micro-batch (one small record each)."""
+        return spark.createDataFrame(list(self.batches.values()), PROGRESS_SCHEMA)
+
+
+def _row(p) -> tuple:
+    states, durations = p.get("stateOperators") or [], p.get("durationMs") or {}
+    written = (p.get("observedMetrics") or {}).get(WRITTEN)
+    total = lambda name: sum(int(o.get(name) or 0) for o in states)
+    return (
+        p.get("name") or str(p.get("id")), int(p["batchId"]), p.get("timestamp"), int(p.get("numInputRows") or 0),
+        int(written["rows"]) if written is not None else None,
+        total("numRowsTotal"), total("numRowsUpdated"), total("numRowsDroppedByWatermark"),
+        (p.get("eventTime") or {}).get("watermark"), durations.get("triggerExecution"), durations.get("addBatch"),
+    )
 
 
 def progress_frame(spark: SparkSession, queries: list[StreamingQuery]) -> DataFrame:
-    """Rows read and written, state rows, rows dropped as late, watermark and durations of
-    every retained micro-batch of the given queries."""
-    rows = [r for q in queries for r in progress_rows(q)]
-    return spark.createDataFrame(rows, PROGRESS_SCHEMA)
+    """The micro-batches that Spark still keeps of the given queries."""
+    log = ProgressLog(queries)
+    log.read()
+    return log.frame(spark)

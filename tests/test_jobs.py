@@ -2,15 +2,16 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from lakepulse.operators import serving
-from lakepulse.plans import gold, replay, reports
+from lakepulse.operators import checks, serving
+from lakepulse.plans import backfill, gold, replay, reports
 from lakepulse.plans import serving as serving_jobs
 from lakepulse.plans import silver as silver_jobs
 from lakepulse.plans.tables import Tables
 from lakepulse.schemas import METRICS_COLUMNS
-from lakepulse.sources.layers import Layout
+from lakepulse.sources.layers import Layout, write_partitioned
 
 
 def test_cold_replay_laws(spark, sf01):
@@ -35,15 +36,50 @@ def test_rebuild_writes_every_layer_under_a_new_root(spark, sf01, scratch):
 
 def test_replay_equivalence_of_a_layer_with_itself(spark, sf01):
     m = Tables(spark, sf01).metrics()
-    row = replay.layer_equivalence("m", m, m.withColumn("computed_at", F.current_timestamp()), ("computed_at",)).first()
-    assert (row.lost_rows, row.extra_rows, row.equivalent) == (0, 0, True)
-    row = replay.layer_equivalence("m", m, m.limit(10), ()).first()
-    assert row.lost_rows == m.count() - 10 and row.extra_rows == 0 and not row.equivalent
-
-
-def test_saved_and_parameterised_reports(spark, sf01):
-    summary = {r.report: r.rows for r in reports.saved_sql_reports(spark, sf01).collect()}
-    assert summary == {"pipeline_health_recent": 60, "delay_trend_all": 4327, "events_volume_recent": 60}
+    same = replay.layer_equivalence("m", m, m.withColumn("computed_at", F.current_timestamp()), "window_date", ("computed_at",))
+    assert {(r.lost_rows, r.extra_rows, r.equivalent) for r in same.collect()} == {(0, 0, True)}
+    less = replay.layer_equivalence("m", m, m.limit(10), "window_date", ()).agg(F.sum("lost_rows"), F.sum("extra_rows"))
+    assert tuple(less.first()) == (m.count() - 10, 0)
+
+
+def test_live_layers_against_their_replay(spark, sf01):
+    found = replay.replay_equivalence(spark, sf01).collect()
+    assert {r.layer for r in found} == {"silver", "gold"}
+    assert all(r.live_rows - r.lost_rows == r.replayed_rows - r.extra_rows for r in found)
+    assert sum(r.lost_rows for r in found) < sum(r.live_rows for r in found) / 2
+
+
+def test_replay_of_a_bronze_without_valid_rows(spark, sf01, scratch):
+    Tables(spark, sf01).bronze().where("qty < 0").write.parquet(f"{scratch}/bronze_events.parquet")
+    assert gold.cold_replay(spark, scratch).count() == 0
+
+
+def test_backfill_can_be_repeated_and_completes_a_stopped_run(spark, sf01, scratch):
+    bronze = Tables(spark, sf01).bronze()
+    layouts = [Layout(f"{scratch}/{name}") for name in ("whole", "stopped")]
+    for layout in layouts:
+        write_partitioned(Tables(spark, sf01).silver(), layout.output(Layout.SILVER), "event_date", mode="errorifexists")
+        backfill.build_gold(spark, layout)
+    assert backfill.backfill_layers(spark, layouts[0], bronze).count() > 0
+    assert backfill.backfill_layers(spark, layouts[0], bronze).count() == 0
+    backfill.append_missing_events(spark, layouts[1].output(Layout.SILVER), bronze)  # Gold is left stale
+    backfill.backfill_layers(spark, layouts[1], bronze)
+    for layout in layouts:
+        silver = spark.read.parquet(layout.output(Layout.SILVER))
+        for name, build in backfill.GOLD_BUILDERS.items():
+            want = build(silver).drop("computed_at")
+            assert checks.multiset_diff(want, spark.read.parquet(layout.output(name)).select(*want.columns)).where("left_copies != right_copies").count() == 0
+
+
+def test_saved_and_parameterised_reports(spark, sf01, scratch):
+    rows = reports.saved_sql_reports(spark, sf01).groupBy("report").agg(F.count("*").alias("n"), F.min("row").alias("row")).collect()
+    assert {r.report: r.n for r in rows} == {"pipeline_health_recent": 60, "delay_trend_all": 4327, "events_volume_recent": 60}
+    assert all("window_start" in r.row for r in rows)
+    with open(f"{scratch}/own.sql", "w") as file:
+        file.write("SELECT count(*) AS n FROM silver_events;\n")
+    assert reports.run_sql_file(spark, sf01, f"{scratch}/own.sql").first().n == Tables(spark, sf01).silver().count()
+    with pytest.raises(FileNotFoundError):
+        reports.run_sql_file(spark, sf01, f"{scratch}/none.sql")
     custom = reports.run_report(
         spark, sf01, "SELECT count(*) AS n FROM silver_events WHERE store_id = :store", {"store": 101}
     ).first()

@@ -246,3 +246,47 @@ def test_dedup_keeps_earliest_arrival_then_smallest_fingerprint(spark):
     assert set(picked) == {"x", "", "X"}
     fps = sorted((r.dedup_comp_key, r.sku) for r in valid.where("event_id = 'x' and _source_file != 'f0'").collect())
     assert picked["x"].sku == fps[0][1]
+
+
+@pytest.mark.parametrize("line, event_id, clean", [  # deliberately odd lines, made up for the test
+    ('{"event_id":"a","qty":1} {"event_id":"b"}', None, False),
+    ('{"event_id":"a"} junk}', None, False),
+    ("{'event_id':'a'}", None, False),
+    ('[{"event_id":"a"}]', None, False),
+    ('{"event_id":"a"', None, False),
+    ('{"event_id":"a"}\t', "a", True),
+    ('{"event_id":"a"}\r', "a", True),
+    ('{"event_id":"a","device":{"price":"x"},"price":2.5}', "a", True),
+    ('{"event_id":"a","price":"2.5"}', "a", False),
+    ('{"event_id":"a","price":"NaN"}', "a", False),
+    ('{"event_id":"a","event_ts":"2025-03-05 00:00:00\\n"}', "a", False),
+])
+def test_a_line_is_one_whole_object(spark, line, event_id, clean):
+    from lakepulse.sources.landed import corrupt_text, parse_landed_lines
+
+    table = spark.createDataFrame([(line,)], "line string")
+    assert parse_landed_lines(table).first().event_id == event_id
+    assert table.select(corrupt_text(F.col("line"))).first()[0] == (None if clean else line)
+
+
+def test_small_prices_are_spelled_out(spark):
+    from lakepulse.functions.fingerprint import price_text
+
+    prices = {0.0005: "0.0005", 1.25e-7: "0.000000125", -5e-4: "-0.0005", 5.0: "5.0", 0.001: "0.001", 1.2345e7: "1.2345E7", float("nan"): "NaN"}
+    found = spark.createDataFrame([(p, t) for p, t in prices.items()], "p double, t string").select(price_text(F.col("p")), "t").collect()
+    assert all(a == b for a, b in found)
+
+
+def test_default_clock_ignores_the_zone_of_the_driver(spark, monkeypatch):
+    import time
+
+    from lakepulse.operators.serving import default_as_of
+
+    table = spark.sql("SELECT timestamp '2025-11-02 06:30:00' AS window_end")
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        assert table.select(default_as_of(table) == F.col("window_end")).first()[0]
+    finally:
+        monkeypatch.undo()
+        time.tzset()

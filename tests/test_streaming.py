@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from lakepulse.plans import streams as S
 from lakepulse.sources.layers import Layout
-from lakepulse.streaming.progress import progress_frame
 
 SCRIPT = [
     [("a", "10:00:00"), ("a", "10:00:00")],
@@ -44,8 +43,8 @@ def scripted(spark, scratch):
     return folder
 
 
-def _progress(spark, query):
-    rows = progress_frame(spark, [query]).orderBy("batch_id").collect()
+def _progress(spark, log):
+    rows = log.frame(spark).orderBy("batch_id").collect()
     return sum(r.rows_dropped_late for r in rows), rows[-1].state_rows
 
 
@@ -56,6 +55,21 @@ def test_unbounded_dedup(spark, scripted, scratch):
     assert _progress(spark, q) == (1, 4)
 
 
+def test_progress_outlasts_what_spark_keeps(spark, scratch):
+    key = "spark.sql.streaming.numRecentProgressUpdates"
+    before = spark.conf.get(key)
+    for k in range(12):  # made-up events, one file and so one batch each
+        rows = spark.range(k + 1).selectExpr(f"concat('{k}-', id) AS event_id", f"timestamp '2025-01-01 00:00:00' + make_interval(0,0,0,0,0,{k}) AS event_ts")
+        rows.withColumn("_ingest_ts", F.col("event_ts")).coalesce(1).write.parquet(f"{scratch}/in/round={k:05d}")
+    spark.conf.set(key, "5")
+    try:
+        kept, log = S.run_dedup_stream(spark, f"{scratch}/in", Layout(f"{scratch}/out"), partitions=1)
+    finally:
+        spark.conf.set(key, before)
+    found = log.frame(spark).where("rows_read > 0").agg(F.count("*"), F.sum("rows_read"), F.sum("rows_written")).first()
+    assert tuple(found) == (12, 78, kept.count()) and kept.count() == 78
+
+
 def test_bounded_dedup(spark, scripted, scratch):
     kept, q = S.run_dedup_stream(spark, scripted, Layout(f"{scratch}/out"), bounded=True)
     got = sorted((r.event_id, r.event_ts.strftime("%H:%M:%S")) for r in kept.collect())
@@ -196,7 +210,7 @@ def test_presplit_spreads_a_hot_key(spark, scratch):
     ).repartition(8).write.parquet(folder)
     kept, q = S.run_dedup_stream(spark, folder, Layout(f"{scratch}/out"), bounded=True, presplit_buckets=8)
     assert kept.count() == 1
-    ops = q.recentProgress[0]["stateOperators"]
+    ops = q.queries[0].recentProgress[0]["stateOperators"]
     # The first stage keeps at most one row per bucket: the final stage sees at most 8.
     assert len(ops) == 2 and min(o["numRowsUpdated"] for o in ops) <= 8
 
