@@ -23,8 +23,11 @@ from .textdata import id_share, slices, text_bytes
 FEATURES = 4096
 CENTROIDS = 4
 SAMPLE_TEXTS = 1000
-# A text is rejected below this share of the similarity that 99% of a centroid's texts reach.
-REJECT_SHARE = 0.25
+# A text is rejected below this share of the similarity that 99% of a centroid's texts reach.  Short
+# texts hold few of a centroid's trigrams, so below FULL_BYTES the bound falls with the root of the
+# length, as their similarity does.
+REJECT_SHARE = 0.2
+FULL_BYTES = 1000
 UNDETERMINED = "und"
 
 
@@ -157,6 +160,7 @@ def identify(docs: DataFrame, model: LanguageModel, reject_share: float = REJECT
             best = near.argmax(axis=1) if near.shape[1] else np.zeros(part.num_rows, np.int64)
             score = np.where(known, np.clip(near.max(axis=1, initial=0.0), 0, 1), 0.0)
             floors = model.floors[best] if len(model.floors) else np.zeros(part.num_rows)
+            floors = floors * np.sqrt(np.minimum(text_bytes(part["text"])[2] / FULL_BYTES, 1))
             names = [model.languages[b] if k else UNDETERMINED for b, k in zip(best, known)]
             yield pa.RecordBatch.from_arrays(
                 [*part.columns, pa.array(names, pa.string()), pa.array(score.astype(np.float64)), pa.array(~known | (score < reject_share * floors))],
