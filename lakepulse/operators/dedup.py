@@ -55,6 +55,12 @@ def dedup_by_content(valid: DataFrame) -> DataFrame:
     return keep_first(fp.select(*SILVER_COLUMNS), ["dedup_comp_key"], ["_ingest_ts", "event_id", "_source_file"])
 
 
+def one_copy_of_each(silver: DataFrame) -> DataFrame:
+    """Stored Silver rows without the copies that a repeated run wrote: of the rows equal in
+    ``event_id`` and fingerprint, the earliest ``_ingest_ts`` stays, unchanged."""
+    return keep_first(silver.select(*SILVER_COLUMNS), ["event_id", "dedup_comp_key"], ["_ingest_ts", "_source_file", "_run_id"])
+
+
 def dedup_id_or_content(candidates: DataFrame) -> DataFrame:
     """Batch dedup on the composite identity: ``event_id``, else the fingerprint."""
     fp = candidates if "dedup_comp_key" in candidates.columns else with_fingerprint(candidates)

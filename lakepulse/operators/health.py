@@ -5,15 +5,18 @@ expressions, so they apply to every row and stay in the JVM."""
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ..functions import status as S
 from ..functions.times import elapsed_seconds_clamped
 from . import serving
 
+log = logging.getLogger(__name__)
+
 
 def _as_of_column(as_of) -> Column:
     """``as_of`` as a timestamp column; by default each row's own ``window_end``."""
@@ -83,6 +86,15 @@ def health_alerts(metrics: DataFrame, as_of=None) -> DataFrame:
     )
 
 
+@dataclass
+class LoadedDashboard:
+    """The rows of one refresh; ``kpi`` is None while the metrics table is empty."""
+
+    kpi: Row | None
+    trend: list[Row]
+    recent: list[Row]
+
+
 @dataclass
 class DashboardRefresh:
     """Everything one dashboard refresh loads: the KPI card row, the trend rows of the
@@ -92,6 +104,13 @@ class DashboardRefresh:
     trend: DataFrame
     recent: DataFrame
 
+    def load(self) -> LoadedDashboard:
+        """Runs all three.  The trend is bounded by the minutes of the look-back."""
+        loaded = LoadedDashboard(self.kpi.first(), self.trend.collect(), self.recent.collect())
+        if loaded.kpi is None:
+            log.warning("the metrics table is empty: no window to show yet")
+        return loaded
+
 
 def kpi_snapshot(metrics: DataFrame, as_of=None) -> DataFrame:
     """The newest row's KPIs with freshness and latency status; no row when the table is
@@ -117,14 +136,16 @@ def kpi_snapshot(metrics: DataFrame, as_of=None) -> DataFrame:
     )
 
 
-def dashboard_refresh(metrics: DataFrame, days: float = serving.DEFAULT_LOOKBACK_DAYS, as_of=None) -> DashboardRefresh:
+def dashboard_refresh(
+    metrics: DataFrame, days: float = serving.DEFAULT_LOOKBACK_DAYS, as_of=None, prune_partitions: bool = False
+) -> DashboardRefresh:
     """One refresh: the KPI snapshot, the trend and the recent rows, all from one table.
     The look-back anchor (the greatest ``window_end``) is resolved once for both lists."""
     anchor = serving.default_as_of(metrics)
     return DashboardRefresh(
         kpi=kpi_snapshot(metrics, as_of),
-        trend=serving.metrics_trend(metrics, days, anchor),
-        recent=serving.recent_metrics(metrics, days, anchor),
+        trend=serving.metrics_trend(metrics, days, anchor, prune_partitions),
+        recent=serving.recent_metrics(metrics, days, anchor, prune_partitions=prune_partitions),
     )
 
 

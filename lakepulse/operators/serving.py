@@ -77,10 +77,12 @@ def latest_kpi(metrics: DataFrame) -> DataFrame:
     return metrics.orderBy(*newest_first()).limit(1).select(*KPI_COLUMNS)
 
 
-def metrics_trend(metrics: DataFrame, days: float = DEFAULT_LOOKBACK_DAYS, as_of=None) -> DataFrame:
+def metrics_trend(
+    metrics: DataFrame, days: float = DEFAULT_LOOKBACK_DAYS, as_of=None, prune_partitions: bool = False
+) -> DataFrame:
     """Rows in the look-back, oldest first, for the throughput and latency charts."""
     return (
-        lookback_filter(metrics, days, as_of)
+        lookback_filter(metrics, days, as_of, prune_partitions)
         .orderBy(*oldest_first())
         .select(
             "window_start",
@@ -94,10 +96,11 @@ def metrics_trend(metrics: DataFrame, days: float = DEFAULT_LOOKBACK_DAYS, as_of
 
 
 def recent_metrics(
-    metrics: DataFrame, days: float = DEFAULT_LOOKBACK_DAYS, as_of=None, rows: int = RECENT_ROWS
+    metrics: DataFrame, days: float = DEFAULT_LOOKBACK_DAYS, as_of=None, rows: int = RECENT_ROWS,
+    prune_partitions: bool = False,
 ) -> DataFrame:
     """The newest ``rows`` rows in the look-back, KPI columns, newest first."""
-    return lookback_filter(metrics, days, as_of).orderBy(*newest_first()).limit(rows).select(*KPI_COLUMNS)
+    return lookback_filter(metrics, days, as_of, prune_partitions).orderBy(*newest_first()).limit(rows).select(*KPI_COLUMNS)
 
 
 def recent_health(metrics: DataFrame, rows: int = SAVED_REPORT_ROWS) -> DataFrame:
@@ -142,7 +145,9 @@ def metrics_preview(metrics: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
 TREND_SERIES = ("events_valid_count", "avg_processing_delay_sec", "p95_processing_delay_sec")
 
 
-def trend_series(metrics: DataFrame, days: float = DEFAULT_LOOKBACK_DAYS, as_of=None) -> DataFrame:
+def trend_series(
+    metrics: DataFrame, days: float = DEFAULT_LOOKBACK_DAYS, as_of=None, prune_partitions: bool = False
+) -> DataFrame:
     """The chart series in long form: three rows per look-back row (window_start, series,
     value as a double, nulls kept), ordered by window_start then series."""
     entries = F.array(
@@ -152,7 +157,7 @@ def trend_series(metrics: DataFrame, days: float = DEFAULT_LOOKBACK_DAYS, as_of=
         ]
     )
     return (
-        lookback_filter(metrics, days, as_of)
+        lookback_filter(metrics, days, as_of, prune_partitions)
         .select("window_start", F.inline(entries))
         .orderBy("window_start", "_ord")
         .select("window_start", "series", "value")

@@ -39,6 +39,18 @@ def _by_minute(silver: DataFrame, *extra: str):
     return silver.groupBy(minute_window(F.col("event_ts")).alias("window"), *extra)
 
 
+def daily_sales(sales: DataFrame) -> DataFrame:
+    """Sales, units and revenue per day, store and channel.  A sale with a NaN price counts in
+    sales and units, not in the revenue."""
+    priced = ~F.isnan("price")
+    return sales.groupBy("event_date", "store_id", "channel").agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.sum("qty").alias("units"),
+        F.coalesce(F.sum(F.when(priced, F.col("price") * F.col("qty"))), F.lit(0.0)).alias("revenue"),
+        F.count_if(F.isnan("price")).alias("unpriced_sales"),
+    )
+
+
 def events_per_minute(silver: DataFrame) -> DataFrame:
     """Rows per window, repeats included (Gold does not deduplicate)."""
     agg = _by_minute(silver).agg(F.count(F.lit(1)).alias("events_count"))

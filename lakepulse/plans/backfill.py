@@ -93,10 +93,35 @@ def backfill_layers(spark: SparkSession, layout: Layout, bronze: DataFrame) -> D
     stored = spark.read.parquet(silver_path).select("event_ts")
     changed = write_and_read(spark, backfill.windows_with(stored, added), "backfill-windows", "window_date")
     write_partitioned(added, silver_path, "event_date", mode="append")
-    gold = spark.read.parquet(layout.output(Layout.GOLD_EVENTS))
+    rebuild_stale_gold(spark, layout)
+    return changed
+
+
+def rebuild_stale_gold(spark: SparkSession, layout: Layout) -> None:
+    """Rebuilds the Gold tables for the dates on which they do not count what Silver holds."""
+    stored, gold = (spark.read.parquet(layout.output(name)) for name in (Layout.SILVER, Layout.GOLD_EVENTS))
     # Written down first: the rebuild replaces files that this comparison reads.
-    stale = backfill.stale_dates(spark.read.parquet(silver_path), gold).withColumn("day", F.col("window_date"))
+    stale = backfill.stale_dates(stored, gold).withColumn("day", F.col("window_date"))
     stale = write_and_read(spark, stale, "backfill-dates", "day")
     if not stale.isEmpty():
         rebuild_gold_dates(spark, layout, stale)
-    return changed
+
+
+def repair_silver(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Removes the copies that a run restarted over an old output wrote, corrects Gold, and
+    returns the repaired Silver.
+
+    Copies share their event time and so their ``event_date``; only dates that hold copies are
+    rewritten.  The repaired rows are written below the shared root before they replace the old
+    ones, and Gold is compared with Silver afterwards, so a stopped repair is completed by the next."""
+    use_utc(spark)
+    path = layout.output(Layout.SILVER)
+    refuse_stream_sink(spark, path)
+    stored = spark.read.parquet(path).select(*SILVER_COLUMNS)
+    copies = stored.groupBy("event_date", "event_id", "dedup_comp_key").count().where("count > 1")
+    affected = stored.join(copies.select("event_date").distinct(), "event_date", "left_semi")
+    repaired = write_and_read(spark, dedup.one_copy_of_each(affected), "repaired-silver", "event_date")
+    if not repaired.isEmpty():
+        repaired.hint("rebalance", "event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path)
+    rebuild_stale_gold(spark, layout)
+    return spark.read.parquet(path).select(*SILVER_COLUMNS)

@@ -20,6 +20,7 @@ BATCH_JOBS: dict[str, Job] = {
     "delay_bucket_daily_share": gold.delay_bucket_daily_share,
     "layer_row_counts": gold.layer_row_counts,
     "cold_replay": gold.cold_replay,
+    "daily_sales": gold.daily_sales,
     "enrich_events": silver.enrich_events,
     "valid_events": silver.valid_events,
     "quarantine_events": silver.quarantine_events,
@@ -53,6 +54,7 @@ BATCH_JOBS: dict[str, Job] = {
     "alert_incidents": serving.alert_incidents,
     "metrics_invariants": serving.metrics_invariants,
     "metrics_gaps": serving.metrics_gaps,
+    "throughput_anomalies": serving.throughput_anomalies,
     "metrics_duplicate_windows": serving.metrics_duplicate_windows,
     "silver_schema_check": serving.silver_schema_check,
     "raw_parse_keep_corrupt": landing.raw_parse_keep_corrupt,

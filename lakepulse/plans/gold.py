@@ -61,6 +61,16 @@ DAILY_EVENT_COUNTS_SQL = """
 SELECT event_date, count(*) AS events_count FROM silver_events GROUP BY event_date
 """
 
+# NaN is told by its text: Parquet statistics leave it out, so DuckDB takes isnan to be false.
+DAILY_SALES_SQL = """
+SELECT event_date, store_id, channel, count(*) AS sales, CAST(sum(qty) AS BIGINT) AS units,
+       coalesce(sum(price * qty) FILTER (WHERE price::VARCHAR <> 'nan'), 0.0) AS revenue,
+       count(*) FILTER (WHERE price::VARCHAR = 'nan') AS unpriced_sales
+FROM (SELECT *, row_number() OVER (PARTITION BY event_id, dedup_comp_key ORDER BY _ingest_ts, _source_file, _run_id) AS copy
+      FROM silver_events) s
+WHERE copy = 1 GROUP BY event_date, store_id, channel
+"""
+
 DELAY_BUCKET_DAILY_SHARE_SQL = """
 SELECT event_date, delay_bucket, count(*) AS events_count,
        count(*) / sum(count(*)) OVER (PARTITION BY event_date) AS share
@@ -110,6 +120,13 @@ def delay_metrics_per_minute(spark: SparkSession, root: TableSource) -> DataFram
     return write_and_read(spark, gold, "gold-pipeline-metrics", "window_date")
 
 
+def daily_sales(spark: SparkSession, root: TableSource) -> DataFrame:
+    """Sales, units and revenue per day, store and channel, each event counted once; written
+    partitioned by ``event_date``."""
+    sales = windows.daily_sales(dedup.one_copy_of_each(Tables(spark, root).silver()))
+    return write_and_read(spark, sales, "gold-daily-sales", "event_date")
+
+
 def daily_event_counts(spark: SparkSession, root: TableSource) -> DataFrame:
     """Silver rows per event date."""
     return windows.daily_event_counts(Tables(spark, root).silver().select("event_date"))

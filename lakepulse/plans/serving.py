@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import checks, health
+from ..operators import checks, health, throughput
 from ..operators import serving as Q
+from ..sources.layers import Layout
 from .tables import TableSource, Tables
 
 # Expected-result SQL (DuckDB) over the view minute_metrics.
@@ -20,6 +21,17 @@ _LAT_STATUS = """CASE WHEN p95_processing_delay_sec IS NULL THEN 'Unknown' WHEN
 _ROUND2 = "CAST(round(CAST(CAST(avg_processing_delay_sec AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE)"
 _LOOKBACK = "window_start >= (SELECT max(window_end) FROM minute_metrics) - INTERVAL 1 DAY"
 
+THROUGHPUT_ANOMALIES_SQL = """
+WITH m AS (SELECT to_timestamp((epoch_us(window_start) // 60000000) * 60) AS w,
+                  arg_max(events_valid_count, (computed_at, events_valid_count)) AS n FROM minute_metrics GROUP BY 1),
+every AS (SELECT unnest(generate_series(min(w), max(w), INTERVAL 1 MINUTE)) AS w FROM m),
+f AS (SELECT w, coalesce(n, 0) AS n, row_number() OVER (ORDER BY w) AS i,
+             sum(coalesce(n, 0)) OVER (ORDER BY w ROWS BETWEEN 60 PRECEDING AND 1 PRECEDING) AS before
+      FROM every LEFT JOIN m USING (w))
+SELECT w AS window_start, n AS events, before / 60 AS expected_events, CASE WHEN n * 60 > before * 3 THEN 'spike' ELSE 'drop' END AS kind
+FROM f WHERE i > 60 AND before >= 60 AND (n * 60 > before * 3 OR n * 180 < before)
+"""
+
 FRESHNESS_GAP_SQL = f"""
 SELECT window_start, window_end, latest_event_ts_seen, computed_at, {_FRESH.format(as_of='window_end')} AS freshness_gap_sec
 FROM minute_metrics
@@ -193,6 +205,16 @@ def _metrics(spark: SparkSession, root: TableSource) -> DataFrame:
     return Tables(spark, root).metrics()
 
 
+def _dated(root: TableSource) -> bool:
+    """Whether the metrics lie in date partitions that this library wrote, which a look-back can skip."""
+    return isinstance(root, Layout)
+
+
+def throughput_anomalies(spark: SparkSession, root: TableSource) -> DataFrame:
+    """Minutes with far more or far fewer events than the hour before, silent ones included."""
+    return throughput.throughput_anomalies(_metrics(spark, root))
+
+
 def freshness_gap(spark: SparkSession, root: TableSource, as_of=None) -> DataFrame:
     """Seconds since each row's latest event (as_of defaults to the row's window_end)."""
     return health.with_freshness_gap(_metrics(spark, root), as_of)
@@ -220,13 +242,15 @@ def health_alerts(spark: SparkSession, root: TableSource, as_of=None) -> DataFra
 
 
 def dashboard_snapshot(spark: SparkSession, root: TableSource, as_of=None, days: float = Q.DEFAULT_LOOKBACK_DAYS) -> DataFrame:
-    """One dashboard refresh; returns the KPI card row (trend and recent rows are planned
-    from the same table in the same refresh, see :func:`dashboard_refresh`)."""
-    return health.dashboard_refresh(_metrics(spark, root), days, as_of).kpi
+    """Loads one dashboard refresh (KPI card, trend and recent rows) and returns the KPI card
+    row; an empty table is reported in the log and gives no row."""
+    refresh = dashboard_refresh(spark, root, as_of, days)
+    refresh.load()
+    return refresh.kpi
 
 
 def dashboard_refresh(spark: SparkSession, root: TableSource, as_of=None, days: float = Q.DEFAULT_LOOKBACK_DAYS):
-    return health.dashboard_refresh(_metrics(spark, root), days, as_of)
+    return health.dashboard_refresh(_metrics(spark, root), days, as_of, _dated(root))
 
 
 def latest_kpi(spark: SparkSession, root: TableSource) -> DataFrame:
@@ -234,11 +258,11 @@ def latest_kpi(spark: SparkSession, root: TableSource) -> DataFrame:
 
 
 def metrics_trend(spark: SparkSession, root: TableSource, days: float = Q.DEFAULT_LOOKBACK_DAYS, as_of=None) -> DataFrame:
-    return Q.metrics_trend(_metrics(spark, root), days, as_of)
+    return Q.metrics_trend(_metrics(spark, root), days, as_of, _dated(root))
 
 
 def recent_metrics(spark: SparkSession, root: TableSource, days: float = Q.DEFAULT_LOOKBACK_DAYS, as_of=None) -> DataFrame:
-    return Q.recent_metrics(_metrics(spark, root), days, as_of)
+    return Q.recent_metrics(_metrics(spark, root), days, as_of, prune_partitions=_dated(root))
 
 
 def recent_health(spark: SparkSession, root: TableSource) -> DataFrame:
@@ -258,7 +282,7 @@ def metrics_preview(spark: SparkSession, root: TableSource) -> DataFrame:
 
 
 def trend_series(spark: SparkSession, root: TableSource, days: float = Q.DEFAULT_LOOKBACK_DAYS, as_of=None) -> DataFrame:
-    return Q.trend_series(_metrics(spark, root), days, as_of)
+    return Q.trend_series(_metrics(spark, root), days, as_of, _dated(root))
 
 
 def metrics_invariants(spark: SparkSession, root: TableSource) -> DataFrame:

@@ -28,6 +28,7 @@ CASES = [
     ("metrics_invariants", serving.metrics_invariants, serving.METRICS_INVARIANTS_SQL),
     ("metrics_gaps", serving.metrics_gaps, serving.METRICS_GAPS_SQL),
     ("metrics_duplicate_windows", serving.metrics_duplicate_windows, serving.METRICS_DUPLICATE_WINDOWS_SQL),
+    ("throughput_anomalies", serving.throughput_anomalies, serving.THROUGHPUT_ANOMALIES_SQL),
     ("latest_kpi", serving.latest_kpi, serving.LATEST_KPI_SQL),
     ("dashboard_snapshot", serving.dashboard_snapshot, serving.DASHBOARD_SNAPSHOT_SQL),
     ("silver_schema_check", serving.silver_schema_check, serving.SILVER_SCHEMA_CHECK_SQL),

@@ -99,11 +99,62 @@ def test_dashboard_refresh(spark, sf01):
     assert refresh.recent.count() == 100
 
 
-def test_dashboard_on_an_empty_table_reports_nothing(spark, sf01):
-    empty = Tables(spark, sf01).metrics().limit(0)
+    loaded = refresh.load()
+    assert loaded.kpi == kpi[0] and len(loaded.trend) == refresh.trend.count() and len(loaded.recent) == 100
+
+
+def test_dashboard_on_an_empty_table_says_so(spark, sf01, caplog):
     from lakepulse.operators import health
 
-    assert health.kpi_snapshot(empty).count() == 0
+    loaded = health.dashboard_refresh(Tables(spark, sf01).metrics().limit(0)).load()
+    assert (loaded.kpi, loaded.trend, loaded.recent) == (None, [], [])
+    assert "empty" in caplog.text
+
+
+def test_lookbacks_on_a_layout_skip_old_dates(spark, sf01, scratch, capsys):
+    layout = Layout(f"{scratch}/lake")
+    metrics = Tables(spark, sf01).metrics().where(F.col("window_date") == F.to_date("window_start"))
+    write_partitioned(metrics, layout.output(Layout.GOLD_METRICS), "window_date", mode="errorifexists")
+    for job in (serving_jobs.metrics_trend, serving_jobs.recent_metrics, serving_jobs.trend_series):
+        recent = job(spark, layout)
+        recent.explain("formatted")
+        filters = [line for line in capsys.readouterr().out.splitlines() if "PartitionFilters" in line]
+        assert filters and all("window_date" in f and ">=" in f for f in filters)
+        assert 0 < recent.count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_daily_sales_match_expected_sql(spark, data_dir, folder):
+    from .conftest import duck_for
+
+    key = lambda r: tuple(map(str, r[:3]))
+    found = sorted(map(tuple, gold.daily_sales(spark, f"{data_dir}/{folder}").collect()), key=key)
+    wanted = sorted(duck_for(f"{data_dir}/{folder}").sql(gold.DAILY_SALES_SQL).fetchall(), key=key)
+    assert len(found) == len(wanted) > 0
+    for f, w in zip(found, wanted):
+        assert f[:5] + f[6:] == w[:5] + w[6:] and f[5] == pytest.approx(w[5])
+
+
+def test_repair_removes_copies_and_corrects_gold(spark, sf01, scratch):
+    layout = Layout(f"{scratch}/lake")
+    silver = Tables(spark, sf01).silver()
+    # Made up for the test: one date without any copy, which must keep its files.
+    noon = F.lit("2024-01-01 12:00:00").cast("timestamp")
+    single = silver.limit(1).withColumns({"event_id": F.lit("alone"), "event_ts": noon, "event_date": F.to_date(noon)})
+    write_partitioned(silver.unionByName(single), layout.output(Layout.SILVER), "event_date", mode="errorifexists")
+    backfill.build_gold(spark, layout)
+    files = lambda: {r[0] for r in spark.read.parquet(layout.output(Layout.SILVER)).select(F.input_file_name()).distinct().collect()}
+    before = files()
+    repaired = backfill.repair_silver(spark, layout)
+    pairs = silver.unionByName(single).select("event_id", "dedup_comp_key").distinct().count()
+    assert repaired.count() == repaired.select("event_id", "dedup_comp_key").distinct().count() == pairs
+    assert repaired.exceptAll(silver.unionByName(single).select(*repaired.columns)).count() == 0
+    kept = files()
+    assert {f for f in before if "2024-01-01" in f} <= kept
+    counted = spark.read.parquet(layout.output(Layout.GOLD_EVENTS)).agg(F.sum("events_count")).first()[0]
+    assert counted == pairs
+    backfill.repair_silver(spark, layout)
+    assert files() == kept
 
 
 def test_lookback_with_explicit_clock_and_partition_bound(spark, sf01):
