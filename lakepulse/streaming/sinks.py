@@ -70,7 +70,7 @@ def await_any(queries: list[StreamingQuery]) -> None:
     """Live mode: the job ends when any of its queries ends; the others are stopped."""
     if not queries:
         return
-    spark = queries[0].sparkSession
+    spark = SparkSession.active()
     try:
         spark.streams.awaitAnyTermination()
     finally:

@@ -11,12 +11,14 @@ Every row and landed line in this module is made up for the tests.
 """
 
 import datetime as dt
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakepulse.plans import streams as S
 from lakepulse.sources.layers import Layout
+from lakepulse.streaming.sinks import await_any
 
 SCRIPT = [
     [("a", "10:00:00"), ("a", "10:00:00")],
@@ -180,7 +182,7 @@ def test_landed_text_files_read_by_file(spark, scratch):
     assert landed_text_stream(spark, folder).isStreaming
 
 
-def test_all_layers_start_together_and_stop(spark, scratch):
+def test_all_layers_start_together_and_end_with_any_of_them(spark, scratch):
     landing = f"{scratch}/landing"
     schema = "source_file string, line_no int, arrived_at timestamp, line string"
     spark.createDataFrame([("f1", 1, dt.datetime(2025, 3, 5), '{"event_id": "1"}')], schema).write.parquet(landing)
@@ -189,6 +191,12 @@ def test_all_layers_start_together_and_stop(spark, scratch):
     try:
         assert len(queries) == 7 and all(q.isActive for q in queries)
         queries[0].processAllAvailable()
+        spark.streams.resetTerminated()  # forget the queries of other tests
+        stopper = threading.Timer(1, queries[3].stop)
+        stopper.start()
+        await_any(queries)
+        stopper.join()
+        assert not any(q.isActive for q in queries)
     finally:
         for q in queries:
             q.stop()
