@@ -44,9 +44,11 @@ def index_block(words: np.ndarray, begin: np.ndarray, windows: np.ndarray) -> np
     return elsewhere
 
 
-def factor(words: np.ndarray, begin: np.ndarray, windows: np.ndarray, elsewhere: np.ndarray) -> np.ndarray:
+def factor(words: np.ndarray, ends: np.ndarray, begin: np.ndarray, windows: np.ndarray, elsewhere: np.ndarray) -> np.ndarray:
     """Greedily factors the given runs against their block, all runs side by side.
 
+    ``ends`` holds for every word where its run ends.  A factor ends with its run and with the run
+    it is copied from: what is stored behind either belongs to another text.
     Returns a bit per window of each run, set where the window lies within a long factor.
     """
     bits = np.zeros(len(begin), np.uint32)
@@ -59,9 +61,9 @@ def factor(words: np.ndarray, begin: np.ndarray, windows: np.ndarray, elsewhere:
         run, here, source = active[found], here[found], source[found]
         step = np.ones(len(active), np.int64)
         if len(run):
-            left = windows[run] + WINDOW_WORDS - 1 - cursor[run]
+            left = np.minimum(ends[here] - here, ends[source] - source)
             last = len(words) - 1
-            agree = (words[np.minimum(here[:, None] + reach, last)] == words[np.minimum(source[:, None] + reach, last)]) & (reach < left[:, None]) & (source[:, None] + reach <= last)
+            agree = (words[np.minimum(here[:, None] + reach, last)] == words[np.minimum(source[:, None] + reach, last)]) & (reach < left[:, None])
             length = np.where(agree.all(axis=1), len(reach), np.argmin(agree, axis=1))
             whole = np.maximum(length - WINDOW_WORDS + 1, 0)  # windows within the factor
             bits[run] |= (((np.uint64(1) << whole.astype(np.uint64)) - np.uint64(1)) << cursor[run].astype(np.uint64)).astype(np.uint32)
@@ -109,7 +111,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         elsewhere = index_block(words, begin, windows)
         bits = np.full(len(slots), (1 << 32) - 1, np.uint32)  # a run with several places is one factor
         single = np.flatnonzero(total == 1)
-        bits[single] = factor(words, begin[single], windows[single], elsewhere)
+        bits[single] = factor(words, np.repeat(begin + sizes, sizes), begin[single], windows[single], elsewhere)
         cuts = np.cumsum([len(k.as_buffer()) // 8 for k in sent["keys"]])[:-1]
         return pa.table({
             "bucket": sent["bucket"], "chunk": sent["chunk"], "keys": sent["keys"],

@@ -23,6 +23,14 @@ def texts() -> list[tuple]:
     return [(i, t, "own", 1) for i, t in enumerate(rows)]
 
 
+def few_words() -> list[tuple]:
+    """Invented texts of two words; half of them end with a shared passage, after which others go on."""
+    rng = random.Random(6)
+    words = lambda n: " ".join(rng.choices(["na", "no"], k=n))
+    shared = [words(50) for _ in range(6)]
+    return [(i, f"{words(rng.randint(0, 40))} {rng.choice(shared)} {words(i % 2 * 20)}", "own", 1) for i in range(60)]
+
+
 def spans(marks: list[bool]) -> list[tuple[int, int]]:
     edges = [i for i, (a, b) in enumerate(zip([False, *marks], [*marks, False])) if a != b]
     return list(zip(edges[::2], edges[1::2]))
@@ -47,8 +55,9 @@ def test_bytes_of_earlier_documents_are_removed(spark):
     assert any(s for _, s, _ in expected.values())
 
 
-def test_passages_found_anywhere_else_are_removed(spark):
-    rows = texts()
+@pytest.mark.parametrize("make", [texts, few_words])
+def test_passages_found_anywhere_else_are_removed(spark, make):
+    rows = make()
     words = {doc: [w.decode() for w in (text or "").encode().split()] for doc, text, *_ in rows}
     window = lambda w, i: tuple(w[i: i + WINDOW_WORDS])
     times = Counter(window(w, i) for w in words.values() for i in range(len(w) - WINDOW_WORDS + 1))
