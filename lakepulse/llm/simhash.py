@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
@@ -54,18 +54,20 @@ def simhash(text: str | bytes | None, shingle_words: int = SHINGLE_WORDS) -> int
     return int.from_bytes(np.packbits(votes * 2 > len(hashes), bitorder="little").tobytes(), "little")
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, **more: Column) -> DataFrame:
     """``doc_id, fingerprint`` (the 64 bits as a signed long) of every document.
 
-    Null and wordless texts have fingerprint zero.
+    Null and wordless texts have fingerprint zero.  ``more`` names further columns of longs.
     """
+    names = ["doc_id", *more, "fingerprint"]
 
     def sketch(batches):
         for part in slices(batches):
             prints = [simhash(t, shingle_words) for t in part["text"].cast(pa.binary()).to_pylist()]
-            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(np.array(prints, np.uint64).view(np.int64))], names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*(part[n] for n in names[:-1]), pa.array(np.array(prints, np.uint64).view(np.int64))], names=names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, "doc_id long, fingerprint long")
+    own = [c.alias(n) for n, c in more.items()]
+    return docs.select(F.col("doc_id").cast("long"), *own, "text").mapInArrow(sketch, ", ".join(f"{n} long" for n in names))
 
 
 def link_fingerprints(prints: DataFrame) -> DataFrame:
@@ -86,6 +88,13 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
     return near.join(least, "value").where("fingerprint != b").select(F.col("fingerprint").alias("a"), "b").distinct()
 
 
+def _grouped(prints: DataFrame, first: Column) -> DataFrame:
+    """``fingerprint, group, least`` of every distinct fingerprint; ``least`` is its smallest ``first``."""
+    groups = connected_components(link_fingerprints(prints.select("fingerprint").distinct()))
+    least = prints.groupBy("fingerprint").agg(F.min(first).alias("least"))
+    return least.join(groups, F.col("fingerprint") == F.col("node"), "left").withColumn("group", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id, fingerprint, component_id``: the least document id reachable over links.
 
@@ -94,17 +103,21 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
     group has no other.
     """
     prints = fingerprints(docs, shingle_words).distinct().checkpoint()
-    groups = connected_components(link_fingerprints(prints.select("fingerprint").distinct()))
-    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
-    placed = first.join(groups, F.col("fingerprint") == F.col("node"), "left").withColumn("group", F.coalesce("component", "fingerprint"))
+    placed = _grouped(prints, F.col("doc_id"))
     names = placed.groupBy("group").agg(F.min("least").alias("component_id"))
     named = placed.select("fingerprint", "group").join(names, "group").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """The documents whose id names their group, with their own columns; repeated rows become one."""
-    kept = near_duplicate_groups(docs, shingle_words).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = kept.select(F.col("doc_id").alias("_doc")).distinct()
-    joined = docs.join(kept, docs["doc_id"].cast("long").eqNullSafe(kept["_doc"]), "left_semi")
-    return joined.dropDuplicates(["doc_id"])
+    """One document of every group of near-duplicates, with its own columns.
+
+    The smallest id stays, and of several texts under that id the one with the smallest hash; a
+    null id stays only in a group without any other.  Rows equal in id and text become one.
+    """
+    prints = fingerprints(docs, shingle_words, text_hash=F.xxhash64("text")).distinct().checkpoint()
+    placed = _grouped(prints, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash"))
+    kept = placed.groupBy("group").agg(F.min("least").alias("least")).select(F.col("least.doc_id").alias("_doc"), F.col("least.text_hash").alias("_hash"))
+    hashed = docs.withColumn("_text", F.xxhash64("text"))
+    same = hashed["doc_id"].cast("long").eqNullSafe(kept["_doc"]) & (hashed["_text"] == kept["_hash"])
+    return hashed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text"]).drop("_text")

@@ -62,6 +62,14 @@ def test_copies_share_a_group_and_one_stays(spark):
     assert simhash.near_duplicate_groups(docs(spark, [])).count() == 0
 
 
+def test_different_texts_stay_without_ids_and_under_one_id(spark):
+    rng = random.Random(4)
+    one, two, three, four, five = (sentence(rng, [f"{name}{i}" for i in range(50)], 200) for name in "abcde")
+    rows = [(None, one, "a", "en"), (None, two, "a", "en"), (None, two, "a", "en"), (7, three, "a", "en"), (7, four, "a", "en"), (3, four.upper(), "a", "en"), (7, five, "a", "en"), (None, five, "a", "en")]
+    kept = simhash.keep_one_of_each(docs(spark, rows)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, one), (0, two), (7, three), (3, four.upper()), (7, five)])
+
+
 # --- benchmark passages
 
 
