@@ -93,7 +93,8 @@ def nearest(queries: DataFrame, vectors: DataFrame, count: int = 10, factor: flo
 
     Both sides hold ``vec_id, embedding``; a query is no neighbour of its own id.  Vectors that
     are null, zero or hold a null or non-finite number take no part.  All must have one length.
-    Fewer vectors than ``count`` are all returned; empty tables give no rows.
+    Fewer vectors than ``count`` are all returned; empty tables give no rows.  Repeated rows count
+    once.
     """
     side = lambda df: df.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding")).where(usable(F.col("embedding")))
     queries, vectors = side(queries), side(vectors)
@@ -102,7 +103,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, count: int = 10, factor: flo
     dealt = lambda df, n: F.pmod(F.xxhash64(F.lit("deal"), "vec_id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = queries.withColumn("block", dealt(queries, blocks)).withColumn("shard", every(shards))
-    right = vectors.withColumn("shard", dealt(vectors, shards)).withColumn("block", every(blocks))
+    right = vectors.distinct().withColumn("shard", dealt(vectors, shards)).withColumn("block", every(blocks))
 
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
         ids = held["vec_id"].to_numpy()

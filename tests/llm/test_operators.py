@@ -158,6 +158,8 @@ def test_neighbours_equal_a_full_search(spark):
         away = np.sqrt(np.square(vectors - vectors[query]).sum(axis=1))
         assert found[query] == [i for i in np.lexsort((np.arange(1500), away)) if i != query][:10]
     assert len(found) == 15
+    twice = neighbours.nearest(table.where("vec_id % 100 = 0"), table.unionAll(table), shard_rows=800, block_rows=8)
+    assert {(r.query_id, r["rank"]): r.vec_id for r in twice.collect()} == {(q, k + 1): v for q, ids in found.items() for k, v in enumerate(ids)}
     few = table.where("vec_id < 3")
     assert neighbours.nearest(few, few).count() == 6 and neighbours.nearest(few.limit(0), few).count() == 0
     loose = neighbours.nearest(table.where("vec_id % 100 = 0"), table, factor=3.0).count()
