@@ -3,7 +3,9 @@
 A text becomes a unit vector of TF-IDF weights over hashed letter trigrams.  Every language is
 described by several centroids, found by clustering a sample of its texts, and a text takes the
 language of the centroid with the largest cosine.  Each centroid knows how near its own texts
-lie; a text much further away is rejected.
+lie; a text much further away is rejected, and one somewhat further away if a second language is
+nearly as near.  A text in a language that was not learned resembles all others a little, while an
+odd or short text in a learned one still resembles that one most.
 
 Document frequencies cover all labelled texts.  Only the clustering uses a sample, of about
 ``SAMPLE_TEXTS`` texts per language.
@@ -28,6 +30,9 @@ SAMPLE_TEXTS = 1000
 # length, as their similarity does.
 REJECT_SHARE = 0.2
 FULL_BYTES = 1000
+# Below this share a text is rejected too if a second language reaches RIVAL_SHARE of its similarity.
+DOUBT_SHARE = 0.8
+RIVAL_SHARE = 0.5
 UNDETERMINED = "und"
 
 
@@ -145,12 +150,13 @@ def identify(docs: DataFrame, model: LanguageModel, reject_share: float = REJECT
     """``docs`` with ``lang_pred``, ``score`` (cosine to the nearest centroid) and ``rejected``.
 
     Texts that are null or hold no letter, and all texts under a model that learned nothing,
-    are ``und`` with score 0 and rejected.  Other columns pass through; an own column named
+    are ``und`` with score 0 and rejected.  Under a model of one language distance alone decides.  Other columns pass through; an own column named
     like a result is replaced.  Whole texts are read, whatever their length.
     """
     results = {"lang_pred": "string", "score": "double", "rejected": "boolean"}
     own = [f for f in docs.schema.fields if f.name not in results]
     docs = docs.select(*[f.name for f in own])
+    spoken = np.unique(model.languages, return_inverse=True)[1]
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in own] + [f"{n} {t}" for n, t in results.items()])
 
     def predict(batches):
@@ -161,9 +167,11 @@ def identify(docs: DataFrame, model: LanguageModel, reject_share: float = REJECT
             score = np.where(known, np.clip(near.max(axis=1, initial=0.0), 0, 1), 0.0)
             floors = model.floors[best] if len(model.floors) else np.zeros(part.num_rows)
             floors = floors * np.sqrt(np.minimum(text_bytes(part["text"])[2] / FULL_BYTES, 1))
+            rival = np.where(spoken == spoken[best][:, None], 0, near).max(axis=1) if len(set(model.languages)) > 1 else score
+            far = (score < reject_share * floors) | (score < DOUBT_SHARE * floors) & (rival >= RIVAL_SHARE * score)
             names = [model.languages[b] if k else UNDETERMINED for b, k in zip(best, known)]
             yield pa.RecordBatch.from_arrays(
-                [*part.columns, pa.array(names, pa.string()), pa.array(score.astype(np.float64)), pa.array(~known | (score < reject_share * floors))],
+                [*part.columns, pa.array(names, pa.string()), pa.array(score.astype(np.float64)), pa.array(~known | far)],
                 names=[*part.schema.names, *results],
             )
 

@@ -206,6 +206,18 @@ def test_language_of_unseen_texts(spark):
     assert {r.lang_pred for r in nothing.collect()} == {"und"}
 
 
+def test_texts_in_a_language_not_learned_are_rejected(spark):
+    """Invented languages of the same syllables, each with three that it prefers."""
+    rng = random.Random(10)
+    syllables, names = ["tha", "ing", "was", "que", "los", "dor", "sch", "und", "ein", "kko", "yly", "vuo"], ["xx", "yy", "zz", "new"]
+    weights = {name: [5 if i // 3 == k else 1 for i in range(12)] for k, name in enumerate(names)}
+    make = lambda lang: " ".join("".join(rng.choices(syllables, weights[lang], k=2)) for _ in range(200))
+    model = language.train(docs(spark, [(i, make(lang), "a", lang) for i, lang in enumerate(names[:3] * 40)]))
+    asked = [(i, make(lang), "a", lang) for i, lang in enumerate(names * 15)]
+    found = language.identify(docs(spark, asked), model).collect()
+    assert {(r.lang == "new", r.rejected) for r in found} == {(True, True), (False, False)}
+
+
 def test_quality_of_unseen_texts(spark):
     rng = random.Random(9)
     good = lambda: sentence(rng, ["plain", "words", "here", "and", "there,", "now."], rng.randint(1, 80))
