@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_dir
-from . import decontamination, factoring, language, mixing, neighbours, quality, simhash, suffixes, tokens
+from . import (
+    decontamination, exact, factoring, importance, language, mixing, neighbours, quality, search, simhash, suffixes, tokens,
+)
 
 # Names of tokenizer files below the folder in TOKENIZER_DIR.
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -87,3 +89,25 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of the sources by weight takes from every document."""
     plan = mixing.plan_mix(table(spark, folder, "documents"))
     return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return search.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def equal_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the newest one with the same text, which stays."""
+    path = fresh_dir(spark, "digests")
+    exact.text_digests(table(spark, folder, "documents")).write.parquet(path)
+    digests = spark.read.parquet(path)
+    index = exact.DigestIndex(spark, fresh_dir(spark, "digest-index"))
+    for load in exact.newest_first(digests):
+        index.add(load)
+    found = index.verdicts(digests)
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def benchmark_like(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight, score and rank of every document in a draw of those that resemble the benchmark."""
+    return importance.draw_like_target(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
