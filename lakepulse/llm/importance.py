@@ -142,7 +142,8 @@ def draw_like_target(docs: DataFrame, target: DataFrame, percent: int = PERCENT,
     gains = bucket_gains(bucket_counts(docs), bucket_counts(target))
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))).cast("binary"), 256)
     uniform = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / F.lit(float(1 << 32))
-    scored = weigh(docs, gains).withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(uniform))))
+    # Weights are kept: finding the ranges of an order reads its rows twice.
+    scored = weigh(docs, gains).checkpoint().withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(uniform))))
     able = (F.col("n_words") >= fewest_words).alias("able")
     placed = with_places(scored.select("*", able), F.desc("able"), F.desc("score"), F.asc_nulls_first("doc_id"))
     drawn = percent * placed.where("able").count() // 100
