@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import backfill, dedup, enrich, quality, windows
-from ..schemas import SILVER_COLUMNS
+from ..schemas import SILVER_COLUMNS, SILVER_SCHEMA
 from ..session import use_utc
-from ..sources.layers import Layout, write_partitioned
+from ..sources.dated import DatedLayer, is_dated
+from ..sources.files import exists
+from ..sources.layers import Layout, read_layer, write_partitioned
 from .tables import write_and_read
 
 # The events table comes last: its counts tell whether the dates of a run were all rebuilt.
@@ -25,23 +27,35 @@ def refuse_stream_sink(spark: SparkSession, path: str) -> None:
     """A folder written by a streaming sink is read through its commit log; files a batch
     job adds there are invisible to readers.  Backfill such layers through their stream
     (or into a batch-managed layout) instead."""
-    jvm = spark.sparkContext._jvm
-    log = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_spark_metadata")
-    if log.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(log):
+    if exists(spark, f"{path.rstrip('/')}/_spark_metadata"):
         raise RuntimeError(f"{path} is a streaming sink; batch writes there would be invisible to its readers")
 
 
-def build_gold(spark: SparkSession, layout: Layout) -> None:
-    """Compute the four Gold tables in batch from the layout's Silver."""
-    silver = spark.read.parquet(layout.output(Layout.SILVER))
+def silver_layer(spark: SparkSession, layout: Layout) -> DatedLayer:
+    """The layout's Silver, its dates replaced while readers go on."""
+    refuse_stream_sink(spark, layout.output(Layout.SILVER))
+    return DatedLayer(spark, layout.output(Layout.SILVER), "event_date", SILVER_SCHEMA)
+
+
+def gold_layer(spark: SparkSession, layout: Layout, name: str) -> DatedLayer:
+    """One of the layout's Gold tables, likewise."""
+    refuse_stream_sink(spark, layout.output(name))
+    schema = GOLD_BUILDERS[name](spark.createDataFrame([], SILVER_SCHEMA)).schema
+    return DatedLayer(spark, layout.output(name), "window_date", schema)
+
+
+def store_layers(spark: SparkSession, layout: Layout, silver: DataFrame) -> None:
+    """Writes Silver rows and the four Gold tables computed from them into an empty layout."""
+    layer = silver_layer(spark, layout)
+    layer.replace(silver.select(*SILVER_COLUMNS))
     for name, build in GOLD_BUILDERS.items():
-        write_partitioned(build(silver), layout.output(name), "window_date", mode="errorifexists")
+        gold_layer(spark, layout, name).replace(build(layer.read()))
 
 
 def _missing_events(spark: SparkSession, silver_path: str, bronze: DataFrame) -> DataFrame:
     """The deduplicated Bronze events whose id the stored Silver lacks, written once below the
     shared root so that the steps of a backfill agree on them."""
-    stored = spark.read.parquet(silver_path).select(*SILVER_COLUMNS)
+    stored = read_layer(spark, silver_path).select(*SILVER_COLUMNS)
     deduped = dedup.dedup_events(quality.valid_events(enrich.enrich_events(bronze)))
     return write_and_read(spark, backfill.missing_rows(stored, deduped), "backfill-events", "event_date")
 
@@ -55,7 +69,10 @@ def append_missing_events(spark: SparkSession, silver_path: str, bronze: DataFra
     use_utc(spark)
     refuse_stream_sink(spark, silver_path)
     added = _missing_events(spark, silver_path, bronze)
-    write_partitioned(added, silver_path, "event_date", mode="append")
+    if is_dated(spark, silver_path):
+        DatedLayer(spark, silver_path, "event_date", SILVER_SCHEMA).append(added)
+    else:
+        write_partitioned(added, silver_path, "event_date", mode="append")
     return added
 
 
@@ -63,21 +80,13 @@ def rebuild_gold_dates(spark: SparkSession, layout: Layout, changed: DataFrame)
     """Recompute the four Gold tables for the window dates in ``changed`` only.
 
     Silver is narrowed to those dates with a semi join on its partition column (so only
-    their partitions are scanned), and each Gold table is written with dynamic partition
-    overwrite, which replaces exactly the dates present in the new rows."""
-    for name in GOLD_BUILDERS:
-        refuse_stream_sink(spark, layout.output(name))
+    their partitions are scanned).  Each date is replaced once its new rows are written, and a date
+    that Silver no longer holds is removed."""
     dates = changed.select(F.col("window_date").alias("event_date")).distinct()
-    silver = spark.read.parquet(layout.output(Layout.SILVER)).join(dates, "event_date", "left_semi")
+    silver = silver_layer(spark, layout).read().join(dates, "event_date", "left_semi")
+    names = [f"window_date={r[0]}" for r in dates.collect()]
     for name, build in GOLD_BUILDERS.items():
-        (
-            build(silver)
-            .repartition("window_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("window_date")
-            .parquet(layout.output(name))
-        )
+        gold_layer(spark, layout, name).replace(build(silver), gone=names)
 
 
 def backfill_layers(spark: SparkSession, layout: Layout, bronze: DataFrame) -> DataFrame:
@@ -87,21 +96,19 @@ def backfill_layers(spark: SparkSession, layout: Layout, bronze: DataFrame) -> D
     The dates to rebuild come from comparing Gold with Silver, so a run that stopped after the
     append is completed by the next one, and a run with nothing to add changes nothing."""
     use_utc(spark)
-    silver_path = layout.output(Layout.SILVER)
-    refuse_stream_sink(spark, silver_path)
-    added = _missing_events(spark, silver_path, bronze)
-    stored = spark.read.parquet(silver_path).select("event_ts")
+    silver = silver_layer(spark, layout)
+    added = _missing_events(spark, silver.path, bronze)
+    stored = silver.read().select("event_ts")
     changed = write_and_read(spark, backfill.windows_with(stored, added), "backfill-windows", "window_date")
-    write_partitioned(added, silver_path, "event_date", mode="append")
+    silver.append(added)
     rebuild_stale_gold(spark, layout)
     return changed
 
 
 def rebuild_stale_gold(spark: SparkSession, layout: Layout) -> None:
     """Rebuilds the Gold tables for the dates on which they do not count what Silver holds."""
-    stored, gold = (spark.read.parquet(layout.output(name)) for name in (Layout.SILVER, Layout.GOLD_EVENTS))
-    # Written down first: the rebuild replaces files that this comparison reads.
-    stale = backfill.stale_dates(stored, gold).withColumn("day", F.col("window_date"))
+    gold = gold_layer(spark, layout, Layout.GOLD_EVENTS).read()
+    stale = backfill.stale_dates(silver_layer(spark, layout).read(), gold).withColumn("day", F.col("window_date"))
     stale = write_and_read(spark, stale, "backfill-dates", "day")
     if not stale.isEmpty():
         rebuild_gold_dates(spark, layout, stale)
@@ -112,16 +119,13 @@ def repair_silver(spark: SparkSession, layout: Layout) -> DataFrame:
     returns the repaired Silver.
 
     Copies share their event time and so their ``event_date``; only dates that hold copies are
-    rewritten.  The repaired rows are written below the shared root before they replace the old
-    ones, and Gold is compared with Silver afterwards, so a stopped repair is completed by the next."""
+    rewritten.  Every date is readable at any time, and Gold is compared with Silver afterwards, so a
+    stopped repair is completed by the next."""
     use_utc(spark)
-    path = layout.output(Layout.SILVER)
-    refuse_stream_sink(spark, path)
-    stored = spark.read.parquet(path).select(*SILVER_COLUMNS)
+    layer = silver_layer(spark, layout)
+    stored = layer.read()
     copies = stored.groupBy("event_date", "event_id", "dedup_comp_key").count().where("count > 1")
     affected = stored.join(copies.select("event_date").distinct(), "event_date", "left_semi")
-    repaired = write_and_read(spark, dedup.one_copy_of_each(affected), "repaired-silver", "event_date")
-    if not repaired.isEmpty():
-        repaired.hint("rebalance", "event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path)
+    layer.replace(dedup.one_copy_of_each(affected))
     rebuild_stale_gold(spark, layout)
-    return spark.read.parquet(path).select(*SILVER_COLUMNS)
+    return layer.read()

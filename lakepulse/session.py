@@ -30,7 +30,6 @@ def shared_root(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder (for example on HDFS or S3)")
         root = tempfile.mkdtemp(prefix="lakepulse-")
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 

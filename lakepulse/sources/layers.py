@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .dated import DatedLayer, is_dated
+
 # Rows per output file of a partitioned write; bounds file size without a hot partition
 # ever being written by a single task.
 DEFAULT_ROWS_PER_FILE = 2_000_000
@@ -20,8 +22,9 @@ def read_layer(spark: SparkSession, path: str) -> DataFrame:
     """Read every partition of a stored layer in batch.
 
     The table root is read, never a glob of leaf files: a glob bypasses a streaming sink's
-    commit log and loses the partition column."""
-    return spark.read.parquet(path)
+    commit log and loses the partition column.  A layer whose dates are replaced while readers go
+    on is read through its markers."""
+    return DatedLayer(spark, path).read() if is_dated(spark, path) else spark.read.parquet(path)
 
 
 def write_partitioned(

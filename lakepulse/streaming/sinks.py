@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ..sources.files import exists
 from ..sources.layers import Layout
 
 BRONZE_TRIGGER = {"processingTime": "10 seconds"}
@@ -15,17 +16,11 @@ LAYER_TRIGGER = {"processingTime": "60 seconds"}
 REPLAY_TRIGGER = {"availableNow": True}
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
 def check_pair(spark: SparkSession, layout: Layout, name: str) -> None:
     """Refuse half a pair: an output written by a stream without its checkpoint (a new
     checkpoint would silently skip or repeat batches) or a checkpoint without its output."""
-    has_log = _exists(spark, f"{layout.output(name)}/_spark_metadata")
-    has_checkpoint = _exists(spark, f"{layout.checkpoint(name)}/offsets")
+    has_log = exists(spark, f"{layout.output(name)}/_spark_metadata")
+    has_checkpoint = exists(spark, f"{layout.checkpoint(name)}/offsets")
     if has_log != has_checkpoint:
         raise RuntimeError(
             f"{name}: output and checkpoint must be kept or reset together "

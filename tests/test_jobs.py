@@ -11,7 +11,7 @@ from lakepulse.plans import serving as serving_jobs
 from lakepulse.plans import silver as silver_jobs
 from lakepulse.plans.tables import Tables
 from lakepulse.schemas import METRICS_COLUMNS
-from lakepulse.sources.layers import Layout, write_partitioned
+from lakepulse.sources.layers import Layout, read_layer, write_partitioned
 
 
 def test_cold_replay_laws(spark, sf01):
@@ -58,17 +58,16 @@ def test_backfill_can_be_repeated_and_completes_a_stopped_run(spark, sf01, scrat
     bronze = Tables(spark, sf01).bronze()
     layouts = [Layout(f"{scratch}/{name}") for name in ("whole", "stopped")]
     for layout in layouts:
-        write_partitioned(Tables(spark, sf01).silver(), layout.output(Layout.SILVER), "event_date", mode="errorifexists")
-        backfill.build_gold(spark, layout)
+        backfill.store_layers(spark, layout, Tables(spark, sf01).silver())
     assert backfill.backfill_layers(spark, layouts[0], bronze).count() > 0
     assert backfill.backfill_layers(spark, layouts[0], bronze).count() == 0
     backfill.append_missing_events(spark, layouts[1].output(Layout.SILVER), bronze)  # Gold is left stale
     backfill.backfill_layers(spark, layouts[1], bronze)
     for layout in layouts:
-        silver = spark.read.parquet(layout.output(Layout.SILVER))
+        silver = read_layer(spark, layout.output(Layout.SILVER))
         for name, build in backfill.GOLD_BUILDERS.items():
             want = build(silver).drop("computed_at")
-            assert checks.multiset_diff(want, spark.read.parquet(layout.output(name)).select(*want.columns)).where("left_copies != right_copies").count() == 0
+            assert checks.multiset_diff(want, read_layer(spark, layout.output(name)).select(*want.columns)).where("left_copies != right_copies").count() == 0
 
 
 def test_saved_and_parameterised_reports(spark, sf01, scratch):
@@ -141,9 +140,8 @@ def test_repair_removes_copies_and_corrects_gold(spark, sf01, scratch):
     # Made up for the test: one date without any copy, which must keep its files.
     noon = F.lit("2024-01-01 12:00:00").cast("timestamp")
     single = silver.limit(1).withColumns({"event_id": F.lit("alone"), "event_ts": noon, "event_date": F.to_date(noon)})
-    write_partitioned(silver.unionByName(single), layout.output(Layout.SILVER), "event_date", mode="errorifexists")
-    backfill.build_gold(spark, layout)
-    files = lambda: {r[0] for r in spark.read.parquet(layout.output(Layout.SILVER)).select(F.input_file_name()).distinct().collect()}
+    backfill.store_layers(spark, layout, silver.unionByName(single))
+    files = lambda: {r[0] for r in read_layer(spark, layout.output(Layout.SILVER)).select(F.input_file_name()).distinct().collect()}
     before = files()
     repaired = backfill.repair_silver(spark, layout)
     pairs = silver.unionByName(single).select("event_id", "dedup_comp_key").distinct().count()
@@ -151,7 +149,7 @@ def test_repair_removes_copies_and_corrects_gold(spark, sf01, scratch):
     assert repaired.exceptAll(silver.unionByName(single).select(*repaired.columns)).count() == 0
     kept = files()
     assert {f for f in before if "2024-01-01" in f} <= kept
-    counted = spark.read.parquet(layout.output(Layout.GOLD_EVENTS)).agg(F.sum("events_count")).first()[0]
+    counted = read_layer(spark, layout.output(Layout.GOLD_EVENTS)).agg(F.sum("events_count")).first()[0]
     assert counted == pairs
     backfill.repair_silver(spark, layout)
     assert files() == kept
