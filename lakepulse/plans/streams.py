@@ -50,14 +50,20 @@ def landed_table_stream(spark: SparkSession, landing_dir: str, max_files_per_tri
 
 
 def run_bronze_ingest(
-    spark: SparkSession, landing_dir: str, layout: Layout, landed_as_table: bool = True, trigger: dict | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    layout: Layout,
+    landed_as_table: bool = True,
+    trigger: dict | None = None,
+    extra: StructType | None = None,
 ) -> DataFrame:
-    """Ingest everything landed so far into Bronze and return the Bronze table."""
+    """Ingest everything landed so far into Bronze and return the Bronze table, ``extra`` fields
+    included; they are null in rows of earlier runs that did not read them."""
     use_utc(spark)
     lines = landed_table_stream(spark, landing_dir) if landed_as_table else landed_text_stream(spark, landing_dir)
-    q = bronze.start_bronze_ingest(lines, layout, trigger or REPLAY_TRIGGER)
+    q = bronze.start_bronze_ingest(lines, layout, trigger or REPLAY_TRIGGER, extra)
     await_all([q])
-    return read_sink(spark, layout.output(Layout.BRONZE), BRONZE_SCHEMA)
+    return read_sink(spark, layout.output(Layout.BRONZE), StructType(BRONZE_SCHEMA.fields + (extra.fields if extra else [])))
 
 
 def run_silver(

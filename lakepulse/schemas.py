@@ -45,6 +45,14 @@ BRONZE_SCHEMA = T.StructType(
         T.StructField("_source_file", T.StringType()),
     ]
 )
+# Fields that gateways have begun to send, and Bronze with them.
+NEW_FIELDS = T.StructType(
+    [
+        T.StructField("promo_code", T.StringType()),
+        T.StructField("device", T.StructType([T.StructField("os", T.StringType()), T.StructField("build", T.IntegerType())])),
+    ]
+)
+WIDE_BRONZE_SCHEMA = T.StructType(BRONZE_SCHEMA.fields + NEW_FIELDS.fields)
 BRONZE_COLUMNS = tuple(f.name for f in BRONZE_SCHEMA.fields)
 
 # Columns the Silver job derives, after the nine Bronze columns.

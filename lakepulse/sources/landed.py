@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.times import parse_event_time
 from ..schemas import RAW_FIELDS, RAW_SCHEMA
@@ -43,18 +44,20 @@ def _price_is_text(line: Column, price: Column) -> Column:
     return F.coalesce(special, F.lit(False)) & line.rlike(r'"price"\s*:\s*"')
 
 
-def parse_fields(line: Column) -> list[Column]:
+def parse_fields(line: Column, extra: StructType | None = None) -> list[Column]:
     """The seven typed fields of a landed line, ``event_ts`` still as text.
 
     Spark's JSON reader applies the declared types: ``store_id`` and ``qty`` take only JSON
     integers within 32-bit range, a non-string value in a text field is kept as its JSON
     text, unknown fields are ignored, and a line that does not parse gives seven nulls.
     ``price`` takes JSON numbers only, so a quoted 'NaN' is rejected like any other quoted
-    price."""
-    parsed = F.from_json(line, RAW_SCHEMA, _JSON_OPTIONS)
+    price.  ``extra`` names further fields to read by the same rules; a nested field is null unless
+    the line holds an object there."""
+    schema = StructType(RAW_SCHEMA.fields + (extra.fields if extra else []))
+    parsed = F.from_json(line, schema, _JSON_OPTIONS)
     whole = is_json_object(line)
     out = []
-    for name in RAW_FIELDS:
+    for name in schema.fieldNames():
         value = parsed.getField(name)
         if name == "price":
             value = F.when(~_price_is_text(line, value), value)
@@ -62,11 +65,13 @@ def parse_fields(line: Column) -> list[Column]:
     return out
 
 
-def parse_landed_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_landed_lines(
+    lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = (), extra: StructType | None = None
+) -> DataFrame:
     """Parse landed lines into raw events: the kept columns, then the seven fields with
-    ``event_ts`` typed.  Blank lines give no row."""
+    ``event_ts`` typed, then the ``extra`` ones.  Blank lines give no row."""
     line = F.col(line_col)
-    fields = parse_fields(line)
+    fields = parse_fields(line, extra)
     parsed = lines.where(~is_blank(line)).select(*[F.col(c) for c in keep], *fields)
     return parsed.withColumn("event_ts", parse_event_time(F.col("event_ts")))
 

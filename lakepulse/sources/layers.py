@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from .dated import DatedLayer, is_dated
 
@@ -27,6 +29,14 @@ def read_layer(spark: SparkSession, path: str) -> DataFrame:
     return DatedLayer(spark, path).read() if is_dated(spark, path) else spark.read.parquet(path)
 
 
+def read_widened(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+    """One table from folders written under older and newer layouts, repeats included.
+
+    Fields of ``schema`` that a file lacks, nested ones too, are null in its rows.  Each folder is read
+    by itself, so the commit log of a streaming sink among them stays in force."""
+    return reduce(DataFrame.unionAll, [spark.read.schema(schema).parquet(path) for path in paths])
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
