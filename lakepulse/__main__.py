@@ -83,13 +83,20 @@ def main(argv: list[str] | None = None) -> int:
     from .plans.streams import start_layers
     from .sources.landed import landed_text_stream
     from .sources.layers import Layout
+    from .streaming.progress import ProgressLog
     from .streaming.sinks import await_any
 
     trigger = {"processingTime": f"{args.every} seconds"} if args.every else None
     lines = landed_text_stream(spark, args.landing)
-    await_any(start_layers(spark, lines, Layout(args.root), trigger, trigger, args.files))
+    with ProgressLog(spark, _report_batch):
+        await_any(start_layers(spark, lines, Layout(args.root), trigger, trigger, args.files))
     return 0
 
 
+def _report_batch(batch: dict) -> None:
+    """One line for every micro-batch of the live job."""
+    print("{query} batch {batch_id}: {rows_read} read, {rows_written} written, {rows_dropped_late} late, {trigger_ms} ms".format(**batch), flush=True)
+
+
 if __name__ == "__main__":
     sys.exit(main())

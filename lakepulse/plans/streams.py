@@ -20,7 +20,7 @@ from ..session import use_utc
 from ..sources.landed import landed_text_stream
 from ..sources.layers import DEFAULT_MAX_FILES_PER_TRIGGER, Layout, layer_stream, stored_schema
 from ..streaming import bronze, gold, silver
-from ..streaming.progress import ProgressLog, observed
+from ..streaming.progress import ProgressLog
 from ..streaming.sinks import (
     BRONZE_TRIGGER,
     LAYER_TRIGGER,
@@ -145,9 +145,8 @@ def run_dedup_stream(
         "event_id", "event_ts", "_ingest_ts"
     )
     name = "dedup_bounded" if bounded else "dedup_unbounded"
-    with state_partitions(spark, partitions):
-        log = ProgressLog([start_sink(observed(kept), layout, name, trigger=REPLAY_TRIGGER, query_name=name)])
-        log.follow()
+    with state_partitions(spark, partitions), ProgressLog(spark) as log:
+        log.follow([start_sink(kept, layout, name, trigger=REPLAY_TRIGGER, query_name=name)])
     return read_sink(spark, layout.output(name), kept.schema), log
 
 
@@ -157,7 +156,7 @@ def start_layers(
     layout: Layout,
     bronze_trigger: dict | None = None,
     layer_trigger: dict | None = None,
-    max_files_per_trigger: int = DEFAULT_MAX_FILES_PER_TRIGGER,
+    max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
 ) -> list[StreamingQuery]:
     """Start every layer at once for a live deployment: one Bronze, two Silver and four
     Gold queries, each with its own checkpoint under ``layout``.  Downstream layers use the
@@ -169,6 +168,6 @@ def start_layers(
     bronze_streams = [layer_stream(spark, b, BRONZE_SCHEMA, max_files_per_trigger) for _ in range(2)]
     queries += silver.start_silver(bronze_streams[0], bronze_streams[1], layout, layer_trigger or LAYER_TRIGGER)
     s = layout.output(Layout.SILVER)
-    silver_streams = {t: layer_stream(spark, s, SILVER_SCHEMA, max_files_per_trigger) for t in gold.GOLD_TABLES}
+    silver_streams = {t: layer_stream(spark, s, SILVER_SCHEMA, max_files_per_trigger, "event_date") for t in gold.GOLD_TABLES}
     queries += gold.start_gold(silver_streams, layout, layer_trigger or LAYER_TRIGGER)
     return queries

@@ -107,13 +107,16 @@ def layer_stream(
     path: str,
     schema=None,
     max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
+    partition_column: str | None = None,
 ) -> DataFrame:
     """Tail a stored layer as a stream of its new files.
 
     With no schema, the schema is taken once from the stored layer (so the stream refuses
-    to start while the layer is empty); partition columns come from the folder names."""
+    to start while the layer is empty); partition columns come from the folder names.  With a given
+    schema, name the layer's ``partition_column``: Spark reads it last, whatever its place."""
     schema = schema or stored_schema(spark, path)
-    reader = spark.readStream.schema(schema)
+    names = schema.fieldNames()
+    reader = spark.readStream.schema(StructType(sorted(schema.fields, key=lambda f: f.name == partition_column)))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(path).select(*names)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..sources.files import exists
 from ..sources.layers import Layout
+from .progress import observed
 
 BRONZE_TRIGGER = {"processingTime": "10 seconds"}
 LAYER_TRIGGER = {"processingTime": "60 seconds"}
@@ -37,10 +38,11 @@ def start_sink(
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Append ``df`` to ``layout.output(name)`` with checkpoint ``layout.checkpoint(name)``,
-    after checking that the two exist together or not at all."""
+    after checking that the two exist together or not at all.  The rows of every micro-batch are
+    counted for its progress report."""
     check_pair(df.sparkSession, layout, name)
     writer = (
-        df.writeStream.format("parquet")
+        observed(df).writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", layout.checkpoint(name))
         .trigger(**(trigger or LAYER_TRIGGER))
@@ -74,6 +76,13 @@ def await_any(queries: list[StreamingQuery]) -> None:
                 q.stop()
 
 
+def catch_up(queries: list[StreamingQuery]) -> None:
+    """Waits until running queries, given in the order of their layers, have taken in what has landed
+    and closed the windows that it completes."""
+    for q in queries:
+        q.processAllAvailable()
+
+
 @contextmanager
 def state_partitions(spark: SparkSession, partitions: int | None):
     """Run with ``partitions`` shuffle (and so state-store) partitions.

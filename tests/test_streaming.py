@@ -12,13 +12,16 @@ Every row and landed line in this module is made up for the tests.
 
 import datetime as dt
 import threading
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakepulse.plans import streams as S
 from lakepulse.sources.layers import Layout
-from lakepulse.streaming.sinks import await_any
+from lakepulse.streaming.gold import gold_frames
+from lakepulse.streaming.progress import ProgressLog, query_totals
+from lakepulse.streaming.sinks import await_any, catch_up
 
 SCRIPT = [
     [("a", "10:00:00"), ("a", "10:00:00")],
@@ -46,7 +49,7 @@ def scripted(spark, scratch):
 
 
 def _progress(spark, log):
-    rows = log.frame(spark).orderBy("batch_id").collect()
+    rows = log.frame().orderBy("batch_id").collect()
     return sum(r.rows_dropped_late for r in rows), rows[-1].state_rows
 
 
@@ -68,10 +71,21 @@ def test_progress_outlasts_what_spark_keeps(spark, scratch):
         kept, log = S.run_dedup_stream(spark, f"{scratch}/in", Layout(f"{scratch}/out"), partitions=1)
     finally:
         spark.conf.set(key, before)
-    found = log.frame(spark).where("rows_read > 0").agg(F.count("*"), F.sum("rows_read"), F.sum("rows_written")).first()
+    found = log.frame().where("rows_read > 0").agg(F.count("*"), F.sum("rows_read"), F.sum("rows_written")).first()
     assert tuple(found) == (12, 78, kept.count()) and kept.count() == 78
 
 
+def test_a_batch_without_news_is_an_error(spark):
+    log = ProgressLog(spark)
+    progress = lambda batch: SimpleNamespace(progress={"runId": "r", "name": "q", "batchId": batch, "numInputRows": 1})
+    for batch in (3, 4, 6):  # made-up news of a query that was restarted at its fourth batch
+        log.onQueryProgress(progress(batch))
+    with pytest.raises(RuntimeError, match=r"batches \[5\]"):
+        log.frame()
+    log.onQueryProgress(progress(5))
+    assert log.frame().count() == 4
+
+
 def test_bounded_dedup(spark, scripted, scratch):
     kept, q = S.run_dedup_stream(spark, scripted, Layout(f"{scratch}/out"), bounded=True)
     got = sorted((r.event_id, r.event_ts.strftime("%H:%M:%S")) for r in kept.collect())
@@ -203,6 +217,32 @@ def test_all_layers_start_together_and_end_with_any_of_them(spark, scratch):
     assert spark.read.parquet(layout.output(Layout.BRONZE)).count() == 1
 
 
+def test_live_layers_equal_their_batch_forms(spark, scratch):
+    """All seven queries at once, started before any layer holds a file."""
+    landing, layout, often = f"{scratch}/landing", Layout(f"{scratch}/live"), {"processingTime": "1 second"}
+    line = '{"event_id": "%d", "event_ts": "2025-03-05 01:%02d:00", "store_id": 1, "sku": "A", "qty": %d, "price": 1.0, "channel": "web"}'
+    lines = [line % (k % 50, k % 50, k % 50 % 10) for k in range(60)] + [" ", "junk"]
+    rows = [("f", k, dt.datetime(2025, 3, 5), text) for k, text in enumerate(lines)]
+    spark.createDataFrame(rows, "source_file string, line_no int, arrived_at timestamp, line string").write.parquet(landing)
+    reported = []
+    with ProgressLog(spark, reported.append) as log:
+        queries = S.start_layers(spark, S.landed_table_stream(spark, landing), layout, often, often, None)
+        catch_up(queries)
+        for q in queries:
+            q.stop()
+        log.follow(queries)
+    totals = {r["query"]: tuple(r)[1:] for r in query_totals(log.frame()).collect()}
+    silver = spark.read.parquet(layout.output(Layout.SILVER))
+    # 61 lines that are not blank, of 50 ids; ids ending in 0 have no quantity.
+    assert totals["bronze"] == (61, 61, 0) and totals["silver"] == (61, 45, 0) and totals["quarantine"] == (61, 7, 0)
+    assert {r["query"] for r in reported} == set(totals) and len(totals) == 7
+    latest = silver.agg(F.max("event_ts")).first()[0] - dt.timedelta(minutes=2)
+    for name, table in gold_frames(silver).items():
+        want, got = table.where(F.col("window_end") <= latest).drop("computed_at"), spark.read.parquet(layout.output(name))
+        assert sorted(map(str, got.select(*want.columns).collect())) == sorted(map(str, want.collect()))
+        assert totals[name.replace("/", "_")] == (45, got.count(), 0) and got.count() > 40
+
+
 @pytest.mark.parametrize("bounded", [False, True])
 def test_presplit_dedup_on_the_script(spark, scripted, scratch, bounded):
     plain, _ = S.run_dedup_stream(spark, scripted, Layout(f"{scratch}/plain"), bounded=bounded)
@@ -218,9 +258,9 @@ def test_presplit_spreads_a_hot_key(spark, scratch):
     ).repartition(8).write.parquet(folder)
     kept, q = S.run_dedup_stream(spark, folder, Layout(f"{scratch}/out"), bounded=True, presplit_buckets=8)
     assert kept.count() == 1
-    ops = q.queries[0].recentProgress[0]["stateOperators"]
     # The first stage keeps at most one row per bucket: the final stage sees at most 8.
-    assert len(ops) == 2 and min(o["numRowsUpdated"] for o in ops) <= 8
+    updated = q.frame().where("rows_read > 0").first().state_rows_updated
+    assert 2 <= updated <= 16
 
 
 def test_batch_jobs_run_on_a_live_layout(spark, scratch):
