@@ -21,6 +21,7 @@ BATCH_JOBS: dict[str, Job] = {
     "layer_row_counts": gold.layer_row_counts,
     "cold_replay": gold.cold_replay,
     "daily_sales": gold.daily_sales,
+    "delay_percentiles_rollup": gold.delay_percentiles_rollup,
     "enrich_events": silver.enrich_events,
     "valid_events": silver.valid_events,
     "quarantine_events": silver.quarantine_events,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import checks, dedup, enrich, quality, windows
+from ..operators import checks, dedup, enrich, quality, rollup, windows
 from ..schemas import METRICS_SCHEMA
 from ..session import fresh_dir
 from ..sources.layers import Layout, write_partitioned
@@ -175,3 +175,9 @@ def cold_replay(spark: SparkSession, root: TableSource) -> DataFrame:
     layout = Layout(fresh_dir(spark, "replay"))
     paths = rebuild_layers(spark, Tables(spark, root).bronze(), layout)
     return read_written(spark, paths[Layout.GOLD_METRICS], METRICS_SCHEMA, "window_date")
+
+
+def delay_percentiles_rollup(spark: SparkSession, root: TableSource) -> DataFrame:
+    """Delay percentiles per hour and day, rolled up from a stored summary of every minute."""
+    summaries = rollup.delay_summaries(Tables(spark, root).silver().select("event_ts", "processing_delay_sec"))
+    return rollup.delay_percentiles(write_and_read(spark, summaries, "delay-summaries", "window_date"))

@@ -60,7 +60,7 @@ class DatedLayer:
         if not folders:
             if self.schema is None:
                 raise RuntimeError(f"no data files in {self.path}; start the upstream job first")
-            return self.spark.createDataFrame([], self.schema)
+            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields])
         reader = self.spark.read.option("basePath", f"{self.path}/_versions")
         if self.schema is None:
             return reader.parquet(*folders).drop("version")
@@ -78,18 +78,20 @@ class DatedLayer:
             return rows.withColumns({"_file": F.lit("").cast("string"), "_bytes": F.lit(0).cast("long")})
         return rows.select(*names, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_bytes"))
 
-    def read(self) -> DataFrame:
-        """The current rows of every date."""
-        rows = self._read([self._folder(v, date) for date, versions in sorted(self.current().items()) for v in versions])
+    def read(self, only: Iterable[str] | None = None) -> DataFrame:
+        """The current rows of every date, or of those named (``event_date=2025-03-01``)."""
+        dates = self.current()
+        chosen = sorted(dates if only is None else set(only) & set(dates))
+        rows = self._read([self._folder(v, date) for date in chosen for v in dates[date]])
         return rows.select(*(self.schema.fieldNames() if self.schema else rows.columns))
 
     # ---- writing
 
-    def stage(self, rows: DataFrame, clustered: bool = False) -> str:
+    def stage(self, rows: DataFrame, clustered: bool = False, load: str = "") -> str:
         """Writes rows where no reader sees them yet and returns their version.
 
         Rows are gathered by date first unless they come ``clustered`` as they shall lie in files."""
-        version = uuid.uuid4().hex[:16]
+        version = f"{load}{uuid.uuid4().hex[:16]}"
         if not clustered:
             rows = rows.hint("rebalance", self.column)
         rows.write.partitionBy(self.column).parquet(f"{self.path}/_versions/version={version}")
@@ -103,7 +105,7 @@ class DatedLayer:
     def _dates_of(self, version: str) -> list[str]:
         return [n for n in names_in(self.spark, f"{self.path}/_versions/version={version}") if "=" in n]
 
-    def switch(self, version: str, gone: Iterable[str] = (), kind: str = REPLACE) -> Iterator[str]:
+    def switch(self, version: str, gone: Iterable[str] = ()) -> Iterator[str]:
         """Makes a version's dates current, one after the other, and yields each when it is.
 
         ``gone`` names further dates, which lose their rows.  Stopping between two dates is safe; a date
@@ -113,14 +115,28 @@ class DatedLayer:
         for date, target in [*((d, version) for d in dates), *((d, NOTHING) for d in sorted(set(gone) - set(dates)))]:
             last = max(marks.get(date, []), default=(0, "", ""))
             if last[2] != target:
-                mark(self.spark, f"{self.path}/_dates/{date}~{last[0] + 1:08d}~{kind}~{target}")
+                self._mark(date, last[0] + 1, REPLACE, target)
             yield date
 
+    def _mark(self, date: str, number: int, kind: str, version: str) -> None:
+        mark(self.spark, f"{self.path}/_dates/{date}~{number:08d}~{kind}~{version}")
+
     def replace(self, rows: DataFrame, gone: Iterable[str] = ()) -> None:
         """Gives the dates of ``rows`` these rows alone, and the dates in ``gone`` none."""
         for _ in self.switch(self.stage(rows), gone):
             pass
 
     def append(self, rows: DataFrame) -> None:
-        for _ in self.switch(self.stage(rows), kind=ADD):
-            pass
+        """Adds rows to their dates."""
+        self.load_once(rows, "", ADD)
+
+    def load_once(self, rows: DataFrame, load: str, kind: str, clustered: bool = False) -> None:
+        """Adds rows to their dates or replaces these by them, once for every named ``load``.
+
+        A load that is repeated after a failure goes only to the dates that it had not reached."""
+        name = f"{load}-" if load else ""
+        version, marks = self.stage(rows, clustered, name), self._marks()
+        for date in self._dates_of(version):
+            numbers = marks.get(date, [])
+            if not load or not any(v.startswith(name) for _, _, v in numbers):
+                self._mark(date, max(numbers, default=(0,))[0] + 1, kind, version)

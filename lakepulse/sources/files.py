@@ -18,7 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 def names_in(spark: SparkSession, path: str) -> list[str]:
     """Names of the files and folders directly below ``path``; none if it does not exist."""
     place, files = _open(spark, path)
-    return sorted(f.getPath().getName() for f in files.listStatus(place)) if files.exists(place) else []
+    if not files.exists(place):
+        return []
+    # One call for all names: a folder may hold a mark for every micro-batch of a year.
+    jvm = spark.sparkContext._jvm
+    paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(place))
+    return sorted(p.rsplit("/", 1)[-1] for p in jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1].split(",") if p)
 
 
 def mark(spark: SparkSession, path: str) -> None:
