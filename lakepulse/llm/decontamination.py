@@ -6,17 +6,20 @@ containment) is joined with the documents' words.  Each candidate position is th
 the word's place in the window and by the document's length, must hold the second rarest word
 at its place, and is verified word by word.
 
-The windows are broadcast while the benchmark's text is below ``BROADCAST_BYTES``; a larger
-benchmark is left to Spark's own choice of join.
+The windows are broadcast in blocks of about ``BLOCK_BYTES``, so a task's memory does not grow with the
+benchmark; the documents are read once per block.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW_WORDS = 10
-BROADCAST_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # What separates words: every ASCII character but digits and letters.
@@ -49,28 +52,15 @@ def item_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> Data
     return items.select("item", F.explode(cut).alias("window")).groupBy("window").agg(F.collect_set("item").alias("items"))
 
 
-def _bounded(small: DataFrame, text_bytes: int) -> DataFrame:
-    return F.broadcast(small) if text_bytes <= BROADCAST_BYTES else small
-
-
-def find_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """One row per document: ``doc_id, text_hash, n_words, n_hit, items``.
-
-    ``n_hit`` counts the words inside any occurrence of a window and ``items`` holds the
-    sorted ids (as strings) of the items with occurring windows.  A null or wordless text has
-    zero words.  Rows equal in id and text give one row; an empty benchmark hits nothing.
-    """
-    size = benchmark.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
-    windows = item_windows(benchmark, window_words).checkpoint()
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), text_words(F.col("text")).alias("words"))
-
+def _window_hits(texts: DataFrame, windows: DataFrame) -> DataFrame:
+    """Every occurrence of a block's windows in the texts, and one row at least for each text."""
     # Words meet by their full lower case, which is quicker over whole texts than lower-casing
     # A-Z alone and misses nothing; the check below compares the exact form.
     parts = F.split("window", " ")
     vocabulary = windows.select(F.explode(parts).alias("word")).select(F.lower("word").alias("word")).distinct()
     counts = (
         texts.select(F.explode("words").alias("word")).select(F.lower("word").alias("word"))
-        .join(_bounded(vocabulary, size), "word")
+        .join(F.broadcast(vocabulary), "word")
         .groupBy("word").count()
     )
     rarest = (
@@ -98,10 +88,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = WIN
     fits = (start >= 0) & (start + length <= F.size("words"))
     beside = F.lower(F.get("words", start + F.col("next_place"))) == F.col("next_word")
     holds = F.when(fits & beside, plain(F.slice("words", start + 1, length)) == F.col("window"))
-    hits = (
+    return (
         texts.select("doc_id", "text_hash", "words", F.posexplode_outer("words").alias("pos", "word"))
         .withColumn("word", F.lower("word"))
-        .join(_bounded(rarest, size), "word", "left")
+        .join(F.broadcast(rarest), "word", "left")
         .where(holds | F.col("pos").isNull() | (F.col("pos") == 0))
         .select(
             "doc_id", "text_hash", F.size("words").alias("n_words"),
@@ -109,6 +99,22 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = WIN
             F.when(holds, F.col("items")).alias("items"),
         )
     )
+
+
+def find_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+    """One row per document: ``doc_id, text_hash, n_words, n_hit, items``.
+
+    ``n_hit`` counts the words inside any occurrence of a window and ``items`` holds the
+    sorted ids (as strings) of the items with occurring windows.  A null or wordless text has
+    zero words.  Rows equal in id and text give one row; an empty benchmark hits nothing.
+    """
+    windows = item_windows(benchmark, window_words).checkpoint()
+    size = windows.agg(F.sum(F.octet_length("window") + F.octet_length(F.array_join("items", ",")))).first()[0] or 0
+    blocks = math.ceil(size / BLOCK_BYTES) or 1
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), text_words(F.col("text")).alias("words"))
+
+    block = F.pmod(F.xxhash64("window"), F.lit(blocks))
+    hits = reduce(DataFrame.unionAll, [_window_hits(texts, windows.where(block == b)) for b in range(blocks)])
     # Spans in order: each adds what lies beyond the furthest end so far.
     covered = F.aggregate(
         F.sort_array("spans"),
