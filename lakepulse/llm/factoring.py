@@ -20,14 +20,14 @@ from .textdata import text_bytes, word_hashes
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 8
 MOST_WINDOWS = WINDOW_WORDS - ANCHOR_WORDS + 1
-WORD_BYTES = 4
+WORD_BYTES = 8
 CLEANED = "doc_id long, n_words long, spans array<struct<start: int, end: int>>, kept string"
 
 
 def _read(part: pa.RecordBatch) -> tuple[Runs, bytes]:
     data, _, lengths = text_bytes(part["text"])
     words, row = word_hashes(data, lengths)
-    return find_runs(words, row, WINDOW_WORDS, ANCHOR_WORDS), words.astype("<u4").tobytes()
+    return find_runs(words, row, WINDOW_WORDS, ANCHOR_WORDS), words.astype("<u8").tobytes()
 
 
 def index_block(words: np.ndarray, begin: np.ndarray, windows: np.ndarray) -> np.ndarray:
@@ -105,7 +105,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         cut = zip(((ends - size) * WORD_BYTES).tolist(), (ends * WORD_BYTES).tolist())
         same = np.array([slots.setdefault(text[a:z], len(slots)) for a, z in cut], np.int64)
         total = np.bincount(same, times)
-        words = np.frombuffer(b"".join(slots), "<u4")
+        words = np.frombuffer(b"".join(slots), "<u8")
         sizes = size[np.unique(same, return_index=True)[1]]
         begin, windows = np.cumsum(sizes) - sizes, sizes - WINDOW_WORDS + 1
         elsewhere = index_block(words, begin, windows)
