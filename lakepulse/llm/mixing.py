@@ -1,9 +1,10 @@
 """Mixes sources to target weights by Pareto order sampling.
 
-A document's expected number of copies is its source's target over its source's size.  The
-whole part of that number is certain; for the rest, documents are ranked by random odds over
-inclusion odds, and each source takes its documents in that order until the words still
-missing are reached.  The random odds come from the document's id and the seed, so reruns and
+A source's target over its size is the number of copies it gives of an average word.  The whole part
+of that number is certain for every document.  For the rest, each document has its own chance, higher
+for short ones, so that a mix holds more documents for its words; the chances of a source add up to
+the words it still misses.  Documents are ranked by random odds over inclusion odds, and each source
+takes its documents in that order until those words are reached.  The random odds come from the document's id and the seed, so reruns and
 recomputed tasks agree.
 
 The cut in the order is found without sorting a source: words are summed over equal slices of
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 MOST_COPIES = 3.0
 WEIGHTS = (1.0, 2.0, 3.0)
 SLICES = 4096
+# Documents of so many words lie halfway between the shortest and the longest in their chance.
+MIDDLE_WORDS = 300
 SPACE_WORDS = r"[^\x20\x09-\x0D]+"
 
 
@@ -45,7 +48,7 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...] = WEIGHTS, mos
         .withColumn("final", F.min(F.when(F.col("free"), F.struct(room / F.col("weight"), "share"))).over(whole)["share"])
     )
     target = F.least(room, F.coalesce(F.col("final") * F.col("weight"), room))
-    return shared.select("source", "source_size", target.cast("double").alias("target"))
+    return shared.select(*sources.columns, target.cast("double").alias("target"))
 
 
 def _odds(seed: int) -> Column:
@@ -55,6 +58,19 @@ def _odds(seed: int) -> Column:
     return u / (1 - u)
 
 
+def length_rank(size: Column) -> Column:
+    """Where a length lies between none (0) and endless (1)."""
+    return size / (size + MIDDLE_WORDS)
+
+
+def inclusion_chance(share: Column, size: Column, mean_rank: Column) -> Column:
+    """Chance of a document of ``size`` words in a source that draws the given share of its words.
+
+    ``mean_rank`` is the source's mean length rank over its words.  Deviations from it cancel out over
+    the source, so the words expected are exactly the share, and the chance stays within 0 and 1."""
+    return share + share * (1 - share) * (mean_rank - length_rank(size))
+
+
 def _cut(rows: DataFrame, missing: DataFrame, low: Column, width: Column) -> DataFrame:
     """Per source, the slice of the rank in which the missing words run out.
 
@@ -90,20 +106,23 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_copies:
         "doc_id", "source", F.xxhash64("text").alias("text_hash"),
         F.coalesce(F.regexp_count("text", F.lit(SPACE_WORDS)), F.lit(0)).cast("long").alias("size"),
     ).withColumn("key", F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("null"))).checkpoint()
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    words = F.sum("size")
+    mean_rank = F.coalesce(F.try_divide(F.sum(F.col("size") * length_rank(F.col("size"))), words), F.lit(0.0))
+    totals = sized.groupBy("source").agg(words.alias("source_size"), mean_rank.alias("mean_rank"))
     key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("null"))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = (
         source_targets(totals, weights, most_copies)
         .withColumn("certain", F.floor(rate + 1e-12))
-        .withColumn("chance", F.greatest(rate - F.col("certain"), F.lit(0.0)))
-        .select(key.alias("key"), "source_size", "target", "certain", "chance")
+        .withColumn("share", F.greatest(rate - F.col("certain"), F.lit(0.0)))
+        .select(key.alias("key"), "source_size", "target", "certain", "share", "mean_rank")
         .checkpoint()
     )
     # Odds over odds lies between 0 and infinity; x / (1 + x) keeps the order within 0 and 1.
-    ratio = _odds(seed) / (F.col("chance") / (1 - F.col("chance")))
-    ranked = sized.join(F.broadcast(targets), "key").withColumn("rank", F.when(F.col("chance") > 0, ratio / (1 + ratio)))
-    need = targets.where("chance > 0").select(
+    chance = inclusion_chance(F.col("share"), F.col("size"), F.col("mean_rank"))
+    ratio = _odds(seed) / (chance / (1 - chance))
+    ranked = sized.join(F.broadcast(targets), "key").withColumn("rank", F.when(F.col("share") > 0, ratio / (1 + ratio)))
+    need = targets.where("share > 0").select(
         "key", (F.col("target") - F.col("certain") * F.col("source_size")).alias("need"), F.lit(0.0).alias("low"), F.lit(1.0).alias("width")
     )
     low, width = F.col("low"), F.col("width")
