@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,7 +97,8 @@ def dealt(docs: DataFrame) -> tuple[DataFrame, int]:
 def in_order(docs: pa.Table) -> list[pa.RecordBatch]:
     """A chunk's documents by ascending id, the same in every stage; null ids come first."""
     texts = docs.set_column(docs.column_names.index("text"), "text", docs["text"].cast(pa.large_string()))
-    return list(slices(texts.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks().to_batches(), most_rows=1 << 16))
+    order = pc.sort_indices(texts, [("doc_id", "ascending"), ("text", "ascending")], null_placement="at_start")
+    return list(slices(texts.take(order).combine_chunks().to_batches(), most_rows=1 << 16))
 
 
 def repeated_anchors(chunked: DataFrame, buckets: int, read: Reader, across_documents: bool) -> DataFrame:
