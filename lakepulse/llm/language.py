@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .textdata import id_share, slices, text_bytes
+from .textdata import row_share, slices, text_bytes
 
 FEATURES = 4096
 CENTROIDS = 4
@@ -115,7 +115,7 @@ def _cluster(vectors: np.ndarray, centroids: int, rounds: int = 12) -> np.ndarra
 
 def train(labelled: DataFrame, centroids: int = CENTROIDS, sample_texts: int = SAMPLE_TEXTS) -> LanguageModel:
     """Learns from rows of ``text, lang``; rows without a language or a text teach nothing."""
-    labelled = labelled.select("text", "lang").where(F.col("lang").isNotNull() & (F.length("text") > 0))
+    labelled = labelled.select(*[c for c in ("doc_id", "text", "lang") if c in labelled.columns]).where(F.col("lang").isNotNull() & (F.length("text") > 0))
     seen, rows = _frequencies(labelled)
     idf = np.log((1 + rows) / (1 + seen)).astype(np.float32) + 0.1
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -137,7 +137,7 @@ def train(labelled: DataFrame, centroids: int = CENTROIDS, sample_texts: int = S
 
     sample = None
     for lang, n in sorted(sizes.items()):
-        part = labelled.where((F.col("lang") == lang) & id_share(F.col("text"), sample_texts, n))
+        part = labelled.where((F.col("lang") == lang) & row_share(labelled, sample_texts, n)).select("text", "lang")
         sample = part if sample is None else sample.unionAll(part)
     if sample is None:
         return LanguageModel(idf, [], np.zeros((0, FEATURES), np.float32), np.zeros(0))

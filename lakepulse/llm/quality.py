@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .textdata import id_share, slices, sums, text_bytes
+from .textdata import row_share, slices, sums, text_bytes
 
 FEATURES = (
     "words", "word_length", "upper", "digits", "symbols", "bars", "exclamations", "stops", "lines", "repeats", "accents",
@@ -143,8 +143,9 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
 
     Rows without a label teach nothing; with no rows at all every score is one half.
     """
-    labelled = labelled.where(F.col("quality").isNotNull()).select("text", F.col("quality").cast("double").alias("quality"))
-    labelled = labelled.where(id_share(F.col("text"), sample_rows, labelled.count()))
+    labelled = labelled.where(F.col("quality").isNotNull())
+    labelled = labelled.where(row_share(labelled, sample_rows, labelled.count()))
+    labelled = labelled.select("text", F.col("quality").cast("double").alias("quality"))
 
     def measure(batches):
         for part in slices(batches):

@@ -42,13 +42,16 @@ def sums(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
     return total[starts + lengths] - total[starts]
 
 
-def id_share(key, limit: int, rows: int):
-    """Condition that keeps about ``limit`` of ``rows`` rows, chosen by a hash of their key."""
+def row_share(rows, limit: int, count: int):
+    """Condition that keeps about ``limit`` of ``count`` rows, chosen by a hash of their id and text.
+
+    Copies of a text under different ids are chosen one by one, so no text can fill a sample."""
     from pyspark.sql import functions as F
 
-    if rows <= limit:
+    if count <= limit:
         return F.lit(True)
-    return F.pmod(F.xxhash64(F.lit("share"), key), F.lit(1 << 30)) < int((1 << 30) * limit / rows)
+    key = [c for c in ("doc_id", "text") if c in rows.columns]
+    return F.pmod(F.xxhash64(F.lit("share"), *key), F.lit(1 << 30)) < int((1 << 30) * limit / count)
 
 
 def word_hashes(data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -78,7 +78,9 @@ def plain_words(text):
     return "".join(c if c.isdigit() and c < "\x80" or "a" <= c <= "z" or c >= "\x80" else " " for c in lowered).split(" ")
 
 
-def test_passages_equal_a_search_of_every_window(spark):
+@pytest.mark.parametrize("block_bytes", [16 << 20, 700])
+def test_passages_equal_a_search_of_every_window(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
     rng = random.Random(2)
     vocabulary = ["the", "of", "É", "é", "Ab", "ab", "x1", "rare", "word", "ever"]
     items = [(i, sentence(rng, vocabulary, n)) for i, n in enumerate([14, 12, 10, 3, 1, 25])] + [(6, ""), (7, None), (8, "..")]
@@ -142,6 +144,30 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
     assert mixing.plan_mix(docs(spark, [])).count() == 0
 
 
+def test_documents_are_drawn_at_their_stated_chances(spark):
+    """Three lengths in one source that draws half of its words: short ones more often."""
+    sizes = [5, 300, 1500]
+    rows = [(i, "w " * sizes[i % 3], "a", "en") for i in range(1500)] + [(5000, "w " * 450_000, "b", "en")]
+    drawn = [mixing.plan_mix(docs(spark, rows), (1.0, 3.5), seed=seed).where("source = 'a'").collect() for seed in (1, 2)]
+    total = sum(sizes) * 500
+    share = drawn[0][0].target / total
+    mean = sum(s * s / (s + mixing.MIDDLE_WORDS) for s in sizes) / sum(sizes)
+    assert 0.2 < share < 0.8
+    for size in sizes:
+        chance = share + share * (1 - share) * (mean - size / (size + mixing.MIDDLE_WORDS))
+        rate = sum(r.copies for plan in drawn for r in plan if r.size == size) / 1000
+        assert abs(rate - chance) < 0.05
+    assert chance < share < share + share * (1 - share) * mean
+
+
+def test_copies_of_one_text_do_not_fill_a_sample(spark):
+    from lakepulse.llm.textdata import row_share
+
+    rows = spark.range(60_000).selectExpr("id AS doc_id", "CASE WHEN id < 50000 THEN 'copy' ELSE string(id) END AS text")
+    for limit in (2_000, 20_000):
+        assert abs(rows.where(row_share(rows, limit, 60_000)).count() - limit) < limit / 10
+
+
 # --- neighbours
 
 

@@ -76,3 +76,22 @@ def test_empty_table_and_rows_without_id(spark, operator):
     text = " ".join(map(str, range(100)))
     found = operator(spark.createDataFrame([(None, text, None, None), (7, text, None, None)], SCHEMA)).collect()
     assert {r.doc_id: len(r.spans) for r in found}[7] == 1
+
+
+def test_rows_without_id_come_before_all_others(spark):
+    text = " ".join(map(str, range(100)))
+    spark.conf.set("spark.sql.shuffle.partitions", "1")  # few chunks, so copies share one
+    try:
+        rows = [(doc, f"{text} {k}", None, None) for k, doc in enumerate([3, None, 7, 8, 9])]
+        found = remove_repeated_bytes(spark.createDataFrame(rows, SCHEMA)).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert [r.doc_id for r in found if not r.spans] == [None]
+
+
+def test_words_with_alike_hashes_are_told_apart(spark):
+    """Made-up orders whose numbers agree in the lower half of their hashes."""
+    common = [f"word{k}" for k in range(40)]
+    rows = [(k, " ".join([*common[:20], order, *common[20:]]), None, None) for k, order in enumerate(["order139136", "order151377"])]
+    found = remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [r.spans for r in found] == [[], []]
