@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,6 +69,24 @@ def dedup_id_or_content(candidates: DataFrame) -> DataFrame:
     return keep_first(keyed, ["dedup_id"], ["_ingest_ts", "dedup_comp_key", "_source_file"])
 
 
+def latest_per_task(stream: DataFrame, key: str = "event_id") -> DataFrame:
+    """Drops most repeats of a key where they are read, before a streaming dedup gathers them.
+
+    A stream has no partial step, so all rows of an id that a broken gateway sends over and over would
+    reach one task.  Here every task keeps one row per key of each Arrow batch, the one with the latest
+    event time: if any of them is not late, it is not."""
+
+    def reduce(batches):
+        for batch in batches:
+            codes = batch[key].dictionary_encode("encode").indices.to_numpy(zero_copy_only=False)
+            times = batch["event_ts"].cast("int64").fill_null(np.iinfo(np.int64).min + 1).to_numpy()
+            order = np.lexsort((-times, codes))
+            first = np.diff(codes[order], prepend=-1) != 0
+            yield batch if first.all() else batch.take(np.sort(order[first]))
+
+    return stream.mapInArrow(reduce, stream.schema)
+
+
 def dedup_stream(
     stream: DataFrame,
     key: str = "event_id",
@@ -75,23 +94,23 @@ def dedup_stream(
     bounded: bool = True,
     presplit_buckets: int = 0,
 ) -> DataFrame:
-    """Streaming dedup on ``key`` under an event-time watermark on ``event_ts``.
+    """Streaming dedup on ``key`` under an event-time watermark on ``event_ts``.  Repeats within a
+    task's share of a micro-batch are dropped before the shuffle.
 
     ``bounded=True`` keeps each key's state only until the watermark passes its event time
     plus the delay (``dropDuplicatesWithinWatermark``), so state stays proportional to the
     watermark span.  ``bounded=False`` remembers every key forever (``dropDuplicates``
     on a key without the event time); its state grows without limit.
 
-    A streaming dedup has no partial step: every row of a key goes to one task per
-    micro-batch.  When one key can carry a large share of a batch (an empty or constant id
-    sent by a misconfigured gateway), set ``presplit_buckets``: rows first pass a dedup on
+    What is left of a key goes to one task per micro-batch.  Where even that is too much, set
+    ``presplit_buckets``: rows first pass a dedup on
     (key, row-hash bucket), which spreads the key over that many tasks and collapses exact
     repeats, so at most one row per bucket reaches the dedup on the key.  This costs a
     second shuffle and state store.  It is exact for ``bounded=False``; with bounded state
     the first stage may still remember a bucket after the key's own entry expired, so a
     copy arriving more than the watermark delay after the kept row can be dropped where the
     single-stage dedup would keep it again."""
-    marked = stream.withWatermark("event_ts", watermark)
+    marked = latest_per_task(stream, key).withWatermark("event_ts", watermark)
     if presplit_buckets > 0:
         # First drop repeats within (key, hash of the whole row modulo the buckets): a hot
         # key is spread over that many tasks, exact repeats collapse there, and at most one

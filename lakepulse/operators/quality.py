@@ -74,3 +74,19 @@ def quarantine_events(enriched: DataFrame, allowed_channels: tuple[str, ...] = A
         .withColumn("reject_reasons", reject_reasons(allowed_channels))
         .select(*QUARANTINE_COLUMNS)
     )
+
+
+def spelled_channel() -> Column:
+    """The channel without white space around it, in lower case."""
+    return F.lower(F.btrim("channel", F.lit(" \t\r\n")))
+
+
+def is_recoverable(allowed_channels: tuple[str, ...] = ALLOWED_CHANNELS) -> Column:
+    """True for a quarantined row whose only fault is how its channel is spelled."""
+    only = (F.size("reject_reasons") == 1) & (F.col("reject_reasons")[0] == "channel_invalid")
+    return F.coalesce(only & spelled_channel().isin(*allowed_channels), F.lit(False))
+
+
+def recoverable_events(quarantined: DataFrame, allowed_channels: tuple[str, ...] = ALLOWED_CHANNELS) -> DataFrame:
+    """The recoverable rows of a quarantine, with their channel put right."""
+    return quarantined.where(is_recoverable(allowed_channels)).withColumn("channel", spelled_channel()).select(*ENRICHED_COLUMNS)

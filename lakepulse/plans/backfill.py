@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import backfill, dedup, enrich, quality, windows
-from ..schemas import SILVER_COLUMNS, SILVER_SCHEMA
+from ..schemas import QUARANTINE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from ..session import use_utc
 from ..sources.dated import DatedLayer, is_dated
 from ..sources.files import exists
@@ -129,3 +129,27 @@ def repair_silver(spark: SparkSession, layout: Layout) -> DataFrame:
     layer.replace(dedup.one_copy_of_each(affected))
     rebuild_stale_gold(spark, layout)
     return layer.read()
+
+
+def quarantine_layer(spark: SparkSession, layout: Layout) -> DatedLayer:
+    """The layout's quarantine, its dates replaced while readers go on."""
+    refuse_stream_sink(spark, layout.output(Layout.QUARANTINE))
+    return DatedLayer(spark, layout.output(Layout.QUARANTINE), "ingest_date", QUARANTINE_SCHEMA)
+
+
+def recover_quarantined(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Adds to Silver the sales that were quarantined only for the spelling of their channel, corrects
+    Gold for their dates, and returns the rows added: one per event id that Silver lacks.
+
+    Rows that can be recovered then leave the quarantine, as Silver holds their events; all others stay.
+    A run that stopped is completed by the next, and a run with nothing to recover changes nothing."""
+    use_utc(spark)
+    quarantine, silver = quarantine_layer(spark, layout), silver_layer(spark, layout)
+    spelled_right = dedup.dedup_events(quality.recoverable_events(quarantine.read()))
+    added = write_and_read(spark, backfill.missing_rows(silver.read(), spelled_right), "recovered-events", "event_date")
+    silver.append(added)
+    rebuild_stale_gold(spark, layout)
+    days = quality.recoverable_events(quarantine.read()).select("ingest_date").distinct()
+    touched = quarantine.read().join(days, "ingest_date", "left_semi")
+    quarantine.replace(touched.where(~quality.is_recoverable()), gone=[f"ingest_date={r[0]}" for r in days.collect()])
+    return added

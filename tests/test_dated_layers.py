@@ -106,3 +106,26 @@ def test_gold_dates_that_silver_no_longer_holds_go(spark, sf01, scratch):
     backfill.rebuild_stale_gold(spark, layout)
     gold = backfill.gold_layer(spark, layout, Layout.GOLD_METRICS)
     assert f"window_date={day}" not in gold.current() and len(gold.current()) == silver.select("event_date").distinct().count() - 1
+
+
+def test_misspelled_channels_are_recovered_once(spark, scratch):
+    """Made-up sales: which quarantined rows come back, and which stay."""
+    from lakepulse.operators import enrich, quality
+    from lakepulse.schemas import BRONZE_SCHEMA
+
+    at = lambda minute: dt.datetime(2025, 3, 3, 12, minute)
+    sale = lambda i, channel, qty=1, minute=5: (i, at(0), 7, "SKU1", qty, 2.0, channel, at(minute), "file")
+    valid = [sale("known", "web"), sale("other", "store")]
+    bad = [
+        sale("a", " Web\n"), sale("a", "WEB", minute=4), sale("", "\tstore"), sale("known", "WEB"), sale("b", "Mobile", qty=0),
+        sale("c", "kiosk"), sale("d", "we b"), sale("e", None), sale(None, "Web"), sale("f", "\u00a0web"), sale("a", " Web\n"),
+    ]
+    layout, enriched = Layout(f"{scratch}/lake"), enrich.enrich_events(spark.createDataFrame(valid + bad, BRONZE_SCHEMA))
+    backfill.store_layers(spark, layout, backfill.dedup.dedup_events(quality.valid_events(enriched)))
+    quarantine = backfill.quarantine_layer(spark, layout)
+    quarantine.replace(quality.quarantine_events(enriched))
+    added = backfill.recover_quarantined(spark, layout).collect()
+    assert sorted((r.event_id, r.channel, r._ingest_ts.minute) for r in added) == [("", "store", 5), ("a", "web", 4)]
+    assert sorted(str(r.event_id) for r in quarantine.read().collect()) == ["None", "b", "c", "d", "e", "f"]
+    assert backfill.gold_layer(spark, layout, Layout.GOLD_EVENTS).read().agg(F.sum("events_count")).first()[0] == 4
+    assert backfill.recover_quarantined(spark, layout).count() == 0 and quarantine.read().count() == 6
