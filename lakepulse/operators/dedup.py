@@ -13,6 +13,7 @@ from ..functions.fingerprint import content_fingerprint
 from ..schemas import SILVER_COLUMNS
 
 SILVER_DEDUP_WATERMARK = "10 minutes"
+FEW_REPEATS = 8
 
 
 def with_fingerprint(df: DataFrame) -> DataFrame:
@@ -69,19 +70,21 @@ def dedup_id_or_content(candidates: DataFrame) -> DataFrame:
     return keep_first(keyed, ["dedup_id"], ["_ingest_ts", "dedup_comp_key", "_source_file"])
 
 
-def latest_per_task(stream: DataFrame, key: str = "event_id") -> DataFrame:
-    """Drops most repeats of a key where they are read, before a streaming dedup gathers them.
+def without_hot_repeats(stream: DataFrame, key: str = "event_id") -> DataFrame:
+    """Drops the repeats of a hot key where they are read, before a streaming dedup gathers them.
 
     A stream has no partial step, so all rows of an id that a broken gateway sends over and over would
-    reach one task.  Here every task keeps one row per key of each Arrow batch, the one with the latest
-    event time: if any of them is not late, it is not."""
+    reach one task.  Here every task keeps one row of a key that fills more than ``FEW_REPEATS`` rows of an
+    Arrow batch, the one with the latest event time: if any of them is not late, it is not.  Events that
+    were just sent twice pass, so the dedup's own counts of repeated and late rows hold for them."""
 
     def reduce(batches):
         for batch in batches:
             codes = batch[key].dictionary_encode("encode").indices.to_numpy(zero_copy_only=False)
             times = batch["event_ts"].cast("int64").fill_null(np.iinfo(np.int64).min + 1).to_numpy()
             order = np.lexsort((-times, codes))
-            first = np.diff(codes[order], prepend=-1) != 0
+            hot = np.bincount(codes) > FEW_REPEATS
+            first = (np.diff(codes[order], prepend=-1) != 0) | ~hot[codes[order]]
             yield batch if first.all() else batch.take(np.sort(order[first]))
 
     return stream.mapInArrow(reduce, stream.schema)
@@ -94,8 +97,8 @@ def dedup_stream(
     bounded: bool = True,
     presplit_buckets: int = 0,
 ) -> DataFrame:
-    """Streaming dedup on ``key`` under an event-time watermark on ``event_ts``.  Repeats within a
-    task's share of a micro-batch are dropped before the shuffle.
+    """Streaming dedup on ``key`` under an event-time watermark on ``event_ts``.  The repeats
+    of a hot key are dropped before the shuffle.
 
     ``bounded=True`` keeps each key's state only until the watermark passes its event time
     plus the delay (``dropDuplicatesWithinWatermark``), so state stays proportional to the
@@ -110,7 +113,7 @@ def dedup_stream(
     the first stage may still remember a bucket after the key's own entry expired, so a
     copy arriving more than the watermark delay after the kept row can be dropped where the
     single-stage dedup would keep it again."""
-    marked = latest_per_task(stream, key).withWatermark("event_ts", watermark)
+    marked = without_hot_repeats(stream, key).withWatermark("event_ts", watermark)
     if presplit_buckets > 0:
         # First drop repeats within (key, hash of the whole row modulo the buckets): a hot
         # key is spread over that many tasks, exact repeats collapse there, and at most one

@@ -251,13 +251,13 @@ def test_presplit_dedup_on_the_script(spark, scripted, scratch, bounded):
 
 
 def test_a_hot_key_is_reduced_before_it_is_gathered(spark):
-    from lakepulse.operators.dedup import latest_per_task
+    from lakepulse.operators.dedup import without_hot_repeats
 
-    rows = [("hot" if i % 3 else f"id{i}", _ts("10:00:00") + dt.timedelta(seconds=i % 50), i) for i in range(3000)] + [(None, None, 1), (None, None, 2)]
-    kept = latest_per_task(spark.createDataFrame(rows, "event_id string, event_ts timestamp, n int").repartition(4)).collect()
+    rows = [("hot" if i % 3 else f"id{i}", _ts("10:00:00") + dt.timedelta(seconds=i % 50), i) for i in range(3000)] + [(None, None, 1), ("twice", None, 1), ("twice", None, 2)]
+    kept = without_hot_repeats(spark.createDataFrame(rows, "event_id string, event_ts timestamp, n int").repartition(4)).collect()
     hot = [r for r in kept if r.event_id == "hot"]
     assert len(hot) <= 4 and all(r.event_ts == _ts("10:00:49") for r in hot)
-    assert {r.event_id for r in kept} == {r[0] for r in rows} and len(kept) <= 1000 + 4 + 2
+    assert {r.event_id for r in kept} == {r[0] for r in rows} and len(kept) - len(hot) == 1003
 
 
 def test_presplit_spreads_a_hot_key(spark, scratch):
