@@ -118,6 +118,7 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Dat
     prints = fingerprints(docs, shingle_words, text_hash=F.xxhash64("text")).distinct().checkpoint()
     placed = _grouped(prints, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash"))
     kept = placed.groupBy("group").agg(F.min("least").alias("least")).select(F.col("least.doc_id").alias("_doc"), F.col("least.text_hash").alias("_hash"))
-    hashed = docs.withColumn("_text", F.xxhash64("text"))
-    same = hashed["doc_id"].cast("long").eqNullSafe(kept["_doc"]) & (hashed["_text"] == kept["_hash"])
-    return hashed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text"]).drop("_text")
+    text = "_".join(docs.columns)  # a name that no own column has
+    hashed = docs.withColumn(text, F.xxhash64("text"))
+    same = hashed["doc_id"].cast("long").eqNullSafe(kept["_doc"]) & (hashed[text] == kept["_hash"])
+    return hashed.join(kept, same, "left_semi").dropDuplicates(["doc_id", text]).drop(text)
