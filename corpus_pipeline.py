@@ -17,8 +17,10 @@ from lakepulse.session import fresh_dir
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents without letters, or far from the texts of every language."""
-    found = language.identify(docs, language.train(docs))
-    return found.where(~F.col("rejected")).select(*docs.columns)
+    # Own columns pass under other names, as the verdict replaces any that are called like its own.
+    own = {c: f"own_{k}" for k, c in enumerate(docs.columns) if c != "text"}
+    found = language.identify(docs.withColumnsRenamed(own), language.train(docs)).where(~F.col("rejected"))
+    return found.select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns])
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
