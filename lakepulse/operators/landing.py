@@ -61,14 +61,14 @@ def unknown_field_report(landed: DataFrame, declared: tuple[str, ...] = RAW_FIEL
 def event_ts_form(line: Column) -> Column:
     """The form of a line's event time: not_json, null, not_text, iso_offset, iso_z,
     space_no_offset or unparseable."""
-    value = F.from_json(line, "event_ts variant").getField("event_ts")
+    kind = F.schema_of_variant(F.from_json(line, "event_ts variant").getField("event_ts"))
     text = F.from_json(line, "event_ts string").getField("event_ts")
-    kind = F.schema_of_variant(value)
     shape = event_ts_shape(text)
     return (
         F.when(is_blank(line) | ~is_json_object(line), F.lit("not_json"))
-        .when(value.isNull() | (kind == "VOID"), F.lit("null"))
-        .when(kind != "STRING", F.lit("not_text"))
+        .when(text.isNull(), F.lit("null"))
+        # An object that repeats a key has text but no variant value.
+        .when(kind.isNull() | (kind != "STRING"), F.lit("not_text"))
         .when(shape.isNotNull() & F.try_to_timestamp(text).isNotNull(), shape)
         .otherwise(F.lit("unparseable"))
     )

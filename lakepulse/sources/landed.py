@@ -7,9 +7,11 @@ holding a value of the wrong JSON type gives null for that field only.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from ..functions.times import parse_event_time
 from ..schemas import RAW_FIELDS, RAW_SCHEMA
@@ -17,7 +19,9 @@ from ..schemas import RAW_FIELDS, RAW_SCHEMA
 # Every declared field read as its raw JSON text (or null when absent or JSON null).
 _RAW_TEXT_SCHEMA = ", ".join(f"{name} string" for name in RAW_FIELDS)
 _INT_FIELDS = ("store_id", "qty")
-_JSON_OPTIONS = {"allowSingleQuotes": "false"}
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The next number outside of strings, after whole strings and anything else.
+_NUMBER = r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 _LINE_END = "~end of line~"
 
 
@@ -38,10 +42,14 @@ def is_json_object(line: Column) -> Column:
     )
 
 
-def _price_is_text(line: Column, price: Column) -> Column:
-    """A quoted 'NaN' or 'Infinity', which Spark's reader takes for the number."""
-    special = F.isnan(price) | (F.abs(price) == float("inf"))
-    return F.coalesce(special, F.lit(False)) & line.rlike(r'"price"\s*:\s*"')
+def _as_written(line: Column, names: list[str]) -> dict[str, Column]:
+    """The text fields of a line in which one of them holds a number, an array or an object.
+
+    Spark's reader renders numbers anew (``12.50`` becomes ``12.5``), so all numbers are read as marked
+    strings and the marks removed again."""
+    marked = F.regexp_replace(line, _NUMBER, '$1"~number:$2~"')
+    parsed = F.from_json(marked, ", ".join(f"`{n}` string" for n in names), _JSON_OPTIONS)
+    return {n: F.regexp_replace(parsed.getField(n), '"?~number:([^~"]*)~"?', "$1") for n in names}
 
 
 def parse_fields(line: Column, extra: StructType | None = None) -> list[Column]:
@@ -49,18 +57,21 @@ def parse_fields(line: Column, extra: StructType | None = None) -> list[Column]:
 
     Spark's JSON reader applies the declared types: ``store_id`` and ``qty`` take only JSON
     integers within 32-bit range, a non-string value in a text field is kept as its JSON
-    text, unknown fields are ignored, and a line that does not parse gives seven nulls.
-    ``price`` takes JSON numbers only, so a quoted 'NaN' is rejected like any other quoted
-    price.  ``extra`` names further fields to read by the same rules; a nested field is null unless
-    the line holds an object there."""
+    text with numbers as written, unknown fields are ignored, and a line that does not parse gives
+    seven nulls.  ``price`` takes JSON numbers only: a quoted price is null, and a bare NaN or
+    Infinity makes the line no JSON at all.  ``extra`` names further fields to read by the same
+    rules; a nested field is null unless the line holds an object there."""
     schema = StructType(RAW_SCHEMA.fields + (extra.fields if extra else []))
     parsed = F.from_json(line, schema, _JSON_OPTIONS)
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
+    other_value = line.rlike(rf'"({"|".join(map(re.escape, texts))})"\s*:\s*[-0-9\[{{]')
+    written = _as_written(line, texts)
     whole = is_json_object(line)
     out = []
     for name in schema.fieldNames():
         value = parsed.getField(name)
-        if name == "price":
-            value = F.when(~_price_is_text(line, value), value)
+        if name in written:
+            value = F.when(other_value, written[name]).otherwise(value)
         out.append(F.when(whole, value).alias(name))
     return out
 
@@ -85,7 +96,7 @@ def corrupt_text(line: Column) -> Column:
     raw = F.from_json(line, _RAW_TEXT_SCHEMA, _JSON_OPTIONS)
     typed = F.from_json(line, RAW_SCHEMA, _JSON_OPTIONS)
     bad_int = [raw.getField(n).isNotNull() & typed.getField(n).isNull() for n in _INT_FIELDS]
-    bad_price = raw.getField("price").isNotNull() & (typed.getField("price").isNull() | _price_is_text(line, typed.getField("price")))
+    bad_price = raw.getField("price").isNotNull() & typed.getField("price").isNull()
     bad_ts = raw.getField("event_ts").isNotNull() & parse_event_time(raw.getField("event_ts")).isNull()
     any_bad = bad_int[0] | bad_int[1] | bad_price | bad_ts
     return F.when(~is_json_object(line) | any_bad, line)

@@ -45,7 +45,6 @@ CASES = [
     ("space timestamp", line(event_ts="2024-01-01 10:00:00"), True),
     ("empty id", line(event_id=""), True),
     ("empty sku", line(sku=""), True),
-    ("NaN price", line().replace("19.99", "NaN"), True),
     ("null id", line(event_id=None), ["event_id_null"]),
     ("missing ts", line(event_ts=...), ["event_ts_null"]),
     ("null store", line(store_id=None), ["store_id_null"]),
@@ -64,6 +63,11 @@ CASES = [
     ("junk ts", line(event_ts="junk"), ["event_ts_null"]),
     ("T without offset", line(event_ts="2024-01-01T10:00:00"), ["event_ts_null"]),
     ("February 30", line(event_ts="2024-02-30 10:00:00"), ["event_ts_null"]),
+    (
+        "bare NaN, which is not JSON",
+        line().replace("19.99", "NaN"),
+        ["event_id_null", "event_ts_null", "store_id_null", "sku_null", "qty_null", "price_null", "channel_invalid"],
+    ),
     (
         "not json",
         "<html>502</html>",
@@ -112,6 +116,33 @@ def test_non_string_text_field_kept_as_json_text(spark):
     assert (row.sku, row.channel, row.event_id) == ('{"x":1}', "5", "true")
 
 
+def test_stored_nan_price_is_valid(spark):
+    lines = spark.createDataFrame([("f", line())], "source_file string, line string")
+    bronze = bronze_events(lines).withColumn("price", F.lit(float("nan")))
+    assert quality.valid_events(enrich.enrich_events(bronze)).count() == 1
+
+
+@pytest.mark.parametrize("value, text", [  # odd values, made up for the test
+    ("12.50", "12.50"),
+    ("-0.0", "-0.0"),
+    ("1.0e3", "1.0e3"),
+    ("12345678901234567890123", "12345678901234567890123"),
+    ('"12.50"', "12.50"),
+    ('[1.50,"2.50",{"n":-3.0}]', '[1.50,"2.50",{"n":-3.0}]'),
+    ('{"note":"costs \\"4.50\\"","n":7.10}', '{"note":"costs \\"4.50\\"","n":7.10}'),
+])
+def test_numbers_in_text_fields_stay_as_written(spark, value, text):
+    landed = '{"note":"say \\"sku\\": 3.0","price":2.50,"sku": ' + value + ',"qty":2}'
+    row = bronze_events(spark.createDataFrame([("f", landed)], "source_file string, line string")).first()
+    assert (row.sku, row.price, row.qty) == (text, 2.5, 2)
+
+
+def test_very_long_strings_beside_a_number_in_a_text_field(spark):
+    landed = '{"note":"' + 'a\\\\' * 200_000 + '","sku":1.50}'
+    row = bronze_events(spark.createDataFrame([("f", landed)], "source_file string, line string")).first()
+    assert row.sku == "1.50"
+
+
 def test_out_of_range_store_id_is_null(spark):
     lines = spark.createDataFrame([("f", '{"store_id": 3000000000, "qty": 2}')], "source_file string, line string")
     row = bronze_events(lines).first()
@@ -196,6 +227,7 @@ def test_round_half_away_on_shortest_form(spark):
         ('{"event_ts": "2025-02-30 00:00:00"}', "unparseable"),
         ('{"event_ts": "2025-03-05"}', "unparseable"),
         ('{"event_ts": 1741132800}', "not_text"),
+        ('{"event_ts": {"a": 1, "a": 2}}', "not_text"),
         ('{"event_ts": null}', "null"),
         ('{"sku": "x"}', "null"),
         ("[1, 2, 3]", "not_json"),
