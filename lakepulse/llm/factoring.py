@@ -30,9 +30,12 @@ def _read(part: pa.RecordBatch) -> tuple[Runs, bytes]:
     return find_runs(words, row, WINDOW_WORDS, ANCHOR_WORDS), words.astype("<u8").tobytes()
 
 
-def index_block(words: np.ndarray, begin: np.ndarray, windows: np.ndarray) -> np.ndarray:
+def index_block(words: np.ndarray, begin: np.ndarray, windows: np.ndarray, copies: np.ndarray) -> np.ndarray:
     """For every word of a reference block, another place where the window beginning there also
-    begins, or -1."""
+    begins, or -1.
+
+    A block holds equal runs once; ``copies`` says in how many places each lies.  With several, its
+    other places read the same, so its windows are found where they are."""
     run = np.repeat(np.arange(len(begin)), windows)
     places = begin[run] + np.arange(len(run)) - np.repeat(np.cumsum(windows) - windows, windows)
     hashes = grams(words.astype(np.uint64), WINDOW_WORDS)[places] if len(places) else np.zeros(0, np.uint64)
@@ -41,7 +44,7 @@ def index_block(words: np.ndarray, begin: np.ndarray, windows: np.ndarray) -> np
     elsewhere = np.full(len(words), -1, np.int64)
     elsewhere[places[:-1][same]] = places[1:][same]
     elsewhere[places[1:][same]] = places[:-1][same]  # an earlier place is preferred
-    return elsewhere
+    return np.where(np.repeat(copies > 1, windows + WINDOW_WORDS - 1), np.arange(len(words)), elsewhere)
 
 
 def factor(words: np.ndarray, ends: np.ndarray, begin: np.ndarray, windows: np.ndarray, elsewhere: np.ndarray) -> np.ndarray:
@@ -108,10 +111,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         words = np.frombuffer(b"".join(slots), "<u8")
         sizes = size[np.unique(same, return_index=True)[1]]
         begin, windows = np.cumsum(sizes) - sizes, sizes - WINDOW_WORDS + 1
-        elsewhere = index_block(words, begin, windows)
-        bits = np.full(len(slots), (1 << 32) - 1, np.uint32)  # a run with several places is one factor
-        single = np.flatnonzero(total == 1)
-        bits[single] = factor(words, np.repeat(begin + sizes, sizes), begin[single], windows[single], elsewhere)
+        elsewhere = index_block(words, begin, windows, total)
+        bits = factor(words, np.repeat(begin + sizes, sizes), begin, windows, elsewhere)
         cuts = np.cumsum([len(k.as_buffer()) // 8 for k in sent["keys"]])[:-1]
         return pa.table({
             "bucket": sent["bucket"], "chunk": sent["chunk"], "keys": sent["keys"],
