@@ -18,13 +18,19 @@ from .textdata import mix, text_bytes
 WINDOW_BYTES = 50
 ANCHOR_BYTES = 20
 DIGIT_BYTES = 8
+IN_SEVERAL = 1 << 7  # added to the size of a run that several documents of its chunk hold
+WHOLE_RUN = np.uint32(1 << 31)  # set where the sort found every window of a run repeated
 LETTERS = mix(np.arange(1, 257, dtype=np.uint64))
 CLEANED = "doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, kept binary"
 
 
-def sort_suffixes(data: np.ndarray, suffixes: np.ndarray, group: np.ndarray, depth: int = WINDOW_BYTES) -> tuple[np.ndarray, np.ndarray]:
+def sort_suffixes(data: np.ndarray, suffixes: np.ndarray, group: np.ndarray, copied: np.ndarray, depth: int = WINDOW_BYTES) -> tuple[np.ndarray, np.ndarray]:
     """Positions (as indices into ``suffixes``) that share ``depth`` bytes with another of their
-    starting group, and the number of the final group each is in."""
+    starting group, and the number of the final group each is in.
+
+    Strings that several documents hold are stored once, and ``copied`` marks their suffixes: one that
+    stands alone is a final group of its copies, which agree to any depth."""
+    settled = []
     left = np.arange(len(suffixes))
     offsets = [*range(0, depth - DIGIT_BYTES, DIGIT_BYTES), depth - DIGIT_BYTES]
     padded = np.append(data, np.zeros(DIGIT_BYTES, np.uint8))
@@ -37,8 +43,10 @@ def sort_suffixes(data: np.ndarray, suffixes: np.ndarray, group: np.ndarray, dep
         new[1:-1] = (group[1:] != group[:-1]) | (digit[1:] != digit[:-1])
         group = np.cumsum(new[:-1])
         alone = new[:-1] & new[1:]
+        settled.append(left[alone & copied[left]])
         left, group = left[~alone], group[~alone]
-    return left, group
+    done = np.concatenate(settled)
+    return np.concatenate([left, done]), np.concatenate([group, -1 - np.arange(len(done))])
 
 
 def _read(part: pa.RecordBatch) -> tuple[Runs, bytes]:
@@ -59,19 +67,26 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
 
     def send(texts: pa.Table, marked: pa.Table) -> pa.Table:
         held = Held(joined(marked["keys"], np.uint64), buckets, _read, WINDOW_BYTES)
+        several: dict[int, set[int]] = {}
         for part in in_order(texts) if marked.num_rows else []:
-            held.add(part)
+            _, _, bucket, slot, first = held.add(part)
+            for b, s in zip(bucket[~first].tolist(), slot[~first].tolist()):
+                several.setdefault(b, set()).add(s)
         names = sorted(held.slots)
+        sizes = [np.array(list(map(len, held.slots[b])), np.uint8) for b in names]
+        for b, size in zip(names, sizes):
+            size[list(several.get(b, ()))] |= IN_SEVERAL
         return pa.table({
             "bucket": pa.array(names, pa.int32()),
             "chunk": pa.array([texts["chunk"][0].as_py()] * len(names) if names else [], pa.int32()),
             "keys": pack([held.keys[b] for b in names], np.uint64), "docs": pack([held.docs[b] for b in names], np.int64),
-            "sizes": pack([list(map(len, held.slots[b])) for b in names], np.uint8),
+            "sizes": pack(sizes, np.uint8),
             "runs": pa.array([b"".join(held.slots[b]) for b in names], pa.binary()),
         })
 
     def judge(sent: pa.Table) -> pa.Table:
         key, doc, size = joined(sent["keys"], np.uint64), joined(sent["docs"], np.int64), joined(sent["sizes"], np.uint8).astype(np.int64)
+        several, size = size >= IN_SEVERAL, size % IN_SEVERAL
         text = b"".join(sent["runs"].to_pylist())
         ends = np.cumsum(size)
         # Equal runs of several chunks are sorted once, for the least of their documents.
@@ -83,19 +98,21 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
         windows = size[one] - WINDOW_BYTES + 1
         owner = np.repeat(np.arange(len(one)), windows)
         place = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
-        smallest = least[owner]
-        # An anchor with one distinct run has nothing to compare; the others' suffixes are sorted.
+        copied = np.bincount(same, 1 + several) > 1
+        # A run under an anchor of its own and in one document has nothing to compare; all others are sorted.
         _, group, runs = np.unique(key[one], return_inverse=True, return_counts=True)
-        mixed = np.flatnonzero((runs > 1)[group][owner])
-        left, final = sort_suffixes(np.frombuffer(text, np.uint8), (ends - size)[one][owner[mixed]] + place[mixed], group[owner[mixed]])
+        sought = np.flatnonzero(((runs > 1)[group] | copied)[owner])
+        run = owner[sought]
+        left, final = sort_suffixes(np.frombuffer(text, np.uint8), (ends - size)[one][run] + place[sought], group[run], copied[run])
+        table = np.full((len(one), WINDOW_BYTES - ANCHOR_BYTES + 1), np.iinfo(np.int64).max)
         if len(left):
             starts = np.flatnonzero(np.r_[True, final[1:] != final[:-1]])
-            sizes = np.diff(np.append(starts, len(final)))
-            smallest[mixed[left]] = np.repeat(np.minimum.reduceat(smallest[mixed[left]], starts), sizes)
-        table = np.full((len(one), WINDOW_BYTES - ANCHOR_BYTES + 1), np.iinfo(np.int64).max)
-        table[owner, place] = smallest
+            smallest = np.minimum.reduceat(least[run[left]], starts)
+            table[run[left], place[sought[left]]] = np.repeat(smallest, np.diff(np.append(starts, len(final))))
+        whole = np.where(np.bincount(run[left], minlength=len(one)) == windows, WHOLE_RUN, np.uint32(0))
         bits = np.uint32(1) << np.arange(table.shape[1], dtype=np.uint32)
         verdict = np.concatenate([((table[same[i: i + 65536]] < doc[i: i + 65536, None]) * bits).sum(axis=1, dtype=np.uint32) for i in range(0, len(same), 65536)])
+        verdict |= whole[same]
         cuts = np.cumsum([len(k.as_buffer()) // 8 for k in sent["keys"]])[:-1]
         return pa.table({
             "bucket": sent["bucket"], "chunk": sent["chunk"], "keys": sent["keys"],
@@ -116,8 +133,10 @@ def _cleaned(part: pa.RecordBatch, held: Held, bases: np.ndarray, repeated: np.n
     data, _, lengths = text_bytes(part["text"])
     change = np.zeros(len(data) + 1, np.int32)
     begin, windows, bucket, slot, first = held.add(part)
-    # A later document of the chunk repeats all of a run; the first, what the bucket found.
-    bits = np.where(first, repeated[bases[bucket] + slot], np.uint32((1 << 32) - 1)) if len(begin) else np.zeros(0, np.uint32)
+    # The bucket answers for the first document of the chunk that holds a run.  Later ones repeat each of
+    # its windows that the sort found in several documents, which is all of them.
+    bits = repeated[bases[bucket] + slot] if len(begin) else np.zeros(0, np.uint32)
+    bits = np.where(first | (bits < WHOLE_RUN), bits * first, np.uint32((1 << 32) - 1))
     hits = marked_windows(begin, windows, bits)
     np.add.at(change, hits, 1)
     np.add.at(change, hits + WINDOW_BYTES, -1)
