@@ -3,10 +3,11 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from lakepulse.llm.factoring import WINDOW_WORDS, remove_repeated_passages
-from lakepulse.llm.suffixes import WINDOW_BYTES, remove_repeated_bytes
+from lakepulse.llm.factoring import WINDOW_WORDS, factor, index_block, remove_repeated_passages
+from lakepulse.llm.suffixes import WINDOW_BYTES, remove_repeated_bytes, sort_suffixes
 
 SCHEMA = "doc_id long, text string, chunk string, bucket int"
 
@@ -95,3 +96,17 @@ def test_words_with_alike_hashes_are_told_apart(spark):
     rows = [(k, " ".join([*common[:20], order, *common[20:]]), None, None) for k, order in enumerate(["order139136", "order151377"])]
     found = remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
     assert [r.spans for r in found] == [[], []]
+
+
+def test_the_sort_finds_copies_that_are_stored_once():
+    text = np.frombuffer(bytes(range(60)) + bytes(range(100, 160)), np.uint8)
+    at, group = np.array([0, 1, 60, 61]), np.array([0, 0, 1, 1])
+    left, final = sort_suffixes(text, at, group, np.array([True, True, False, False]))
+    assert sorted(left) == [0, 1] and len(set(final)) == 2
+    assert len(sort_suffixes(text, at, group, np.zeros(4, bool))[0]) == 0
+
+
+def test_factoring_finds_copies_that_are_stored_once():
+    words, begin, windows = np.arange(80, dtype=np.uint64), np.array([0, 40]), np.array([6, 6])
+    elsewhere = index_block(words, begin, windows, np.array([2, 1]))
+    assert factor(words, np.repeat([40, 80], 40), begin, windows, elsewhere).tolist() == [0b111111, 0]
