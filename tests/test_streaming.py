@@ -12,6 +12,7 @@ Every row and landed line in this module is made up for the tests.
 
 import datetime as dt
 import threading
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -60,6 +61,17 @@ def test_unbounded_dedup(spark, scripted, scratch):
     assert _progress(spark, q) == (1, 4)
 
 
+@pytest.mark.parametrize("bounded", [True, False])
+def test_dedup_state_is_split_by_stored_rows_and_kept_on_disk(spark, scripted, scratch, bounded):
+    layout, key = Layout(f"{scratch}/out"), "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    S.run_dedup_stream(spark, scripted, layout, bounded=bounded)
+    state = Path(layout.checkpoint("dedup_bounded" if bounded else "dedup_unbounded")) / "state/0"
+    assert [p.name for p in state.iterdir() if p.name.isdigit()] == ["0"]
+    assert list(state.rglob("*.changelog")) and not list(state.rglob("*.delta"))
+    assert spark.conf.get(key, None) == before
+
+
 def test_progress_outlasts_what_spark_keeps(spark, scratch):
     key = "spark.sql.streaming.numRecentProgressUpdates"
     before = spark.conf.get(key)
