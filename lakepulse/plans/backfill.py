@@ -70,9 +70,9 @@ def append_missing_events(spark: SparkSession, silver_path: str, bronze: DataFra
     refuse_stream_sink(spark, silver_path)
     added = _missing_events(spark, silver_path, bronze)
     if is_dated(spark, silver_path):
-        DatedLayer(spark, silver_path, "event_date", SILVER_SCHEMA).append(added)
+        DatedLayer(spark, silver_path, "event_date", SILVER_SCHEMA).append(added, clustered=True)
     else:
-        write_partitioned(added, silver_path, "event_date", mode="append")
+        write_partitioned(added, silver_path, "event_date", mode="append", clustered=True)
     return added
 
 
@@ -100,7 +100,7 @@ def backfill_layers(spark: SparkSession, layout: Layout, bronze: DataFrame) -> D
     added = _missing_events(spark, silver.path, bronze)
     stored = silver.read().select("event_ts")
     changed = write_and_read(spark, backfill.windows_with(stored, added), "backfill-windows", "window_date")
-    silver.append(added)
+    silver.append(added, clustered=True)
     rebuild_stale_gold(spark, layout)
     return changed
 
@@ -147,7 +147,7 @@ def recover_quarantined(spark: SparkSession, layout: Layout) -> DataFrame:
     quarantine, silver = quarantine_layer(spark, layout), silver_layer(spark, layout)
     spelled_right = dedup.dedup_events(quality.recoverable_events(quarantine.read()))
     added = write_and_read(spark, backfill.missing_rows(silver.read(), spelled_right), "recovered-events", "event_date")
-    silver.append(added)
+    silver.append(added, clustered=True)
     rebuild_stale_gold(spark, layout)
     days = quality.recoverable_events(quarantine.read()).select("ingest_date").distinct()
     touched = quarantine.read().join(days, "ingest_date", "left_semi")

@@ -192,6 +192,25 @@ def test_backfill_is_idempotent_and_never_rewrites(spark, sf01, scratch):
     assert t.silver().select(*SILVER_COLUMNS).exceptAll(twice).count() == 0
 
 
+def test_backfilled_rows_are_not_shuffled_again_for_the_append(spark, sf01, scratch, monkeypatch):
+    path, context, find = f"{scratch}/silver", spark.sparkContext, backfill._missing_events
+    write_partitioned(Tables(spark, sf01).silver(), path, "event_date", mode="errorifexists")
+
+    def found(*args):
+        rows = find(*args)
+        context.setJobGroup("append-backfill", "")
+        return rows
+
+    monkeypatch.setattr(backfill, "_missing_events", found)
+    try:
+        added = backfill.append_missing_events(spark, path, Tables(spark, sf01).bronze())
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = [context.statusTracker().getJobInfo(job) for job in context.statusTracker().getJobIdsForGroup("append-backfill")]
+    assert jobs and all(len(job.stageIds) == 1 for job in jobs)
+    assert spark.read.parquet(path).count() == Tables(spark, sf01).silver().count() + added.count()
+
+
 def test_command_line_lists_and_runs_jobs(spark, sf01, capsys):
     from lakepulse.__main__ import main
     from lakepulse.plans.catalog import BATCH_JOBS
