@@ -20,6 +20,8 @@ from ..schemas import METRICS_COLUMNS, METRICS_SCHEMA
 from ..sources.dated import ADD, REPLACE, DatedLayer
 from ..sources.files import mark, names_in
 
+# Tasks that hold the counts of a micro-batch, which are few whatever the number of shuffle partitions.
+COUNT_TASKS = 8
 CLOSING_DELAY = dt.timedelta(minutes=2)
 EPOCH = dt.datetime(1970, 1, 1)
 CORRECTED_SCHEMA = T.StructType([*METRICS_SCHEMA.fields, T.StructField("late_rows", T.LongType())])
@@ -74,21 +76,24 @@ class CorrectedGold:
         """Takes in one micro-batch of Silver.
 
         A row is late when its minute had been closed before the batch began, as a stateful aggregate
-        under the same watermark would judge it: by the latest event up to the batch before the last."""
+        under the same watermark would judge it: by the latest event up to the batch before the last.
+
+        Only the counts per minute and delay are held, not the rows, which are read once more if some of
+        them are late.  So they should come from stored files, which give the same rows again."""
         latest, load = self._latest(), f"batch{batch}"
         window, utc = minute_window(F.col("event_ts")), lambda t: F.lit(t.replace(tzinfo=dt.timezone.utc))
         closed = F.lit(False) if batch - 2 not in latest else window["end"] <= utc(latest[batch - 2] - CLOSING_DELAY)
         start = F.col("window.start")
-        rows = rows.withColumns({"_late": closed, "window_date": utc_date(window["start"])}).persist()
+        rows = rows.withColumns({"_late": closed, "window_date": utc_date(window["start"])})
+        counted = rows.groupBy(window.alias("window"), "processing_delay_sec", "window_date").agg(
+            F.count(F.lit(1)).alias("n"), F.count_if("_late").alias("late"), F.max("event_ts").alias("latest_event_ts")
+        ).withColumn("window_start", start).select(*SUMMARY_SCHEMA.fieldNames()).coalesce(COUNT_TASKS).persist()
         try:
-            newest, late, days = rows.agg(F.unix_micros(F.max("event_ts")), F.count_if("_late"), F.collect_set("window_date")).first()
+            newest, late, days = counted.agg(F.unix_micros(F.max("latest_event_ts")), F.sum("late"), F.collect_set("window_date")).first()
             before = latest.get(batch - 1)
             newest = max(before or EPOCH, EPOCH + dt.timedelta(microseconds=newest or 0))
             if late:
                 self.late.load_once(rows.where("_late").drop("_late", "window_date"), load, ADD, clustered=True)
-            counted = rows.groupBy(window.alias("window"), "processing_delay_sec", "window_date").agg(
-                F.count(F.lit(1)).alias("n"), F.count_if("_late").alias("late"), F.max("event_ts").alias("latest_event_ts")
-            ).withColumn("window_start", start).select(*SUMMARY_SCHEMA.fieldNames())
             dates = {f"window_date={day}" for day in days}
             known = self.summary.read(dates).unionByName(counted)
             merged = known.groupBy("window_start", "processing_delay_sec", "window_date").agg(
@@ -96,7 +101,7 @@ class CorrectedGold:
             )
             self.summary.load_once(merged.select(*SUMMARY_SCHEMA.fieldNames()), load, REPLACE)
         finally:
-            rows.unpersist()
+            counted.unpersist()
         # Minutes that this batch closes may lie on dates it has no rows of.
         if before is not None:
             first, last = ((t - CLOSING_DELAY).date() for t in (before, newest))

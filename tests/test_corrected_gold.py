@@ -67,6 +67,15 @@ def test_a_repeated_batch_counts_once(spark, scratch, monkeypatch):
     assert gold.late.read().count() == gold.metrics.read().agg(F.sum("late_rows")).first()[0]
 
 
+def test_a_batch_holds_its_counts_and_not_its_rows(spark, scratch, monkeypatch):
+    held, frame = [], type(spark.range(0))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *level: held.append(df.count()) or persist(df, *level))
+    gold = CorrectedGold(spark, f"{scratch}/gold", silver(spark, []).schema)
+    gold.write_batch(silver(spark, [0] * 400), 0)
+    assert held == [50]  # one for every delay within the minute
+
+
 def expected_alarms(rows, allowed):
     end, found = max(t for _, t in rows), set()
     for store in {s for s, _ in rows if s is not None}:
