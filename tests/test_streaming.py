@@ -72,6 +72,16 @@ def test_dedup_state_is_split_by_stored_rows_and_kept_on_disk(spark, scripted, s
     assert spark.conf.get(key, None) == before
 
 
+@pytest.mark.parametrize("bounded", [True, False])
+def test_uncounted_state_remembers_the_same_events(spark, scripted, scratch, bounded):
+    ids, state = [], []
+    for counted in (True, False):
+        kept, log = S.run_dedup_stream(spark, scripted, Layout(f"{scratch}/{counted}"), bounded=bounded, count_state=counted)
+        ids.append(sorted(r.event_id for r in kept.collect()))
+        state.append(log.frame().agg(F.max("state_rows")).first()[0])
+    assert ids[0] == ids[1] and state[0] > 0 == state[1]
+
+
 def test_progress_outlasts_what_spark_keeps(spark, scratch):
     key = "spark.sql.streaming.numRecentProgressUpdates"
     before = spark.conf.get(key)
