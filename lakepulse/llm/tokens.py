@@ -10,6 +10,7 @@ fetch single documents.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from functools import lru_cache
 
@@ -24,17 +25,31 @@ from .textdata import slices
 
 END_ID = 1
 CACHED_WORDS = 400_000
+CACHED_BYTES = 64 << 20
+# Every batch is looked up in the whole memory of words, so small ones are not worth it.
+BATCH_BYTES = 4 << 20
+BATCH_ROWS = 10_000
+LETTERS = "[A-Za-zÀ-ÖØ-öø-ɏ]+"
+MARKS = r"[!-/:-@\[-`{-~]"
 ROW_GROUP_BYTES = 16 << 20
 PAGE_ROWS = 2_000
 FILE_SCHEMA = "doc_id long, shard int, offset long, n_tokens long, tokens array<int>"
 
 
+def ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of all given ranges, one after the other."""
+    ends = np.cumsum(sizes)
+    return np.repeat(begins - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
 class WordTokenizer:
     """Encodes texts word by word, each distinct word once.
 
     This suits tokenizers that drop white space and split at it, so that a word's ids do not
-    depend on its neighbours.  New words are encoded together and told apart by their offsets.  Once it
-    holds ``CACHED_WORDS``, the memory keeps only words that more than one batch has used.
+    depend on its neighbours.  Where the tokenizer ignores case and parts letters from punctuation,
+    ``Word``, ``word,`` and ``word.`` share the ids of ``word``.  New words are encoded together and told
+    apart by their offsets.  Once it holds ``CACHED_WORDS`` or ``CACHED_BYTES``, the memory keeps only words
+    that more than one batch has used.
     """
 
     def __init__(self, path: str):
@@ -42,7 +57,9 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[str, int] = {}
+        joined, apart = (" ".join(form + mark for mark in string.punctuation) for form in ("Né", "né "))
+        self.parts_marks = self.tokenizer.encode(joined).ids == self.tokenizer.encode(apart).ids
+        self.words = pa.array([], pa.string())
         self.begins, self.sizes, self.used = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.int32)
 
@@ -51,41 +68,52 @@ class WordTokenizer:
         kept = np.flatnonzero(self.used > 1)
         if len(kept) > CACHED_WORDS // 2:
             kept = kept[:0]
-        names = list(self.words)
         sizes = self.sizes[kept]
-        begins = np.cumsum(sizes) - sizes
-        self.ids = self.ids[np.repeat(self.begins[kept] - begins, sizes) + np.arange(sizes.sum())]
-        self.words = {names[k]: i for i, k in enumerate(kept.tolist())}
-        self.begins, self.sizes, self.used = begins, sizes, np.ones(len(kept), np.int64)
+        self.ids = self.ids[ranges(self.begins[kept], sizes)]
+        self.words = self.words.take(pa.array(kept))
+        self.begins, self.sizes, self.used = np.cumsum(sizes) - sizes, sizes, np.ones(len(kept), np.int64)
 
-    def learn(self, words: list[str]) -> None:
+    def learn(self, new: pa.Array) -> None:
         """Adds the ids of words not seen before."""
+        words = new.to_pylist()
         code = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
         begins = np.cumsum([0, *map(len, words)])[:-1] + np.arange(len(words))
         owner = np.searchsorted(begins, np.fromiter((o[0] for o in code.offsets), np.int64, len(code)), "right") - 1
         sizes, found = np.bincount(owner, minlength=len(words)), np.array(code.ids, np.int32)
-        self.words.update(zip(words, range(len(self.words), len(self.words) + len(words))))
+        self.words = pa.concat_arrays([self.words, new])
         self.begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(sizes) - sizes])
         self.sizes, self.ids = np.concatenate([self.sizes, sizes]), np.concatenate([self.ids, found])
         self.used = np.concatenate([self.used, np.zeros(len(words), np.int64)])
 
+    def split(self, words: pa.Array) -> pa.ListArray:
+        """Each word as it is encoded: in lower case and without the marks at its end, which follow it."""
+        if self.parts_marks:
+            # Only Latin letters: others may join with what follows, or be no letters to the tokenizer.
+            words = pc.if_else(pc.match_substring_regex(words, f"^{LETTERS}{MARKS}*$"), pc.ascii_lower(words), words)
+            words = pc.replace_substring_regex(words, f"^({LETTERS})({MARKS}+)$", r"\1 \2")
+        return pc.ascii_split_whitespace(words)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and the number of ids of each text."""
         split = pc.ascii_split_whitespace(texts.fill_null(""))
         words = split.flatten().dictionary_encode()
-        names = words.dictionary.to_pylist()
-        if len(self.words) > CACHED_WORDS:
+        parts = self.split(words.dictionary)
+        pieces = parts.flatten().dictionary_encode()
+        if len(self.words) > CACHED_WORDS or self.words.nbytes > CACHED_BYTES:
             self.forget()
-        if new := [w for w in names if w not in self.words]:
-            self.learn(new)
-        known = np.fromiter(map(self.words.__getitem__, names), np.int64, len(names))
+        known = pc.index_in(pieces.dictionary, self.words).fill_null(-1).to_numpy().astype(np.int64)
+        new = known < 0
+        if new.any():
+            known[new] = len(self.words) + np.arange(new.sum())
+            self.learn(pieces.dictionary.filter(pa.array(new)))
         self.used[known] += 1
-        index = known[words.indices.to_numpy()]
-        lengths = self.sizes[index]
-        ends = np.cumsum(lengths)
-        ids = self.ids[np.repeat(self.begins[index] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
-        upto = np.concatenate([[0], ends])[np.cumsum(pc.list_value_length(split).to_numpy())]
-        return ids, np.diff(upto, prepend=0)
+        piece = known[pieces.indices.to_numpy()]
+        upto = np.concatenate([[0], np.cumsum(self.sizes[piece])])[parts.offsets.to_numpy()]
+        ids = self.ids[ranges(self.begins[piece], self.sizes[piece])]
+        word = words.indices.to_numpy()
+        lengths = np.diff(upto)[word]
+        ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum(pc.list_value_length(split).to_numpy())]
+        return ids[ranges(upto[word], lengths)], np.diff(ends, prepend=0)
 
 
 @lru_cache(maxsize=1)
@@ -105,7 +133,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
 
     def encode(batches):
         words, shard, offset = word_tokenizer(tokenizer), TaskContext.get().partitionId(), 0
-        for part in slices(batches):
+        for part in slices(batches, most_bytes=BATCH_BYTES, most_rows=BATCH_ROWS):
             ids, lengths = words.encode(part["text"])
             ends = np.cumsum(lengths)
             ids = np.insert(ids, ends, end_id)

@@ -216,6 +216,31 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, tmp_path):
     assert tokens.read_tokens(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_forms_of_a_word_are_encoded_once():
+    words = tokens.WordTokenizer(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    words.encode(pa.array(["Report, report.", "REPORT. (report)", None, "report, Report"]))
+    assert sorted(map(str, words.words)) == ["", "(report)", ",", ".", "report"]
+
+
+def test_word_forms_have_the_ids_of_the_whole_text(tmp_path, monkeypatch):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    # Made up for the test: letters and marks that join, change or end a word in unusual ways.
+    stems = ["Né", "İz", "H\u0331", "T\u0308", "E\u0301", "\u212a", "It's", "<|endoftext|>", "<|ENDOFTEXT|>", "STRAẞE", "A1", "“A", "x\u00a0Y", "ŉǅ", "日本", "×", "ª", ""]
+    ends = ["", ".", "'", "'S", "…", ".…", "”.", ".\u0301", ">\u0338", "|>", "_-", "\\1", "\x00"]
+    texts = [" ".join(stem + end for end in ends) for stem in stems]
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 150)
+    cased = Tokenizer(models.WordLevel({w: i for i, w in enumerate(["?", "Né", "né", "Né.", "."])}, unk_token="?"))
+    cased.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    cased.save(str(tmp_path / "cased.json"))
+    for path in (f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", str(tmp_path / "cased.json")):
+        whole, words = Tokenizer.from_file(path), tokens.WordTokenizer(path)
+        for part in (texts, texts[:4], texts[:4] + texts[9:], texts):  # new, known and forgotten words
+            ids, lengths = words.encode(pa.array(part))
+            found = np.split(ids, np.cumsum(lengths)[:-1])
+            assert [f.tolist() for f in found] == [whole.encode(t, add_special_tokens=False).ids for t in part]
+
+
 # --- learned models
 
 
